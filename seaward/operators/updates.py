@@ -10,12 +10,16 @@ gathers them in one place).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seaward import schema as S
 from seaward.operators.dedup import distinct_shipments, distinct_updates
 
+_EPOCH = dt.datetime(1970, 1, 1)
+
 UPDATABLE = ["status", "eta_date", "route_risk_score", "disruption_flag"]
 
 
@@ -68,9 +72,9 @@ def late_update_report(updates: DataFrame, late_after_s: int = 24 * 3600) -> Dat
         F.first("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("_copies"),
     )
-    lag_us = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("event_time"))
+    lag_us = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("received_at"))
     later_first = Window.partitionBy("shipment_id").orderBy(
-        (-F.unix_micros(F.col("event_time"))).alias("_neg")
+        F.timestamp_diff("MICROSECOND", F.col("event_time"), F.lit(_EPOCH))
     ).rangeBetween(Window.unboundedPreceding, -1)
     flagged = once.withColumns(
         {
