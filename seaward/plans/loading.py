@@ -12,12 +12,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from seaward import schema as S
 from seaward.operators import ranking, rollups, validation
 from seaward.operators.dedup import distinct_shipments
-from seaward.sources.sinks import write_parquet, write_partitioned, write_table
+from seaward.sources.sinks import read_if_stored, write_parquet, write_partitioned, write_table
 from seaward.sources.tables import read_ports, read_shipments, read_table
 from seaward.sources.workspace import run_dir
 
@@ -87,21 +86,13 @@ def write_shipments_by_departure(
     return read_table(spark, path, S.SHIPMENTS).select(*S.SHIPMENT_COLUMNS)
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet folder at ``path``, or None when nothing is stored there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _ntz(moment: dt.datetime):
     """A wall-clock timestamp literal, independent of any time zone setting."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _stored_cutoff(spark: SparkSession, path: str, default: str) -> dt.datetime:
-    stored = _stored(spark, path)
+    stored = read_if_stored(spark, path)
     row = stored.first() if stored is not None else None
     if row is not None and row["cutoff"] is not None:
         return row["cutoff"]
@@ -179,7 +170,7 @@ def refresh_reports(
     store = store_dir or run_dir(spark, "reports")
     port_status_path = os.path.join(store, "port_status")
     moment = dt.datetime.fromisoformat(now)
-    stored = _stored(spark, port_status_path)
+    stored = read_if_stored(spark, port_status_path)
     if stored is not None:
         row = stored.agg(F.max("refreshed_at").alias("at")).first()
         if row["at"] is not None and (moment - row["at"]).total_seconds() <= ttl_s:

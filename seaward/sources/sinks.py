@@ -7,6 +7,7 @@ not read a target while it is being rewritten.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +52,21 @@ def write_partitioned(
         .partitionBy(column)
         .parquet(path)
     )
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet folder at ``path``, or None when nothing readable is stored there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def stored_or_built(spark: SparkSession, path: str, build) -> DataFrame:
+    """Read the Parquet folder at ``path``; when it is missing, store ``build()`` there
+    first.  Lets a restarted job reuse what an earlier run already stored."""
+    stored = read_if_stored(spark, path)
+    if stored is None:
+        write_parquet(build(), path)
+        stored = spark.read.parquet(path)
+    return stored
