@@ -82,8 +82,8 @@ def write_shipments_by_departure(
     """Replace ``target`` with the shipments partitioned by departure_date (one folder
     per date, nulls included) and return the folder as read back."""
     path = target or os.path.join(run_dir(spark, "by-departure"), "shipments")
-    write_partitioned(read_shipments(spark, tables_dir), path, "departure_date", "shipment_id")
-    return read_table(spark, path, S.SHIPMENTS).select(*S.SHIPMENT_COLUMNS)
+    write_partitioned(read_shipments(spark, tables_dir), path, "departure_date")
+    return spark.read.schema(S.SHIPMENTS).parquet(path).select(*S.SHIPMENT_COLUMNS)
 
 
 def _ntz(moment: dt.datetime):

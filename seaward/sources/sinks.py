@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -38,20 +37,12 @@ def write_table(df: DataFrame, table: str, namespace_location: str | None = None
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
-def write_partitioned(
-    df: DataFrame, path: str, column: str, spread_by: str, writers_per_value: int = 8
-) -> None:
+def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Replace ``path`` with ``df`` partitioned by ``column`` (one folder per value,
-    nulls included).  Rows of one value are spread over at most ``writers_per_value``
-    tasks by a hash of ``spread_by``, so a value holding a third of the rows is written
-    in parallel while each value still gets few files."""
-    spread = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(int(writers_per_value)))
-    (
-        df.repartition(F.col(column), spread)
-        .write.mode("overwrite")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    nulls included).  A rebalance on ``column`` gathers each value into few tasks, and
+    adaptive execution splits a value that is too large for one task, so a value
+    holding a third of the rows is still written in parallel."""
+    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
