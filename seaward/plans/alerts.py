@@ -42,7 +42,7 @@ _WS = (
 )
 
 
-def _strip(expr: str) -> str:
+def strip_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 
@@ -55,7 +55,7 @@ _KEYWORD = (
     "WHEN contains(lower(disruption_alert), 'busan') THEN 'Busan' ELSE 'Unknown' END"
 )
 
-_CLEANED = _strip("regexp_replace(" + _strip("model_reply") + ", '^[`json]+|[`json]+$', '', 'g')")
+_CLEANED = strip_sql("regexp_replace(" + strip_sql("model_reply") + ", '^[`json]+|[`json]+$', '', 'g')")
 
 
 def _kind(key: str) -> str:
@@ -81,8 +81,8 @@ CLASSIFIED_ALERTS_SQL = f"""
 WITH p AS ({PARSED_ALERTS_SQL}),
 f AS (SELECT *, tk IN ('missing', 'str') AND hk IN ('missing', 'str') AS from_model FROM p)
 SELECT *,
-  CASE WHEN tk = 'str' THEN {_strip('tv')} ELSE 'Unknown' END AS disruption_type,
-  CASE WHEN from_model THEN (CASE WHEN hk = 'str' THEN {_strip('hv')} ELSE 'Unknown' END)
+  CASE WHEN tk = 'str' THEN {strip_sql('tv')} ELSE 'Unknown' END AS disruption_type,
+  CASE WHEN from_model THEN (CASE WHEN hk = 'str' THEN {strip_sql('hv')} ELSE 'Unknown' END)
        ELSE keyword_hub END AS affected_hub,
   CASE WHEN from_model THEN 'model' WHEN keyword_hub <> 'Unknown' THEN 'keyword'
        ELSE 'none' END AS hub_source
@@ -102,7 +102,7 @@ SELECT alert_id,
        WHEN tk = 'bad' THEN 'bad_type' WHEN tk = 'missing' THEN 'missing_type'
        WHEN hk = 'bad' THEN 'bad_hub' WHEN hk = 'missing' THEN 'missing_hub' ELSE 'ok' END
     AS outcome,
-  coalesce(starts_with({_strip('model_reply')}, '```'), false) AS fenced
+  coalesce(starts_with({strip_sql('model_reply')}, '```'), false) AS fenced
 FROM ({PARSED_ALERTS_SQL})"""
 
 ALERTED_HUBS_SQL = f"""

@@ -241,3 +241,6 @@ off AS (
 SELECT off.column_name, off.value, off.shipments, k.canonical AS canonical_match
 FROM off LEFT JOIN canon k
   ON k.column_name = off.column_name AND {_normal('k.canonical')} = {_normal('off.value')}"""
+
+INCREMENTAL_SHIPMENT_LOAD_SQL = """
+SELECT DISTINCT * FROM shipments WHERE recorded_at > TIMESTAMP '2025-03-01 00:00:00'"""

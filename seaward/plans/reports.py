@@ -112,6 +112,8 @@ _AVG3 = (
     f"sign(sum({_BP})) * ((2 * abs(sum({_BP})) + 10 * count(route_risk_score)) "
     f"// (20 * count(route_risk_score))) / 1000.0 END"
 )
+AVG_RISK_3_SQL = _AVG3
+RECENT_SQL = _RECENT
 _R3 = f"sign({_BP}) * ((abs({_BP}) + 5) // 10) / 1000.0"
 
 READ_SHIPMENTS_SQL = "SELECT * FROM shipments"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seaward.operators import runs as ops
+from seaward.plans.alerts import CLASSIFIED_ALERTS_SQL
 from seaward.operators.planning import cost_impact as cost_runs
 from seaward.operators.triage import classify_alerts
 from seaward.sources.tables import read_alerts, read_model_replies, read_triage_runs
@@ -88,3 +89,10 @@ SELECT step, model_name, count(*) AS calls,
          / count(*) AS success_rate,
        avg(latency_ms) AS avg_latency_ms, max(latency_ms) AS max_latency_ms
 FROM r GROUP BY step, model_name"""
+
+TRIAGE_COST_SUMMARY_SQL = f"""
+WITH c AS ({_COSTED.format(source=f"({LATEST_TRIAGE_RUNS_SQL})")}),
+h AS (SELECT alert_id, affected_hub FROM ({CLASSIFIED_ALERTS_SQL}))
+SELECT h.affected_hub, c.tier, count(*) AS runs, count(c.cost_impact) AS costed_runs,
+       coalesce(sum(c.cost_impact), 0)::BIGINT AS total_cost, max(c.cost_impact) AS max_cost
+FROM c LEFT JOIN h ON c.alert_id = h.alert_id GROUP BY h.affected_hub, c.tier"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seaward import schema as S
 from seaward.operators.models import model_successes
+from seaward.plans.alerts import CLASSIFIED_ALERTS_SQL
 from seaward.operators.triage import TRIAGE_COLUMNS, hub_route_context
 from seaward.sources.sinks import stored_or_built
 from seaward.sources.tables import read_model_replies, read_shipments
@@ -132,3 +133,11 @@ def streaming_shipment_upsert(
     )
     shipments = read_shipments(spark, shipments_dir or tables_dir)
     return upserts.current_shipments(shipments, spark.read.parquet(changes_path).drop("batch_id"))
+
+
+# --- SQL statements of the same final results (DuckDB dialect) ---
+
+STREAMING_HUB_ALERT_COUNTS_SQL = f"""
+SELECT affected_hub, raised_at::DATE AS day, count(*) AS alerts,
+       count(*) FILTER (WHERE full_context) AS full_context_alerts
+FROM ({CLASSIFIED_ALERTS_SQL}) GROUP BY affected_hub, raised_at::DATE"""

@@ -14,6 +14,11 @@ from seaward.operators.runs import guardrail_summary as summarize_guardrail
 from seaward.sources.sinks import write_parquet
 from seaward.sources.tables import read_alerts, read_model_replies, read_shipments
 from seaward.sources.workspace import run_dir
+from seaward.operators.planning import DIVERT_ALL_PLAN as DIVERT_ALL
+from seaward.operators.planning import HALT_ALL_PLAN as HALT_ALL
+from seaward.operators.planning import HALT_PARTIAL_PLAN as HALT_PARTIAL
+from seaward.plans.alerts import CLASSIFIED_ALERTS_SQL, strip_sql
+from seaward.plans.reports import TOP_ROUTES_PER_HUB_SQL
 
 ROUTE_CONTEXT_COLUMNS = ["alert_id", "affected_hub", "full_context", "routes", "route_count"]
 
@@ -120,3 +125,155 @@ def basic_triage(spark: SparkSession, tables_dir: str, target_dir: str | None =
     write_parquet(planning.basic_audit_log(stored), os.path.join(target, "audit_log"))
     return stored.select(*ops.BASIC_COLUMNS)
 
+
+
+# --- SQL statements of the same results (DuckDB dialect, default parameters) ---
+
+_RECORD = (
+    "struct_pack(origin_port := origin_port, destination_port := destination_port, "
+    "vessel_type := vessel_type, shipment_count := shipment_count, "
+    "total_units := total_units, avg_risk := avg_risk, disrupted_count := disrupted_count)"
+)
+
+ROUTE_CONTEXT_SQL = f"""
+WITH t AS ({TOP_ROUTES_PER_HUB_SQL})
+SELECT origin_port, list({_RECORD} ORDER BY route_rank) AS routes,
+       count(*)::INTEGER AS route_count,
+       to_json(list({_RECORD} ORDER BY route_rank))::VARCHAR AS routes_json
+FROM t GROUP BY origin_port"""
+
+
+
+def _attached_sql(mode: str = "full_context") -> str:
+    """Classified alerts with their hub's routes; ``mode_full`` doubles each alert."""
+    doubled = mode == "mode_full"
+    modes = "CROSS JOIN (VALUES (false), (true)) AS m(mode_full)" if doubled else ""
+    mode_col = "m.mode_full, " if doubled else ""
+    return f"""
+SELECT c.*, {mode_col}coalesce(r.routes, []) AS all_routes, coalesce(r.route_count, 0) AS available
+FROM ({CLASSIFIED_ALERTS_SQL}) c {modes} LEFT JOIN ({ROUTE_CONTEXT_SQL}) r
+  ON c.affected_hub = r.origin_port"""
+
+
+def _limited_sql(mode: str = "full_context") -> str:
+    return f"""
+SELECT *, CASE WHEN {mode} THEN all_routes ELSE all_routes[1:2] END AS routes,
+       len(CASE WHEN {mode} THEN all_routes ELSE all_routes[1:2] END)::INTEGER
+         AS route_count
+FROM ({_attached_sql(mode)})"""
+
+
+def _drafted_sql(mode: str = "full_context") -> str:
+    return f"""
+WITH l AS ({_limited_sql(mode)}), p AS ({_PLAN_REPLIES}),
+j AS (SELECT l.*, {strip_sql('p.primary_reply')} AS pr, {strip_sql('p.fallback_reply')} AS fr
+      FROM l LEFT JOIN p ON l.alert_id = p.alert_id)
+SELECT *,
+  CASE WHEN route_count = 0 THEN '{HALT_ALL}'
+       WHEN {mode} THEN coalesce(pr, fr,
+         'EMERGENCY: Divert ' || coalesce(routes[1].total_units::VARCHAR, 'all')
+         || ' units from ' || coalesce(affected_hub, '') || ' → '
+         || coalesce(routes[1].destination_port, '') || ' via air freight immediately.')
+       ELSE coalesce(fr, '{HALT_PARTIAL}') END AS routing_plan,
+  CASE WHEN route_count = 0 THEN 'halt_all'
+       WHEN {mode} AND pr IS NOT NULL THEN 'primary-llm'
+       WHEN fr IS NOT NULL THEN 'fallback-llm'
+       WHEN {mode} THEN 'divert_top_route' ELSE 'halt_partial' END AS plan_source,
+  coalesce({mode} AND route_count >= 3, false) AS guardrail_passed
+FROM j"""
+
+
+_FIRST_OK = """
+SELECT alert_id, step, model_name, reply FROM (
+  SELECT *, row_number() OVER (PARTITION BY alert_id, step, model_name
+                               ORDER BY attempt, reply_id) AS rn
+  FROM (SELECT DISTINCT * FROM model_replies) WHERE reply IS NOT NULL AND error IS NULL)
+WHERE rn = 1"""
+
+_PLAN_REPLIES = f"""
+SELECT alert_id,
+  max(reply) FILTER (WHERE model_name = 'primary-llm') AS primary_reply,
+  max(reply) FILTER (WHERE model_name = 'fallback-llm') AS fallback_reply
+FROM ({_FIRST_OK}) WHERE step = 'plan' GROUP BY alert_id"""
+
+ATTACH_ROUTES_SQL = f"""
+SELECT alert_id, affected_hub, full_context, all_routes AS routes,
+       available::INTEGER AS route_count
+FROM ({_attached_sql()})"""
+
+LIMIT_CONTEXT_SQL = f"""
+SELECT alert_id, affected_hub, full_context, routes, route_count FROM ({_limited_sql()})"""
+
+CONTEXT_COVERAGE_SQL = f"""
+SELECT alert_id, full_context, available::INTEGER AS available_routes,
+       route_count AS context_routes,
+       CASE WHEN available > 0 THEN route_count / available END AS coverage,
+       route_count < available AS truncated
+FROM ({_limited_sql()})"""
+
+DRAFT_PLANS_SQL = f"""
+SELECT alert_id, full_context, route_count, routing_plan, plan_source FROM ({_drafted_sql()})"""
+
+APPLY_GUARDRAIL_SQL = f"""
+SELECT alert_id, full_context, route_count,
+       coalesce(full_context AND route_count >= 3, false) AS guardrail_passed,
+  CASE WHEN full_context AND route_count >= 3
+         THEN 'passed: full route context with ' || route_count || ' routes'
+       WHEN NOT full_context THEN 'failed: degraded context with ' || route_count || ' routes'
+       ELSE 'failed: only ' || route_count || ' routes in context, 3 needed' END
+    AS guardrail_reason
+FROM ({_limited_sql()})"""
+
+_DRAFTED = _drafted_sql()
+
+TRIAGE_ALERTS_SQL = f"""
+SELECT alert_id, raised_at, disruption_alert, full_context, disruption_type, affected_hub,
+       hub_source, route_count, to_json(routes)::VARCHAR AS routes_json, routing_plan,
+       plan_source, guardrail_passed
+FROM ({_DRAFTED})"""
+
+GUARDRAIL_SUMMARY_SQL = f"""
+SELECT affected_hub, full_context, count(*) AS alerts,
+       count(*) FILTER (WHERE guardrail_passed) AS passed,
+       count(*) FILTER (WHERE plan_source IN ('halt_all', 'halt_partial')) AS halted,
+       count(*) FILTER (WHERE plan_source IN ('primary-llm', 'fallback-llm')) AS model_plans,
+       avg(route_count) AS mean_route_count
+FROM ({_DRAFTED}) GROUP BY affected_hub, full_context"""
+
+ENRICH_WITH_MODELS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM model_replies),
+o AS (SELECT *, row_number() OVER (PARTITION BY alert_id, step ORDER BY attempt, reply_id)
+                AS ok_rank
+      FROM r WHERE reply IS NOT NULL AND error IS NULL),
+l AS (SELECT *, row_number() OVER (PARTITION BY alert_id, step
+                                   ORDER BY attempt DESC, reply_id DESC) AS last_rank FROM r),
+k AS (SELECT alert_id, step, count(*) AS tries FROM r GROUP BY alert_id, step)
+SELECT k.alert_id, k.step, o.reply, o.model_name,
+       CASE WHEN o.reply_id IS NULL THEN l.error END AS error, k.tries
+FROM k LEFT JOIN o ON o.alert_id = k.alert_id AND o.step = k.step AND o.ok_rank = 1
+LEFT JOIN l ON l.alert_id = k.alert_id AND l.step = k.step AND l.last_rank = 1"""
+
+CATEGORIZE_ALERTS_SQL = f"""
+WITH a AS (SELECT DISTINCT alert_id FROM disruption_alerts),
+e AS (SELECT * FROM ({ENRICH_WITH_MODELS_SQL}) WHERE step = 'category')
+SELECT a.alert_id, {strip_sql('e.reply')} AS category, e.model_name
+FROM a LEFT JOIN e ON a.alert_id = e.alert_id"""
+
+BASIC_TRIAGE_SQL = f"""
+WITH a AS (SELECT DISTINCT alert_id, full_context FROM disruption_alerts),
+c AS ({CATEGORIZE_ALERTS_SQL}), p AS ({_PLAN_REPLIES}),
+j AS (SELECT a.alert_id, a.full_context, c.category, c.model_name AS category_model,
+             {strip_sql('p.primary_reply')} AS pr, {strip_sql('p.fallback_reply')} AS fr
+      FROM a LEFT JOIN c ON a.alert_id = c.alert_id LEFT JOIN p ON a.alert_id = p.alert_id)
+SELECT alert_id, full_context, category, category_model,
+  CASE WHEN NOT full_context THEN '{HALT_ALL}'
+       ELSE coalesce(pr, fr, '{DIVERT_ALL}') END AS routing_plan,
+  CASE WHEN NOT full_context THEN 'halt_all' WHEN pr IS NOT NULL THEN 'primary-llm'
+       WHEN fr IS NOT NULL THEN 'fallback-llm' ELSE 'divert_all' END AS plan_source,
+  full_context AS guardrail_passed
+FROM j"""
+
+DUAL_MODE_TRIAGE_SQL = f"""
+SELECT alert_id, mode_full, disruption_type, affected_hub, hub_source, route_count,
+       routing_plan, plan_source, guardrail_passed
+FROM ({_drafted_sql("mode_full")})"""

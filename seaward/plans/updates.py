@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seaward import schema as S
 from seaward.operators import updates as ops
+from seaward.plans.reports import AVG_RISK_3_SQL, RECENT_SQL
 from seaward.operators.filters import recent_departures
 from seaward.operators.rollups import route_rollup
 from seaward.sources.tables import read_shipment_updates, read_shipments
@@ -80,3 +81,12 @@ SELECT u.source, count(*) AS updates,
        floor(max(epoch_us(u.received_at) - epoch_us(u.event_time)) / 1000000)::BIGINT
          AS max_lag_s
 FROM u JOIN c USING (update_id) JOIN o USING (update_id) GROUP BY u.source"""
+
+CURRENT_ROUTE_ROLLUP_SQL = f"""
+WITH s AS ({APPLY_SHIPMENT_UPDATES_SQL})
+SELECT origin_port, destination_port, vessel_type,
+       count(*) AS shipment_count,
+       sum(units)::BIGINT AS total_units,
+       {AVG_RISK_3_SQL} AS avg_risk,
+       count(*) FILTER (WHERE disruption_flag) AS disrupted_count
+FROM s WHERE {RECENT_SQL} GROUP BY origin_port, destination_port, vessel_type"""
