@@ -146,20 +146,24 @@ def approx_distinct_shipments_per_route(
     shipments: DataFrame,
     as_of: str = S.DEFAULT_AS_OF,
     days: int = S.DEFAULT_DAYS,
-    rsd: float = 0.01,
+    lg_config_k: int = 14,
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct recent shipments per route.
+    """HyperLogLog estimate of distinct recent shipments per route.
 
     Repeats never raise the estimate, so no de-duplicating shuffle is needed: each task
-    merges its rows into one sketch per route and only the sketches are shuffled.  At the
-    default relative standard deviation of 1%, a 5% error is five deviations away, and
-    small groups are counted exactly by the sketch's sparse form.
+    merges its rows into one sketch per route and only the sketches are shuffled.  The
+    sketch keeps exact hashed entries while a group is small, so small groups are
+    counted exactly; with 2^14 buckets the relative standard error is about 0.8%, which
+    puts a 5% error six deviations away.
     """
     recent = recent_departures(
         shipments.select(*S.ROUTE_KEYS, "departure_date", "shipment_id"), as_of, days
     )
-    return recent.groupBy(*S.ROUTE_KEYS).agg(
-        F.approx_count_distinct("shipment_id", rsd).cast("double").alias("approx_shipments")
+    sketches = recent.groupBy(*S.ROUTE_KEYS).agg(
+        F.hll_sketch_agg("shipment_id", lg_config_k).alias("_sketch")
+    )
+    return sketches.select(
+        *S.ROUTE_KEYS, F.hll_sketch_estimate("_sketch").cast("double").alias("approx_shipments")
     )
 
 
