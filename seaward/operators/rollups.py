@@ -199,3 +199,51 @@ def hub_exposure_by_commodity(
         F.count_if(F.col("status") == F.lit("AT_RISK")).alias("at_risk"),
         F.count_if(F.col("disruption_flag")).alias("disrupted"),
     )
+
+
+def carrier_risk_report(shipments: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Per carrier_id as stored (null its own group), over all dates: distinct
+    shipments, units, AT_RISK and disrupted shipments and the exact average risk."""
+    rows = _once(
+        shipments.select(
+            "carrier_id", "shipment_id", "units", "status", "route_risk_score", "disruption_flag"
+        ),
+        dedupe,
+    )
+    bp = risk_bp(F.col("route_risk_score"))
+    return (
+        rows.groupBy("carrier_id")
+        .agg(
+            F.count(F.lit(1)).alias("shipments"),
+            F.sum("units").alias("total_units"),
+            F.count_if(F.col("status") == F.lit("AT_RISK")).alias("at_risk"),
+            F.count_if(F.col("disruption_flag")).alias("disrupted"),
+            F.sum(bp).alias("_bp_sum"),
+            F.count(bp).alias("_bp_n"),
+        )
+        .select(
+            "carrier_id",
+            "shipments",
+            "total_units",
+            "at_risk",
+            "disrupted",
+            mean_bp_to_3(F.col("_bp_sum"), F.col("_bp_n")).alias("avg_risk"),
+        )
+    )
+
+
+def route_risk_trend(
+    shipments: DataFrame,
+    as_of: str = S.DEFAULT_AS_OF,
+    days: int = S.DEFAULT_DAYS,
+    dedupe: bool = True,
+) -> DataFrame:
+    """Per route and departure week (weeks start on Monday) in the window: shipments,
+    units, exact average risk and disruptions, to show a route's risk moving."""
+    recent = recent_departures(
+        shipments.select(*S.ROUTE_KEYS, "departure_date", *ROUTE_MEASURE_INPUTS), as_of, days
+    )
+    weekly = _once(recent, dedupe).withColumn(
+        "week", F.date_trunc("week", F.col("departure_date")).cast("date")
+    )
+    return route_measures(weekly, S.ROUTE_KEYS + ["week"])

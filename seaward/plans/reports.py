@@ -101,6 +101,22 @@ def approx_distinct_shipments_per_route(
     )
 
 
+def ranked_port_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The port-status rollup with report_rank: total_units descending (nulls last),
+    then origin_port and status ascending (nulls last)."""
+    return ranking.ranked_port_status_report(port_status_rollup(spark, tables_dir))
+
+
+def carrier_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.carrier_risk_report(read_shipments(spark, tables_dir))
+
+
+def route_risk_trend(
+    spark: SparkSession, tables_dir: str, as_of: str = S.DEFAULT_AS_OF, days: int = S.DEFAULT_DAYS
+) -> DataFrame:
+    return rollups.route_risk_trend(read_shipments(spark, tables_dir), as_of, days)
+
+
 # --- SQL statements of the same results (DuckDB dialect, default parameters) ---
 
 # Repeated deliveries are exact copies, so DISTINCT * keeps one row per shipment.
@@ -191,3 +207,27 @@ SELECT origin_port, destination_port, vessel_type,
                                                     'ON_SCHEDULE')) AS other_status,
        (count(*) FILTER (WHERE status = 'DELAYED'))::DOUBLE / count(*) AS delayed_share
 FROM s GROUP BY origin_port, destination_port, vessel_type"""
+
+RANKED_PORT_STATUS_REPORT_SQL = f"""
+WITH r AS ({PORT_STATUS_ROLLUP_SQL})
+SELECT *, (row_number() OVER (ORDER BY total_units DESC NULLS LAST,
+        origin_port ASC NULLS LAST, status ASC NULLS LAST))::INTEGER AS report_rank
+FROM r"""
+
+CARRIER_RISK_REPORT_SQL = f"""
+WITH s AS ({_DISTINCT})
+SELECT carrier_id, count(*) AS shipments, sum(units)::BIGINT AS total_units,
+       count(*) FILTER (WHERE status = 'AT_RISK') AS at_risk,
+       count(*) FILTER (WHERE disruption_flag) AS disrupted,
+       {_AVG3} AS avg_risk
+FROM s GROUP BY carrier_id"""
+
+ROUTE_RISK_TREND_SQL = f"""
+WITH s AS ({_DISTINCT} WHERE {_RECENT})
+SELECT origin_port, destination_port, vessel_type,
+       date_trunc('week', departure_date)::DATE AS week,
+       count(*) AS shipment_count,
+       sum(units)::BIGINT AS total_units,
+       {_AVG3} AS avg_risk,
+       count(*) FILTER (WHERE disruption_flag) AS disrupted_count
+FROM s GROUP BY origin_port, destination_port, vessel_type, date_trunc('week', departure_date)"""

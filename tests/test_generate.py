@@ -1,0 +1,35 @@
+"""Synthetic shipments: independent of partitioning, with the intended shares."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from seaward.operators.rollups import load_check
+from seaward.schema import SHIPMENT_COLUMNS
+from seaward.sources.generate import generate_shipments
+
+
+def test_same_rows_on_any_partitioning(spark):
+    one = generate_shipments(spark, 5000, seed=7, partitions=1)
+    many = generate_shipments(spark, 5000, seed=7, partitions=8)
+    assert one.columns == SHIPMENT_COLUMNS
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_shares_and_ranges(spark):
+    df = generate_shipments(spark, 200_000, seed=3)
+    n = df.count()
+    shares = {r.status: r["count"] / n for r in df.groupBy("status").count().collect()}
+    assert abs(shares["AT_RISK"] - 0.12) < 0.01
+    assert abs(shares["DELAYED"] - 0.22) < 0.01
+    assert abs(shares["IN_TRANSIT"] - 0.429) < 0.01
+    assert abs(shares["ON_SCHEDULE"] - 0.231) < 0.01
+    r = df.agg(F.min("units"), F.max("units"), F.min("departure_date"), F.max("departure_date"),
+               F.avg(F.col("disruption_flag").cast("int")), F.countDistinct("shipment_id"),
+               F.countDistinct("origin_port"), F.countDistinct("carrier_id")).first()
+    assert r[0] >= 1000 and r[1] <= 100000
+    assert str(r[2]) == "2024-12-31" and str(r[3]) == "2025-03-31"
+    assert abs(r[4] - 0.12) < 0.01
+    assert (r[5], r[6], r[7]) == (200_000, 8, 21)
+    check = load_check(df).first()
+    assert check.cnt == 200_000 and check.at_risk == round(shares["AT_RISK"] * n)

@@ -52,6 +52,19 @@ CASES = {
         ["origin_port", "destination_port", "vessel_type", "at_risk", "delayed",
          "in_transit", "on_schedule", "other_status", "delayed_share"],
     ),
+    "ranked_port_status_report": (
+        reports.RANKED_PORT_STATUS_REPORT_SQL,
+        ["origin_port", "status", "shipments", "total_units", "avg_risk", "report_rank"],
+    ),
+    "carrier_risk_report": (
+        reports.CARRIER_RISK_REPORT_SQL,
+        ["carrier_id", "shipments", "total_units", "at_risk", "disrupted", "avg_risk"],
+    ),
+    "route_risk_trend": (
+        reports.ROUTE_RISK_TREND_SQL,
+        ["origin_port", "destination_port", "vessel_type", "week", "shipment_count",
+         "total_units", "avg_risk", "disrupted_count"],
+    ),
 }
 
 
