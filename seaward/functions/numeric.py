@@ -43,6 +43,20 @@ def mean_bp_to_3(bp_sum: Column, n: Column) -> Column:
     return F.when(n_long > 0, (signed / F.lit(1000.0)).cast("double"))
 
 
+def floor_div(a: Column, b: Column) -> Column:
+    """Integer division rounding toward negative infinity, for a positive divisor."""
+    return F.when(a >= 0, int_div(a, b)).otherwise(-int_div(-a + b - F.lit(1), b))
+
+
 def round_half_up_1(x: Column) -> Column:
-    """Round a double half up (toward +infinity on ties) to 1 decimal."""
-    return (F.floor(x * F.lit(10) + F.lit(0.5)) / F.lit(10.0)).cast("double")
+    """Round half up (toward +infinity on ties) to 1 decimal, computed on the decimal
+    value the double prints as, so 0.25 gives 0.3 and -0.25 gives -0.2."""
+    exact = x.cast("decimal(24,6)")
+    return (F.floor(exact * F.lit(10) + F.lit(0.5)) / F.lit(10)).cast("double")
+
+
+def ratio_half_up_1(numerator_cents: Column, denominator_cents: Column) -> Column:
+    """``numerator / denominator`` rounded half up to 1 decimal, exactly, for whole
+    hundredths and a positive denominator: floor((20a + b) / 2b) / 10."""
+    a, b = numerator_cents, denominator_cents
+    return (floor_div(F.lit(20) * a + b, F.lit(2) * b) / F.lit(10.0)).cast("double")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seaward import schema as S
-from seaward.functions.numeric import round_half_up_1
+from seaward.functions.numeric import cents, ratio_half_up_1, round_half_up_1
 from seaward.operators.dedup import distinct_replies
 from seaward.operators.planning import cost_impact
 
@@ -24,7 +24,9 @@ def latest_triage_runs(runs: DataFrame) -> DataFrame:
 
 
 def compare_runs(latest: DataFrame) -> DataFrame:
-    """Each alert's degraded (d) and full (f) runs side by side."""
+    """Each alert's degraded (d) and full (f) runs side by side.  The speedup and the
+    accuracy gain are rounded half up to 1 decimal exactly: latencies as whole
+    hundredths of a second, accuracies as decimals."""
     costed = cost_impact(latest)
     fields = ["db_latency", "throughput", "accuracy", "cost_impact"]
     paired = costed.groupBy("alert_id").agg(
@@ -32,9 +34,8 @@ def compare_runs(latest: DataFrame) -> DataFrame:
         *[F.max(F.when(F.col("full_context"), F.struct(*fields))).alias("f")],
     ).filter(F.col("d").isNotNull() & F.col("f").isNotNull())
     d, f = F.col("d"), F.col("f")
-    speedup = F.when(f["db_latency"] == 0, F.lit(0.0)).otherwise(
-        round_half_up_1(d["db_latency"] / f["db_latency"])
-    )
+    d_cents, f_cents = cents(d["db_latency"]), cents(f["db_latency"])
+    speedup = F.when(f_cents == 0, F.lit(0.0)).otherwise(ratio_half_up_1(d_cents, f_cents))
     return paired.select(
         "alert_id",
         (d["db_latency"] - f["db_latency"]).alias("latency_saved"),

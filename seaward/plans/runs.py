@@ -67,10 +67,12 @@ WITH c AS ({_COSTED.format(source=f"({LATEST_TRIAGE_RUNS_SQL})")}),
 d AS (SELECT * FROM c WHERE NOT full_context), f AS (SELECT * FROM c WHERE full_context)
 SELECT d.alert_id,
   d.db_latency - f.db_latency AS latency_saved,
-  CASE WHEN f.db_latency = 0 THEN 0.0
-       ELSE floor(d.db_latency / f.db_latency * 10 + 0.5) / 10 END AS speedup,
+  CASE WHEN round(f.db_latency * 100) = 0 THEN 0.0
+       ELSE ((20 * round(d.db_latency * 100)::BIGINT + round(f.db_latency * 100)::BIGINT)
+             // (2 * round(f.db_latency * 100)::BIGINT)) / 10.0 END AS speedup,
   f.throughput - d.throughput AS throughput_gain,
-  floor((f.accuracy - d.accuracy) * 10 + 0.5) / 10 AS accuracy_gain,
+  (floor((f.accuracy::DECIMAL(24, 6) - d.accuracy::DECIMAL(24, 6)) * 10 + 0.5) / 10)::DOUBLE
+    AS accuracy_gain,
   d.cost_impact - f.cost_impact AS cost_saved
 FROM d JOIN f ON d.alert_id = f.alert_id"""
 

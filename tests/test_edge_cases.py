@@ -243,6 +243,12 @@ def test_compare_runs_guards(spark):
     assert (got[1].speedup, got[1].latency_saved, got[1].accuracy_gain) == (0.0, 10.0, 57.5)
     assert got[1].cost_saved == (145000 + 1100 * 750 // 100) - (12000 + 100 * 15 // 100)
     assert got[2].speedup is None and got[2].latency_saved is None and got[2].accuracy_gain is None
+    ties = spark.createDataFrame([
+        (4, False, 2.35, 1.0, 1, 40.0, 2), (4, True, 1.0, 1.0, 1, 40.25, 5),
+        (5, False, 1.0, 1.0, 1, 40.25, 2), (5, True, 1.0, 1.0, 1, 40.0, 5),
+    ], latest.schema)
+    tied = {r.alert_id: (r.speedup, r.accuracy_gain) for r in runs.compare_runs(ties).collect()}
+    assert tied == {4: (2.4, 0.3), 5: (1.0, -0.2)}
     summary = runs.mode_comparison_summary(runs.compare_runs(latest.limit(0))).first()
     assert (summary.alerts, summary.total_cost_saved, summary.mean_speedup) == (0, 0, None)
 
