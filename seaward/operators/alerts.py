@@ -19,31 +19,40 @@ from seaward.functions.text import clean_reply, keyword_hub, strip_ws
 from seaward.operators.dedup import distinct_alerts
 
 
-def _key_kind(parsed: Column, is_object: Column, key: str) -> Column:
-    """'fail' (reply unusable), 'missing', 'str' or 'bad' (null or not text) for a key."""
-    value = F.variant_get(parsed, f"$.{key}", "variant")
-    kind = F.schema_of_variant(value)
+def _key_kind(value: Column, is_object: Column) -> Column:
+    """'fail' (reply unusable), 'missing', 'str' or 'bad' (null or not text)."""
     return (
         F.when(~is_object, F.lit("fail"))
         .when(value.isNull(), F.lit("missing"))
-        .when(kind == F.lit("STRING"), F.lit("str"))
+        .when(F.schema_of_variant(value) == F.lit("STRING"), F.lit("str"))
         .otherwise(F.lit("bad"))
     )
 
 
 def parse_reply(alerts: DataFrame, reply_col: str = "model_reply") -> DataFrame:
     """Add the parse state of each reply: ``_type_kind``, ``_type_value``,
-    ``_hub_kind``, ``_hub_value`` (kinds as in ``_key_kind``)."""
-    parsed = F.try_parse_json(clean_reply(F.col(reply_col)))
-    is_object = F.coalesce(F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT<")), F.lit(False))
-    return alerts.withColumns(
+    ``_hub_kind``, ``_hub_value`` (kinds as in ``_key_kind``).
+
+    The reply is cleaned and parsed once into a column, and each key is read once from
+    it, so the regular expressions and the parser run once per row."""
+    parsed = alerts.withColumn("_parsed", F.try_parse_json(clean_reply(F.col(reply_col))))
+    keyed = parsed.withColumns(
         {
-            "_type_kind": _key_kind(parsed, is_object, "disruption_type"),
-            "_type_value": F.try_variant_get(parsed, "$.disruption_type", "string"),
-            "_hub_kind": _key_kind(parsed, is_object, "affected_hub"),
-            "_hub_value": F.try_variant_get(parsed, "$.affected_hub", "string"),
+            "_is_object": F.coalesce(
+                F.startswith(F.schema_of_variant(F.col("_parsed")), F.lit("OBJECT<")), F.lit(False)
+            ),
+            "_type": F.variant_get(F.col("_parsed"), "$.disruption_type", "variant"),
+            "_hub": F.variant_get(F.col("_parsed"), "$.affected_hub", "variant"),
         }
     )
+    return keyed.withColumns(
+        {
+            "_type_kind": _key_kind(F.col("_type"), F.col("_is_object")),
+            "_type_value": F.try_variant_get(F.col("_type"), "$", "string"),
+            "_hub_kind": _key_kind(F.col("_hub"), F.col("_is_object")),
+            "_hub_value": F.try_variant_get(F.col("_hub"), "$", "string"),
+        }
+    ).drop("_parsed", "_is_object", "_type", "_hub")
 
 
 def with_alert_fields(
