@@ -30,8 +30,13 @@ def route_order(include_origin: bool) -> list[Column]:
 
 
 def top_risk_shipments(shipments: DataFrame, k: int = S.DEFAULT_TOP_RISK) -> DataFrame:
-    """The k riskiest distinct shipments by unrounded score, then shipment_id."""
-    scored = shipments.select(
+    """The k riskiest distinct shipments by unrounded score, then shipment_id.
+
+    Only (shipment_id, score) pairs are de-duplicated across the cluster; the k winning
+    pairs (a table of at most k rows, so safe to broadcast) then pick their listing
+    rows out of the input, and the copies among those collapse before their own small
+    shuffle.  The wide listing columns are never shuffled in full."""
+    listing = shipments.select(
         "shipment_id",
         "origin_port",
         "destination_port",
@@ -43,8 +48,12 @@ def top_risk_shipments(shipments: DataFrame, k: int = S.DEFAULT_TOP_RISK) -> Dat
         "eta_date",
     ).filter(F.col("route_risk_score").isNotNull())
     order = [F.col("route_risk_score").desc(), F.col("shipment_id").asc()]
-    top = distinct_shipments(scored).orderBy(*order).limit(int(k))
-    ranked = _number(top, order, "rank")
+    pairs = listing.select("shipment_id", "route_risk_score").distinct()
+    winners = pairs.orderBy(*order).limit(int(k))
+    chosen = distinct_shipments(
+        listing.join(F.broadcast(winners), ["shipment_id", "route_risk_score"], "left_semi")
+    )
+    ranked = _number(chosen.orderBy(*order).limit(int(k)), order, "rank")
     return ranked.select(
         "rank",
         *[c if c != "risk_score" else risk_score_3().alias("risk_score") for c in RISK_LISTING_COLUMNS],

@@ -57,13 +57,69 @@ def unmatched_updates(shipments: DataFrame, updates: DataFrame) -> DataFrame:
     return distinct_updates(updates).join(known, "shipment_id", "left_anti").select(*S.UPDATE_COLUMNS)
 
 
-def late_update_report(updates: DataFrame, late_after_s: int = 24 * 3600) -> DataFrame:
+def _micros(ts: str):
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), F.col(ts))
+
+
+def later_min_received(
+    updates: DataFrame, hot_rows: int = 1_000_000, splits: int = 1024
+) -> DataFrame:
+    """Add ``_later_min_received``: the earliest received_at among updates of the same
+    shipment with a strictly later event_time (null when there is none).
+
+    A running minimum over each shipment's events in descending time order gives it,
+    but would send all updates of one shipment to one task.  Shipments with more than
+    ``hot_rows`` updates are therefore split into up to ``splits`` event-time slices at
+    approximate quantiles: the running minimum runs within each slice, a second one
+    runs over the per-slice minimums (a few rows per shipment), and the two combine.
+    Equal event times always fall in the same slice, so "strictly later" holds across
+    slices.  Only the hot shipments' quantiles are computed.
+    """
+    timed = updates.withColumn("_t", _micros("event_time"))
+    counts = timed.groupBy("shipment_id").agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.filter(F.col("_n") > F.lit(int(hot_rows))).select("shipment_id")
+    fractions = [i / splits for i in range(1, splits)]
+    cuts = (
+        timed.join(hot, "shipment_id", "left_semi")
+        .groupBy("shipment_id")
+        .agg(F.percentile_approx("_t", fractions, 10000).alias("_cuts"))
+    )
+    sliced = timed.join(cuts, "shipment_id", "left").withColumn(
+        "_slice",
+        F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
+            F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("_t")))
+        ),
+    ).drop("_cuts")
+    within = Window.partitionBy("shipment_id", "_slice").orderBy(F.col("_t").desc()).rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    in_slice = sliced.withColumn("_in_slice", F.min("received_at").over(within))
+    later_slices = Window.partitionBy("shipment_id").orderBy(F.col("_slice").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    slice_min = (
+        sliced.groupBy("shipment_id", "_slice")
+        .agg(F.min("received_at").alias("_slice_min"))
+        .withColumn("_after_slice", F.min("_slice_min").over(later_slices))
+        .drop("_slice_min")
+    )
+    joined = in_slice.join(slice_min, ["shipment_id", "_slice"], "left")
+    return joined.withColumn(
+        "_later_min_received", F.least(F.col("_in_slice"), F.col("_after_slice"))
+    ).drop("_t", "_slice", "_in_slice", "_after_slice")
+
+
+def late_update_report(
+    updates: DataFrame,
+    late_after_s: int = 24 * 3600,
+    hot_rows: int = 1_000_000,
+    splits: int = 1024,
+) -> DataFrame:
     """Per source: distinct updates, late arrivals, out-of-order arrivals, redelivered
     update_ids and the largest arrival lag in whole seconds (rounded down).
 
     An update is out of order when a later event of the same shipment arrived before
-    it: the smallest received_at among strictly later events is found with a running
-    minimum over the shipment's events in descending time order.
+    it (see ``later_min_received``).
     """
     once = updates.groupBy("update_id").agg(
         F.first("shipment_id").alias("shipment_id"),
@@ -72,15 +128,8 @@ def late_update_report(updates: DataFrame, late_after_s: int = 24 * 3600) -> Dat
         F.first("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("_copies"),
     )
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("received_at"))
-    later_first = Window.partitionBy("shipment_id").orderBy(
-        F.timestamp_diff("MICROSECOND", F.col("event_time"), F.lit(_EPOCH))
-    ).rangeBetween(Window.unboundedPreceding, -1)
-    flagged = once.withColumns(
-        {
-            "_lag_us": lag_us,
-            "_later_min_received": F.min("received_at").over(later_first),
-        }
+    flagged = later_min_received(once, hot_rows, splits).withColumn(
+        "_lag_us", F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("received_at"))
     )
     return flagged.groupBy("source").agg(
         F.count(F.lit(1)).alias("updates"),

@@ -75,3 +75,13 @@ def test_job_matches_sql(spark, key, scale):
     sql, columns = CASES[key]
     folder = tables_dir(scale)
     assert_same_rows(getattr(module, name)(spark, folder), duck(folder), sql, columns)
+
+
+@pytest.mark.parametrize("hot_rows", [1, 3, 50])
+def test_late_update_report_with_split_shipments(spark, hot_rows):
+    from seaward.operators.updates import late_update_report
+    from seaward.sources.tables import read_shipment_updates
+
+    folder = tables_dir("odd")
+    df = late_update_report(read_shipment_updates(spark, folder), hot_rows=hot_rows, splits=4)
+    assert_same_rows(df, duck(folder), updates.LATE_UPDATE_REPORT_SQL)
