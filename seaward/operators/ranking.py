@@ -23,6 +23,14 @@ def _number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def order_report(df: DataFrame, measure: str, keys: list[str]) -> DataFrame:
+    """Sort a report by ``measure`` descending (nulls last), then ``keys`` ascending
+    (nulls last), so equal measures always come out in the same order."""
+    return df.orderBy(
+        F.col(measure).desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in keys]
+    )
+
+
 def route_order(include_origin: bool) -> list[Column]:
     """Largest total_units first (nulls last), then the route keys ascending, nulls last."""
     keys = S.ROUTE_KEYS if include_origin else S.ROUTE_KEYS[1:]

@@ -28,6 +28,13 @@ from seaward.sources.tables import read_alerts, read_shipments
 from seaward.sources.workspace import run_dir
 
 
+def _staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` and read it back, so the prompts, the calls and the joins that follow
+    all read one stored copy instead of recomputing it."""
+    write_parquet(df, path)
+    return spark.read.parquet(path)
+
+
 def _stored_replies(
     spark: SparkSession, prompts: DataFrame, models: Sequence[Model], path: str
 ) -> DataFrame:
@@ -112,8 +119,12 @@ def plan_drafting(
     """Per distinct alert with stored classification: the live plan and its source."""
     target = target_dir or run_dir(spark, "live-plans")
     classified = with_alert_fields(distinct_alerts(read_alerts(spark, tables_dir)))
-    limited = ctx.limit_context(
-        ctx.attach_routes(classified, hub_route_context(read_shipments(spark, tables_dir)))
+    limited = _staged(
+        spark,
+        ctx.limit_context(
+            ctx.attach_routes(classified, hub_route_context(read_shipments(spark, tables_dir)))
+        ),
+        os.path.join(target, "context"),
     )
     replies = _plan_replies(spark, limited, primary, fallback, os.path.join(target, "replies"))
     return draft_plans(limited, replies).select(
@@ -135,14 +146,22 @@ def triage_with_models(
     stored-reply triage rules."""
     target = target_dir or run_dir(spark, "live-triage")
     alerts = distinct_alerts(read_alerts(spark, tables_dir)).drop("model_reply")
-    prompts = alerts.select("alert_id", prompt_for("extraction").alias("prompt"))
+    prompts = _staged(
+        spark,
+        alerts.select("alert_id", prompt_for("extraction").alias("prompt")),
+        os.path.join(target, "extraction_prompts"),
+    )
     extracted = _stored_replies(spark, prompts, extraction, os.path.join(target, "extraction"))
     with_reply = alerts.join(
         extracted.select("alert_id", F.col("reply").alias("model_reply")), "alert_id", "left"
     )
     classified = with_alert_fields(with_reply, hubs)
-    limited = ctx.limit_context(
-        ctx.attach_routes(classified, hub_route_context(read_shipments(spark, tables_dir)))
+    limited = _staged(
+        spark,
+        ctx.limit_context(
+            ctx.attach_routes(classified, hub_route_context(read_shipments(spark, tables_dir)))
+        ),
+        os.path.join(target, "context"),
     )
     replies = _plan_replies(spark, limited, primary, fallback, os.path.join(target, "plans"))
     gated = apply_guardrail(draft_plans(limited, replies))
