@@ -14,7 +14,7 @@ from seaward import schema as S
 from seaward.functions.formats import day_month_year, thousands
 from seaward.operators.dedup import distinct_shipments
 from seaward.operators.filters import recent_departures
-from seaward.operators.rollups import ROUTE_MEASURE_INPUTS, route_measures
+from seaward.operators.rollups import ROUTE_MEASURE_INPUTS
 
 
 def _alerted(hubs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = "local[*]",
     app_name: str = "seaward",
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
@@ -21,9 +21,11 @@ def build_session(
     ``checkpoint_dir`` is only applied when the cluster names none: the shared folder
     set by the cluster always wins.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
