@@ -37,12 +37,12 @@ def clean_reply(reply: Column) -> Column:
 
 
 def normalize_form(text: Column) -> Column:
-    """Trim Unicode whitespace and zero-width characters, collapse inner whitespace to
-    one space and lower-case: the key for matching off-form values to canonical ones."""
+    """Trim Unicode whitespace and zero-width characters from both ends, collapse inner
+    whitespace to one space and lower-case: the key for matching off-form values to
+    canonical ones."""
     invisible = f"[{_WS}{_ZERO_WIDTH}]"
     trimmed = F.regexp_replace(text, f"^{invisible}+|{invisible}+$", "")
-    no_zero_width = F.regexp_replace(trimmed, f"[{_ZERO_WIDTH}]", "")
-    collapsed = F.regexp_replace(no_zero_width, f"{WHITESPACE_CLASS}+", " ")
+    collapsed = F.regexp_replace(trimmed, f"{WHITESPACE_CLASS}+", " ")
     return F.lower(collapsed)
 
 

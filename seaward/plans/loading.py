@@ -208,7 +208,6 @@ _SPACE = (
     r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_INVISIBLE = r"[\x{200B}\x{200C}\x{200D}\x{2060}\x{FEFF}]"
 _EDGE = (
     r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{200B}\x{200C}\x{200D}\x{2060}\x{FEFF}]"
@@ -217,8 +216,7 @@ _EDGE = (
 
 def _normal(expr: str) -> str:
     trimmed = f"regexp_replace({expr}, '^{_EDGE}+|{_EDGE}+$', '', 'g')"
-    bare = f"regexp_replace({trimmed}, '{_INVISIBLE}', '', 'g')"
-    return f"lower(regexp_replace({bare}, '{_SPACE}+', ' ', 'g'))"
+    return f"lower(regexp_replace({trimmed}, '{_SPACE}+', ' ', 'g'))"
 
 
 OFF_FORM_VALUES_SQL = f"""
