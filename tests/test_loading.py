@@ -34,6 +34,7 @@ def test_load_and_quarantine_partition_the_ids(spark, scratch_dir):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up shipments, one per rule, built from one valid row.
     ports = spark.createDataFrame([("Singapore",), ("Rotterdam",)], "port_name string")
     base = dict(shipment_id="S", origin_port="Singapore", destination_port="Rotterdam",
                 vessel_type="Tanker", commodity="x", units=5, weight_kg=1.0,
