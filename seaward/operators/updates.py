@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from seaward import schema as S
 from seaward.operators.dedup import distinct_shipments, distinct_updates
+from seaward.operators.filters import recent_departures
 
 _EPOCH = dt.datetime(1970, 1, 1)
 
@@ -138,3 +139,38 @@ def late_update_report(
         F.count_if(F.col("_copies") > 1).alias("redelivered"),
         F.floor(F.max("_lag_us") / F.lit(1_000_000)).cast("long").alias("max_lag_s"),
     )
+
+
+def eta_slippage_by_route(
+    shipments: DataFrame,
+    updates: DataFrame,
+    as_of: str = S.DEFAULT_AS_OF,
+    days: int = S.DEFAULT_DAYS,
+) -> DataFrame:
+    """Per recent route: how many shipments' current ETA (after updates) is later or
+    earlier than the ETA first stored, and by how many days.
+
+    Only the ETA field of the updates is resolved (latest non-null by event_time, then
+    update_id), and only recent shipments meet the updates."""
+    recent = distinct_shipments(
+        recent_departures(
+            shipments.select(*S.ROUTE_KEYS, "departure_date", "shipment_id", "eta_date"),
+            as_of,
+            days,
+        )
+    )
+    latest_eta = (
+        distinct_updates(updates.select("update_id", "shipment_id", "eta_date", "event_time"))
+        .filter(F.col("eta_date").isNotNull())
+        .groupBy("shipment_id")
+        .agg(F.max(F.struct("event_time", "update_id", "eta_date")).alias("_eta"))
+    )
+    slip = F.datediff(F.col("_eta.eta_date"), F.col("eta_date"))
+    joined = recent.join(latest_eta, "shipment_id", "left").withColumn("_slip", slip)
+    return joined.groupBy(*S.ROUTE_KEYS).agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count_if(F.col("_slip") > 0).alias("slipped"),
+        F.count_if(F.col("_slip") < 0).alias("pulled_in"),
+        F.avg(F.when(F.col("_slip") > 0, F.col("_slip"))).alias("mean_slip_days"),
+        F.max("_slip").cast("int").alias("max_slip_days"),
+    )

@@ -38,6 +38,14 @@ def current_route_rollup(
     return route_rollup(current, as_of, days, dedupe=False)
 
 
+def eta_slippage_by_route(
+    spark: SparkSession, tables_dir: str, as_of: str = S.DEFAULT_AS_OF, days: int = S.DEFAULT_DAYS
+) -> DataFrame:
+    return ops.eta_slippage_by_route(
+        read_shipments(spark, tables_dir), read_shipment_updates(spark, tables_dir), as_of, days
+    )
+
+
 # --- SQL statements of the same results (DuckDB dialect) ---
 
 _LATEST_FIELD = """
@@ -90,3 +98,21 @@ SELECT origin_port, destination_port, vessel_type,
        {AVG_RISK_3_SQL} AS avg_risk,
        count(*) FILTER (WHERE disruption_flag) AS disrupted_count
 FROM s WHERE {RECENT_SQL} GROUP BY origin_port, destination_port, vessel_type"""
+
+ETA_SLIPPAGE_BY_ROUTE_SQL = f"""
+WITH s AS (SELECT DISTINCT shipment_id, origin_port, destination_port, vessel_type, eta_date
+           FROM shipments WHERE {RECENT_SQL}),
+u AS (SELECT DISTINCT update_id, shipment_id, eta_date, event_time FROM shipment_updates
+      WHERE eta_date IS NOT NULL),
+l AS (SELECT shipment_id, eta_date AS new_eta FROM (
+        SELECT *, row_number() OVER (PARTITION BY shipment_id
+                                     ORDER BY event_time DESC, update_id DESC) AS rn FROM u)
+      WHERE rn = 1),
+j AS (SELECT s.*, date_diff('day', s.eta_date, l.new_eta) AS slip
+      FROM s LEFT JOIN l ON s.shipment_id = l.shipment_id)
+SELECT origin_port, destination_port, vessel_type, count(*) AS shipments,
+       count(*) FILTER (WHERE slip > 0) AS slipped,
+       count(*) FILTER (WHERE slip < 0) AS pulled_in,
+       avg(slip) FILTER (WHERE slip > 0) AS mean_slip_days,
+       max(slip)::INTEGER AS max_slip_days
+FROM j GROUP BY origin_port, destination_port, vessel_type"""

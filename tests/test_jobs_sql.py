@@ -61,6 +61,11 @@ CASES = {
         ["update_id", "shipment_id", "status", "eta_date", "route_risk_score",
          "disruption_flag", "event_time", "received_at", "source", "note"],
     ),
+    (updates, "eta_slippage_by_route"): (
+        updates.ETA_SLIPPAGE_BY_ROUTE_SQL,
+        ["origin_port", "destination_port", "vessel_type", "shipments", "slipped", "pulled_in",
+         "mean_slip_days", "max_slip_days"],
+    ),
     (updates, "late_update_report"): (
         updates.LATE_UPDATE_REPORT_SQL,
         ["source", "updates", "late", "out_of_order", "redelivered", "max_lag_s"],
