@@ -1,9 +1,11 @@
 """Strict readers for the stored tables.
 
-A table is read with its declared schema.  Before the scan, the schema stored in the
-Parquet footers is compared with the declared one and any difference in a declared
-column's type fails the read: values are never silently cast.  Only the footer is
-consulted, so the check costs no data scan.
+A table is read with its declared schema.  Before the scan, the schemas stored in the
+Parquet footers of all its files are merged and compared with the declared one: two
+files that disagree on a column's type, or a stored type that differs from the
+declared one, fail the read, so values are never silently cast.  Only footers are
+consulted (in parallel when there are many files), so the check scans no data, and
+the checked relation itself is the one that is scanned.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seaward import schema as S
@@ -43,9 +46,15 @@ def check_schema(stored: T.StructType, declared: T.StructType, where: str) -> No
 
 def read_table(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
     """Scan Parquet at ``path`` with the declared schema after checking the stored one."""
-    stored = spark.read.parquet(path).schema
+    try:
+        relation = spark.read.option("mergeSchema", "true").parquet(path)
+    except Exception as err:
+        if "CANNOT_MERGE_SCHEMAS" in str(err):
+            raise SchemaMismatchError(f"{path}: files disagree on column types") from err
+        raise
+    stored = relation.schema
     check_schema(stored, declared, path)
-    return spark.read.schema(declared).parquet(path)
+    return relation.select(*[F.col(f.name) for f in declared.fields])
 
 
 def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

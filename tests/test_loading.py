@@ -148,3 +148,27 @@ def test_validation_reports_match_sql(spark, scratch_dir):
         stored = loading.load_shipments(spark, folder, table=f"t_v_{scale.replace('.', '')}.s",
                                         work_dir=os.path.join(scratch_dir, scale))
         assert_same_rows(stored, con, loading.LOAD_SHIPMENTS_SQL)
+
+
+def test_strict_read_rejects_files_that_disagree(spark, scratch_dir):
+    df = reports.read_shipments_table(spark, tables_dir("sf0.001")).limit(20)
+    df.write.parquet(os.path.join(scratch_dir, "parts", "a"))
+    df.withColumn("units", F.col("units").cast("int")).write.parquet(
+        os.path.join(scratch_dir, "parts", "b"))
+    mixed = os.path.join(scratch_dir, "mixed")
+    os.makedirs(mixed)
+    for i, name in enumerate(["a", "b"]):
+        folder = os.path.join(scratch_dir, "parts", name)
+        for f in os.listdir(folder):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(folder, f), os.path.join(mixed, f"part-{name}-{i}-{f}"))
+    try:
+        read_table(spark, mixed, SHIPMENTS)
+    except SchemaMismatchError:
+        pass
+    else:
+        raise AssertionError("files with different column types were accepted")
+    same = os.path.join(scratch_dir, "same")
+    df.write.parquet(same)
+    df.write.mode("append").parquet(same)
+    assert read_table(spark, same, SHIPMENTS).count() == 40
