@@ -97,3 +97,46 @@ def test_streaming_upsert_matches_batch(spark, scratch_dir):
             shipments_dir=folder),
         folder, "shipment_updates", scratch_dir, order="received_at, file_row_number")
     assert_same_rows(result, duck(folder), updates.APPLY_SHIPMENT_UPDATES_SQL)
+
+
+def test_streaming_triage_survives_a_failed_batch(spark, scratch_dir):
+    """A micro-batch that fails after writing part of its output is replayed on restart
+    and replaces its own folder, so every alert still appears once."""
+    from pyspark.errors import StreamingQueryException
+
+    from seaward.operators.models import model_successes
+    from seaward.operators.triage import hub_route_context
+    from seaward.sources.tables import read_model_replies, read_shipments
+    from seaward.streaming import triage as stream_triage
+    from seaward.streaming.sources import batch_folder_sink, run_until_caught_up, stream_table
+
+    folder = tables_dir("odd")
+    feed = os.path.join(scratch_dir, "feed")
+    split(folder, "disruption_alerts", feed, 3, "hash(file_row_number)")
+    context = hub_route_context(read_shipments(spark, folder))
+    plans = model_successes(read_model_replies(spark, folder), "plan")
+    target = os.path.join(scratch_dir, "triaged")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    write = batch_folder_sink(target, lambda b: stream_triage.triage_batch(b, context, plans))
+
+    def failing(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("made-up failure after the batch was written")
+
+    def stream():
+        return stream_triage.distinct_alert_stream(
+            stream_table(spark, feed, "disruption_alerts", "part-*.parquet", 1))
+
+    try:
+        run_until_caught_up(stream(), failing, checkpoint, "append")
+    except StreamingQueryException:
+        pass
+    else:
+        raise AssertionError("the made-up failure did not stop the stream")
+    run_until_caught_up(stream(), write, checkpoint, "append")
+    result = spark.read.parquet(target).drop("batch_id")
+    ids = [r.alert_id for r in result.select("alert_id").collect()]
+    assert len(ids) == len(set(ids))
+    batch = triage_alerts(spark, folder, os.path.join(scratch_dir, "batch"))
+    assert sorted(spark_rows(result.select(*batch.columns))) == sorted(spark_rows(batch))
