@@ -262,3 +262,30 @@ def test_approx_distinct_within_five_percent(spark, scale):
     assert approx.keys() == exact.keys()
     for key, n in exact.items():
         assert abs(approx[key] - n) <= 0.05 * n, (key, approx[key], n)
+
+
+def test_prompts_carry_what_each_kind_needs(spark):
+    # Made-up alerts: one with routes, one with null type and hub.
+    record = ("Singapore", "Rotterdam", "Tanker", 3, 900, 0.5, 1)
+    rows = spark.createDataFrame(
+        [(1, "  Strike at Singapore  ", "Strike", "Singapore", [record], 1),
+         (2, "Flood somewhere", None, None, [], 0)],
+        f"alert_id long, disruption_alert string, disruption_type string, affected_hub string, "
+        f"routes array<{S.ROUTE_RECORD.simpleString()}>, route_count int")
+    prompts = {}
+    for kind in planning.PROMPT_KINDS:
+        got = {r.alert_id: r.prompt for r in planning.build_prompts(rows, kind).collect()}
+        again = {r.alert_id: r.prompt for r in planning.build_prompts(rows, kind).collect()}
+        assert got == again
+        prompts[kind] = got
+        assert "  Strike at Singapore  " in got[1] and "Flood somewhere" in got[2]
+        assert "null" not in got[2] and "None" not in got[2]
+    assert "disruption_type" in prompts["extraction"][1] and "affected_hub" in prompts["extraction"][1]
+    assert "JSON" in prompts["extraction"][1]
+    grounded = prompts["grounded"][1]
+    assert "Strike" in grounded and "Singapore" in grounded and "1 routes" in grounded
+    assert '"destination_port":"Rotterdam"' in grounded
+    partial = prompts["partial"][1]
+    assert "Only 1 of 10" in partial and '"total_units":900' in partial
+    with pytest.raises(ValueError):
+        planning.prompt_for("unknown")
