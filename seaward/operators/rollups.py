@@ -16,6 +16,7 @@ from seaward import schema as S
 from seaward.functions.numeric import mean_bp_to_3, risk_bp
 from seaward.operators.dedup import distinct_shipments
 from seaward.operators.filters import recent_departures
+from seaward.operators.joins import keep_keys
 
 ROUTE_MEASURE_INPUTS = ["shipment_id", "units", "route_risk_score", "disruption_flag"]
 
@@ -175,8 +176,8 @@ def hub_exposure_by_commodity(
 ) -> DataFrame:
     """Recent shipments and units per (alerted hub, commodity).
 
-    ``hubs`` has a ``hub`` column.  The semi-join keeps the shipment side whole; adaptive
-    execution broadcasts the hub list only when its measured size is small.
+    ``hubs`` has a ``hub`` column.  A hub list within the broadcast bound filters the
+    shipments in their scan tasks; a longer one is joined by an ordinary semi-join.
     """
     recent = recent_departures(
         shipments.select(
@@ -191,8 +192,11 @@ def hub_exposure_by_commodity(
         as_of,
         days,
     )
-    hub_names = hubs.select(F.col("hub").alias("origin_port")).distinct()
-    exposed = distinct_shipments(recent.join(hub_names, "origin_port", "left_semi"))
+    kept = keep_keys(recent, hubs.select("hub"), "origin_port")
+    if kept is None:
+        hub_names = hubs.select(F.col("hub").alias("origin_port")).distinct()
+        kept = recent.join(hub_names, "origin_port", "left_semi")
+    exposed = distinct_shipments(kept)
     return exposed.groupBy(F.col("origin_port").alias("hub"), "commodity").agg(
         F.count(F.lit(1)).alias("shipments"),
         F.sum("units").alias("total_units"),

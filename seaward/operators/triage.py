@@ -17,6 +17,7 @@ from seaward import schema as S
 from seaward.operators.alerts import with_alert_fields
 from seaward.operators.context import attach_routes, limit_context, route_context, routes_json
 from seaward.operators.dedup import distinct_alerts
+from seaward.operators.joins import keep_keys
 from seaward.operators.models import categorize_alerts, model_successes
 from seaward.operators.planning import (
     apply_guardrail,
@@ -88,8 +89,16 @@ def attached_alerts(
     k: int = S.DEFAULT_TOP_ROUTES,
     hubs: Sequence[str] = S.HUB_KEYWORDS,
 ) -> DataFrame:
-    """Classified distinct alerts with their hub's full route list and route_count."""
-    return attach_routes(classify_alerts(alerts, hubs), hub_route_context(shipments, as_of, days, k))
+    """Classified distinct alerts with their hub's full route list and route_count.
+
+    Only the hubs the alerts name need routes, so when their list is within the
+    broadcast bound the shipments are filtered to those origins first (in the scan's
+    own tasks, before any shuffle); otherwise every hub's routes are built."""
+    classified = classify_alerts(alerts, hubs)
+    named = classified.select("affected_hub")
+    relevant = keep_keys(shipments, named, "origin_port")
+    context = hub_route_context(relevant if relevant is not None else shipments, as_of, days, k)
+    return attach_routes(classified, context)
 
 
 def triage(

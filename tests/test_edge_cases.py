@@ -289,3 +289,15 @@ def test_prompts_carry_what_each_kind_needs(spark):
     assert "Only 1 of 10" in partial and '"total_units":900' in partial
     with pytest.raises(ValueError):
         planning.prompt_for("unknown")
+
+
+def test_keep_keys_respects_the_bound(spark):
+    from seaward.operators.joins import keep_keys, within_bound
+
+    big = spark.range(100).selectExpr("cast(id % 10 as string) as k", "id")
+    keys = spark.createDataFrame([("1",), ("2",), ("2",)], "k string")
+    kept = keep_keys(big, keys, "k", max_rows=2)
+    assert kept is not None and kept.count() == 20
+    assert "BroadcastExchange" in kept._jdf.queryExecution().executedPlan().toString()
+    assert keep_keys(big, keys, "k", max_rows=1) is None
+    assert within_bound(keys, 3) and not within_bound(keys, 2)
