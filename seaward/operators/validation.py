@@ -2,7 +2,8 @@
 
 Rules are checked in a fixed order and a row's reason is the first rule it breaks.
 Ports are matched exactly (case, spaces and invisible characters count) by joining the
-port list, which the optimizer broadcasts from its file size.
+port list, broadcast after its size is checked, so the shipments (skewed toward a few
+origins) are never shuffled by port.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from seaward import schema as S
 from seaward.functions.text import normalize_form
 from seaward.operators.dedup import distinct_shipments
+from seaward.operators.joins import within_bound
 
 REQUIRED = [
     "origin_port",
@@ -36,16 +38,20 @@ REASONS = [
 ]
 
 
-def _known_port(shipments: DataFrame, ports: DataFrame, column: str, flag: str) -> DataFrame:
+def _known_port(
+    shipments: DataFrame, ports: DataFrame, column: str, flag: str, small: bool
+) -> DataFrame:
     names = ports.select(F.col("port_name").alias(f"_{flag}_name"), F.lit(True).alias(flag)).distinct()
-    joined = shipments.join(names, shipments[column] == names[f"_{flag}_name"], "left")
+    side = F.broadcast(names) if small else names
+    joined = shipments.join(side, shipments[column] == names[f"_{flag}_name"], "left")
     return joined.drop(f"_{flag}_name")
 
 
 def with_reason(shipments: DataFrame, ports: DataFrame) -> DataFrame:
     """Add ``reason``: the first broken rule, or null for a valid row."""
-    checked = _known_port(_known_port(shipments, ports, "origin_port", "_origin_ok"), ports,
-                          "destination_port", "_dest_ok")
+    small = within_bound(ports.select("port_name").distinct())
+    with_origin = _known_port(shipments, ports, "origin_port", "_origin_ok", small)
+    checked = _known_port(with_origin, ports, "destination_port", "_dest_ok", small)
     missing = F.lit(False)
     for c in REQUIRED:
         missing = missing | F.col(c).isNull()
