@@ -16,7 +16,7 @@ from seaward import schema as S
 from seaward.operators.models import model_successes
 from seaward.plans.alerts import CLASSIFIED_ALERTS_SQL
 from seaward.operators.triage import TRIAGE_COLUMNS, hub_route_context
-from seaward.sources.sinks import stored_or_built
+from seaward.sources.sinks import stored_or_built, write_parquet
 from seaward.sources.tables import read_model_replies, read_shipments
 from seaward.sources.workspace import run_dir
 from seaward.streaming import rollups, triage, upserts
@@ -121,7 +121,13 @@ def streaming_shipment_upsert(
     shipments_dir: str | None = None,
 ) -> DataFrame:
     """Updates stream in from ``tables_dir``; the starting shipments table is read from
-    ``shipments_dir`` (default: the same folder).  Returns the current table."""
+    ``shipments_dir`` (default: the same folder).
+
+    Each micro-batch writes the shipments whose merged update changed to its own
+    folder of the change log.  Once the stream has caught up, the current table (the
+    shipments with their latest change) is written to ``current`` and the ids of
+    updated shipments that match no stored shipment to ``unmatched``.  Returns the
+    current table as stored."""
     work = work_dir or run_dir(spark, "stream-upsert")
     changes_path = os.path.join(work, "changes")
     stream = stream_table(spark, tables_dir, "shipment_updates", file_glob, max_files_per_trigger)
@@ -132,7 +138,11 @@ def streaming_shipment_upsert(
         "update",
     )
     shipments = read_shipments(spark, shipments_dir or tables_dir)
-    return upserts.current_shipments(shipments, spark.read.parquet(changes_path).drop("batch_id"))
+    changes = spark.read.parquet(changes_path).drop("batch_id")
+    current_path = os.path.join(work, "current")
+    write_parquet(upserts.current_shipments(shipments, changes), current_path)
+    write_parquet(upserts.unmatched_changes(shipments, changes), os.path.join(work, "unmatched"))
+    return spark.read.parquet(current_path)
 
 
 # --- SQL statements of the same final results (DuckDB dialect) ---

@@ -97,6 +97,9 @@ def test_streaming_upsert_matches_batch(spark, scratch_dir):
             shipments_dir=folder),
         folder, "shipment_updates", scratch_dir, order="received_at, file_row_number")
     assert_same_rows(result, duck(folder), updates.APPLY_SHIPMENT_UPDATES_SQL)
+    unmatched = spark.read.parquet(os.path.join(scratch_dir, "work", "unmatched"))
+    assert_same_rows(unmatched, duck(folder),
+                     f"SELECT DISTINCT shipment_id FROM ({updates.UNMATCHED_UPDATES_SQL})")
 
 
 def test_streaming_triage_survives_a_failed_batch(spark, scratch_dir):
