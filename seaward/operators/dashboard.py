@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seaward import schema as S
 from seaward.functions.formats import day_month_year, thousands
 from seaward.operators.dedup import distinct_shipments
-from seaward.operators.filters import recent_departures
+from seaward.operators.filters import recent_columns
 from seaward.operators.rollups import ROUTE_MEASURE_INPUTS
 
 
@@ -29,12 +29,8 @@ def route_board(
 ) -> DataFrame:
     """One display row per recent route with all three keys present."""
     recent = distinct_shipments(
-        recent_departures(
-            shipments.select(
-                *S.ROUTE_KEYS, "departure_date", "eta_date", "status", *ROUTE_MEASURE_INPUTS
-            ),
-            as_of,
-            days,
+        recent_columns(
+            shipments, [*S.ROUTE_KEYS, "eta_date", "status", *ROUTE_MEASURE_INPUTS], as_of, days
         )
     )
     keyed = recent.filter(

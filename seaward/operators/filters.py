@@ -26,6 +26,20 @@ def recent_departures(
     return shipments.filter(F.col("departure_date") >= window_start(as_of, days))
 
 
+def recent_columns(
+    shipments: DataFrame,
+    columns: list[str],
+    as_of: str = S.DEFAULT_AS_OF,
+    days: int = S.DEFAULT_DAYS,
+) -> DataFrame:
+    """``columns`` of the recent departures only: the date is used by the filter (which
+    reaches the scan) and then dropped, so it is not carried into a later shuffle."""
+    wanted = list(dict.fromkeys(columns))
+    extra = [] if "departure_date" in wanted else ["departure_date"]
+    recent = recent_departures(shipments.select(*wanted, *extra), as_of, days)
+    return recent.select(*wanted)
+
+
 def from_hub(shipments: DataFrame, hub: str = "Singapore") -> DataFrame:
     """Shipments whose origin equals ``hub`` exactly (case and spaces count)."""
     return shipments.filter(F.col("origin_port") == F.lit(hub))

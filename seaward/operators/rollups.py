@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seaward import schema as S
 from seaward.functions.numeric import mean_bp_to_3, risk_bp
 from seaward.operators.dedup import distinct_shipments
-from seaward.operators.filters import recent_departures
+from seaward.operators.filters import recent_columns, recent_departures
 from seaward.operators.joins import keep_keys
 
 ROUTE_MEASURE_INPUTS = ["shipment_id", "units", "route_risk_score", "disruption_flag"]
@@ -56,9 +56,7 @@ def route_rollup(
     dedupe: bool = True,
 ) -> DataFrame:
     """Per exact (origin, destination, vessel) over departures since ``as_of - days``."""
-    recent = recent_departures(
-        shipments.select(*S.ROUTE_KEYS, "departure_date", *ROUTE_MEASURE_INPUTS), as_of, days
-    )
+    recent = recent_columns(shipments, [*S.ROUTE_KEYS, *ROUTE_MEASURE_INPUTS], as_of, days)
     return route_measures(_once(recent, dedupe))
 
 
@@ -121,9 +119,7 @@ def route_status_mix(
 ) -> DataFrame:
     """Per recent route: shipments in each canonical status, the rest, and the share
     delayed (the figure behind the board's Minor Delay label)."""
-    recent = recent_departures(
-        shipments.select(*S.ROUTE_KEYS, "departure_date", "shipment_id", "status"), as_of, days
-    )
+    recent = recent_columns(shipments, [*S.ROUTE_KEYS, "shipment_id", "status"], as_of, days)
     counts = [
         F.count_if(F.col("status") == F.lit(status)).alias(status.lower())
         for status in S.STATUSES
@@ -157,9 +153,7 @@ def approx_distinct_shipments_per_route(
     counted exactly; with 2^14 buckets the relative standard error is about 0.8%, which
     puts a 5% error six deviations away.
     """
-    recent = recent_departures(
-        shipments.select(*S.ROUTE_KEYS, "departure_date", "shipment_id"), as_of, days
-    )
+    recent = recent_columns(shipments, [*S.ROUTE_KEYS, "shipment_id"], as_of, days)
     sketches = recent.groupBy(*S.ROUTE_KEYS).agg(
         F.hll_sketch_agg("shipment_id", lg_config_k).alias("_sketch")
     )
@@ -179,16 +173,9 @@ def hub_exposure_by_commodity(
     ``hubs`` has a ``hub`` column.  A hub list within the broadcast bound filters the
     shipments in their scan tasks; a longer one is joined by an ordinary semi-join.
     """
-    recent = recent_departures(
-        shipments.select(
-            "shipment_id",
-            "origin_port",
-            "commodity",
-            "units",
-            "status",
-            "disruption_flag",
-            "departure_date",
-        ),
+    recent = recent_columns(
+        shipments,
+        ["shipment_id", "origin_port", "commodity", "units", "status", "disruption_flag"],
         as_of,
         days,
     )

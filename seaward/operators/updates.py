@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from seaward import schema as S
 from seaward.operators.dedup import distinct_shipments, distinct_updates
-from seaward.operators.filters import recent_departures
+from seaward.operators.filters import recent_columns
 
 _EPOCH = dt.datetime(1970, 1, 1)
 
@@ -153,11 +153,7 @@ def eta_slippage_by_route(
     Only the ETA field of the updates is resolved (latest non-null by event_time, then
     update_id), and only recent shipments meet the updates."""
     recent = distinct_shipments(
-        recent_departures(
-            shipments.select(*S.ROUTE_KEYS, "departure_date", "shipment_id", "eta_date"),
-            as_of,
-            days,
-        )
+        recent_columns(shipments, [*S.ROUTE_KEYS, "shipment_id", "eta_date"], as_of, days)
     )
     latest_eta = (
         distinct_updates(updates.select("update_id", "shipment_id", "eta_date", "event_time"))
