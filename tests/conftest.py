@@ -32,6 +32,7 @@ def spark():
         app_name="seaward-tests",
         shuffle_partitions=8,
         checkpoint_dir=os.path.join(scratch, "checkpoints"),
+        extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -4,6 +4,10 @@ All rows here are made up for the tests."""
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
+
 import datetime as dt
 
 import pytest
@@ -15,6 +19,9 @@ from seaward.operators.triage import triage
 from seaward.plans import reports
 from tests.conftest import tables_dir
 
+# Ship the made-up models in this module to the workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def shipments(spark, rows):
     """Shipments from partial dicts; unspecified columns take plain valid values."""

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import json
 import os
+import sys
+
+from pyspark import cloudpickle
 
 from seaward.plans import live, triage
 from tests.conftest import tables_dir
 
+# Ship the made-up models in this module to the workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def extractor(prompt):
     # Made-up model: names the first hub it finds in the prompt's alert line.
