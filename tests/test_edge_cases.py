@@ -4,13 +4,11 @@ All rows here are made up for the tests."""
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-
 import datetime as dt
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from seaward import schema as S
