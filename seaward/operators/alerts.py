@@ -144,3 +144,23 @@ def model_keyword_agreement(alerts: DataFrame, hubs: Sequence[str] = S.HUB_KEYWO
         "keyword_hub",
         (model_hub == F.col("keyword_hub")).alias("agree"),
     )
+
+
+def alert_source_quality(alerts: DataFrame, hubs: Sequence[str] = S.HUB_KEYWORDS) -> DataFrame:
+    """Per alert source (null its own group): distinct alerts, how their stored replies
+    parsed and where their hub came from, to see which feeds the extraction struggles
+    with."""
+    rows = distinct_alerts(alerts.select("alert_id", "source", "disruption_alert", "model_reply"))
+    outcomes = reply_parse_outcomes(rows.select("alert_id", "model_reply"))
+    fields = with_alert_fields(rows, hubs).select("alert_id", "source", "affected_hub", "hub_source")
+    joined = fields.join(outcomes, "alert_id")
+    return joined.groupBy("source").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.count_if(F.col("outcome") == "ok").alias("parsed_ok"),
+        F.count_if(F.col("outcome") == "no_reply").alias("no_reply"),
+        F.count_if(F.col("outcome") == "not_object").alias("not_object"),
+        F.count_if(F.col("fenced")).alias("fenced"),
+        F.count_if(F.col("hub_source") == "model").alias("hub_from_model"),
+        F.count_if(F.col("hub_source") == "keyword").alias("hub_from_keyword"),
+        F.count_if(F.col("affected_hub") == "Unknown").alias("hub_unknown"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seaward import schema as S
 from seaward.functions.formats import day_month_year, thousands
+from seaward.functions.numeric import mean_bp_to_3, risk_bp
 from seaward.operators.dedup import distinct_shipments
 from seaward.operators.filters import recent_columns
 from seaward.operators.rollups import ROUTE_MEASURE_INPUTS
@@ -98,3 +99,44 @@ def incident_impact(routes: DataFrame, hubs: DataFrame) -> DataFrame:
         F.coalesce(F.sum("total_units"), F.lit(0)).cast("long").alias("blocked_units"),
         F.sort_array(F.collect_set("destination_port")).alias("destinations"),
     )
+
+
+def hub_risk_summary(
+    shipments: DataFrame,
+    hubs: DataFrame,
+    as_of: str = S.DEFAULT_AS_OF,
+    days: int = S.DEFAULT_DAYS,
+) -> DataFrame:
+    """Per origin hub (exact text, non-null): recent distinct shipments, units, AT_RISK
+    and disrupted shipments, exact average risk, and the alerts naming the hub."""
+    recent = distinct_shipments(
+        recent_columns(
+            shipments,
+            ["origin_port", "shipment_id", "units", "status", "route_risk_score", "disruption_flag"],
+            as_of,
+            days,
+        )
+    ).filter(F.col("origin_port").isNotNull())
+    bp = risk_bp(F.col("route_risk_score"))
+    per_hub = recent.groupBy(F.col("origin_port").alias("hub")).agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.sum("units").alias("total_units"),
+        F.count_if(F.col("status") == F.lit("AT_RISK")).alias("at_risk"),
+        F.count_if(F.col("disruption_flag")).alias("disrupted"),
+        F.sum(bp).alias("_bp_sum"),
+        F.count(bp).alias("_bp_n"),
+    )
+    alerts = hubs.select("hub", "alert_count")
+    joined = per_hub.join(alerts, "hub", "left")
+    return joined.select(
+        "hub",
+        "shipments",
+        "total_units",
+        "at_risk",
+        "disrupted",
+        mean_bp_to_3(F.col("_bp_sum"), F.col("_bp_n")).alias("avg_risk"),
+        F.coalesce(F.col("alert_count"), F.lit(0)).cast("long").alias("alert_count"),
+        F.when(F.col("alert_count").isNotNull(), F.lit("Disrupted"))
+        .otherwise(F.lit("Nominal"))
+        .alias("status"),
+    )

@@ -33,6 +33,10 @@ def model_keyword_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.model_keyword_agreement(read_alerts(spark, tables_dir))
 
 
+def alert_source_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.alert_source_quality(read_alerts(spark, tables_dir))
+
+
 # --- SQL statements of the same results (DuckDB dialect) ---
 
 # Whitespace class and reply fence characters, as in seaward.functions.text.
@@ -115,3 +119,15 @@ SELECT alert_id, CASE WHEN hub_source = 'model' THEN affected_hub END AS model_h
        keyword_hub,
        CASE WHEN hub_source = 'model' THEN affected_hub = keyword_hub END AS agree
 FROM ({CLASSIFIED_ALERTS_SQL})"""
+
+ALERT_SOURCE_QUALITY_SQL = f"""
+WITH c AS ({CLASSIFIED_ALERTS_SQL}), o AS ({REPLY_PARSE_OUTCOMES_SQL})
+SELECT c.source, count(*) AS alerts,
+       count(*) FILTER (WHERE o.outcome = 'ok') AS parsed_ok,
+       count(*) FILTER (WHERE o.outcome = 'no_reply') AS no_reply,
+       count(*) FILTER (WHERE o.outcome = 'not_object') AS not_object,
+       count(*) FILTER (WHERE o.fenced) AS fenced,
+       count(*) FILTER (WHERE c.hub_source = 'model') AS hub_from_model,
+       count(*) FILTER (WHERE c.hub_source = 'keyword') AS hub_from_keyword,
+       count(*) FILTER (WHERE c.affected_hub = 'Unknown') AS hub_unknown
+FROM c JOIN o ON c.alert_id = o.alert_id GROUP BY c.source"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seaward import schema as S
 from seaward.operators import dashboard as ops
 from seaward.plans.alerts import ALERTED_HUBS_SQL
-from seaward.plans.reports import ROUTE_ROLLUP_SQL
+from seaward.plans.reports import AVG_RISK_3_SQL, ROUTE_ROLLUP_SQL
 from seaward.operators.alerts import alerted_hubs
 from seaward.operators.rollups import hub_exposure_by_commodity as exposure, route_rollup
 from seaward.sources.tables import read_alerts, read_shipments
@@ -41,6 +41,12 @@ def incident_impact(
     return ops.incident_impact(routes, _hubs(spark, tables_dir))
 
 
+def hub_risk_summary(
+    spark: SparkSession, tables_dir: str, as_of: str = S.DEFAULT_AS_OF, days: int = S.DEFAULT_DAYS
+) -> DataFrame:
+    return ops.hub_risk_summary(read_shipments(spark, tables_dir), _hubs(spark, tables_dir), as_of, days)
+
+
 def hub_exposure_by_commodity(
     spark: SparkSession, tables_dir: str, as_of: str = S.DEFAULT_AS_OF, days: int = S.DEFAULT_DAYS
 ) -> DataFrame:
@@ -95,3 +101,14 @@ SELECT origin_port AS hub, commodity, count(*) AS shipments, sum(units)::BIGINT
        count(*) FILTER (WHERE status = 'AT_RISK') AS at_risk,
        count(*) FILTER (WHERE disruption_flag) AS disrupted
 FROM s WHERE origin_port IN ({_HUBS}) GROUP BY origin_port, commodity"""
+
+HUB_RISK_SUMMARY_SQL = f"""
+WITH s AS ({_RECENT}), a AS ({ALERTED_HUBS_SQL})
+SELECT s.origin_port AS hub, count(*) AS shipments, sum(units)::BIGINT AS total_units,
+       count(*) FILTER (WHERE status = 'AT_RISK') AS at_risk,
+       count(*) FILTER (WHERE disruption_flag) AS disrupted,
+       {AVG_RISK_3_SQL} AS avg_risk,
+       coalesce(max(a.alert_count), 0)::BIGINT AS alert_count,
+       CASE WHEN max(a.alert_count) IS NOT NULL THEN 'Disrupted' ELSE 'Nominal' END AS status
+FROM s LEFT JOIN a ON s.origin_port = a.hub
+WHERE s.origin_port IS NOT NULL GROUP BY s.origin_port"""

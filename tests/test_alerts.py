@@ -27,6 +27,11 @@ CASES = {
         jobs.ALERTED_HUBS_SQL,
         ["hub", "alert_count", "first_raised_at", "last_raised_at"],
     ),
+    "alert_source_quality": (
+        jobs.ALERT_SOURCE_QUALITY_SQL,
+        ["source", "alerts", "parsed_ok", "no_reply", "not_object", "fenced", "hub_from_model",
+         "hub_from_keyword", "hub_unknown"],
+    ),
     "model_keyword_agreement": (
         jobs.MODEL_KEYWORD_AGREEMENT_SQL,
         ["alert_id", "model_hub", "keyword_hub", "agree"],

@@ -49,6 +49,11 @@ CASES = {
         dashboard.INCIDENT_IMPACT_SQL,
         ["hub", "affected_routes", "blocked_shipments", "blocked_units", "destinations"],
     ),
+    (dashboard, "hub_risk_summary"): (
+        dashboard.HUB_RISK_SUMMARY_SQL,
+        ["hub", "shipments", "total_units", "at_risk", "disrupted", "avg_risk", "alert_count",
+         "status"],
+    ),
     (dashboard, "hub_exposure_by_commodity"): (
         dashboard.HUB_EXPOSURE_BY_COMMODITY_SQL,
         ["hub", "commodity", "shipments", "total_units", "at_risk", "disrupted"],
