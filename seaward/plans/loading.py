@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from seaward import schema as S
 from seaward.operators import ranking, rollups, validation
 from seaward.operators.dedup import distinct_shipments
+from seaward.plans.reports import PORT_STATUS_ROLLUP_SQL
 from seaward.sources.sinks import read_if_stored, write_parquet, write_partitioned, write_table
 from seaward.sources.tables import read_ports, read_shipments, read_table
 from seaward.sources.workspace import run_dir
@@ -242,3 +243,6 @@ FROM off LEFT JOIN canon k
 
 INCREMENTAL_SHIPMENT_LOAD_SQL = """
 SELECT DISTINCT * FROM shipments WHERE recorded_at > TIMESTAMP '2025-03-01 00:00:00'"""
+
+REFRESH_REPORTS_SQL = f"""
+SELECT *, TIMESTAMP '2025-03-31 00:00:00' AS refreshed_at FROM ({PORT_STATUS_ROLLUP_SQL})"""

@@ -277,3 +277,47 @@ DUAL_MODE_TRIAGE_SQL = f"""
 SELECT alert_id, mode_full, disruption_type, affected_hub, hub_source, route_count,
        routing_plan, plan_source, guardrail_passed
 FROM ({_drafted_sql("mode_full")})"""
+
+_COUNT = "coalesce(route_count::VARCHAR, '')"
+_MODE = "CASE WHEN full_context THEN 'full' ELSE 'degraded' END"
+
+
+def _log_line(seq: int, step: str, message: str) -> str:
+    return f"SELECT alert_id, {seq} AS seq, '{step}' AS step, {message} AS message FROM d"
+
+
+AUDIT_LOG_SQL = "WITH d AS (" + _DRAFTED + ")\n" + "\nUNION ALL ".join(
+    [
+        _log_line(0, "classify", "'Classifying the alert.'"),
+        _log_line(
+            1,
+            "classify",
+            "'Classified as ' || coalesce(disruption_type, '') || ' at ' || "
+            "coalesce(affected_hub, '') || ' (hub from ' || coalesce(hub_source, '') || ').'",
+        ),
+        _log_line(2, "fetch", "'Fetching the top routes of ' || coalesce(affected_hub, '') || '.'"),
+        _log_line(3, "fetch", f"{_COUNT} || ' routes in ' || {_MODE} || ' context.'"),
+        _log_line(4, "plan", "'Drafting the routing plan.'"),
+        _log_line(5, "plan", "'Plan drafted by ' || coalesce(plan_source, '') || '.'"),
+        _log_line(6, "gate", "'Checking the plan against the guardrail.'"),
+        _log_line(
+            7,
+            "gate",
+            f"CASE WHEN guardrail_passed THEN 'Guardrail passed with ' || {_COUNT} || "
+            f"' routes in context.' ELSE 'Guardrail failed: ' || {_COUNT} || ' routes in ' || "
+            f"{_MODE} || ' context.' END",
+        ),
+    ]
+)
+
+BUILD_PROMPTS_SQL = f"""
+SELECT alert_id, 'grounded' AS kind,
+  'You plan reroutes for a shipping network.
+Incident: ' || coalesce(disruption_type, '') || ' at the ' || coalesce(affected_hub, '')
+  || ' hub
+Alert: ' || coalesce(disruption_alert, '') || '
+Routes leaving the hub, largest first (' || {_COUNT} || ' routes):
+' || coalesce(to_json(routes)::VARCHAR, '') || '
+Using only these routes, write a 2-3 sentence rerouting plan that names the most affected destination ports, the alternate transport mode and the units that can be recovered.'
+  AS prompt
+FROM ({_limited_sql()})"""

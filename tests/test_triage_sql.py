@@ -46,6 +46,8 @@ CASES = {
         ["alert_id", "mode_full", "disruption_type", "affected_hub", "hub_source",
          "route_count", "routing_plan", "plan_source", "guardrail_passed"],
     ),
+    "audit_log": (triage.AUDIT_LOG_SQL, ["alert_id", "seq", "step", "message"]),
+    "build_prompts": (triage.BUILD_PROMPTS_SQL, ["alert_id", "kind", "prompt"]),
     "basic_triage": (
         triage.BASIC_TRIAGE_SQL,
         ["alert_id", "full_context", "category", "category_model", "routing_plan",
@@ -72,5 +74,7 @@ def test_other_jobs_match_sql(spark, scale, scratch_dir):
                      updates.CURRENT_ROUTE_ROLLUP_SQL)
     assert_same_rows(streams.streaming_hub_alert_counts(spark, folder, os.path.join(scratch_dir, "h")),
                      con, streams.STREAMING_HUB_ALERT_COUNTS_SQL)
+    assert_same_rows(loading.refresh_reports(spark, folder, store_dir=os.path.join(scratch_dir, "r")),
+                     con, loading.REFRESH_REPORTS_SQL)
     assert_same_rows(loading.incremental_shipment_load(spark, folder, os.path.join(scratch_dir, "i")),
                      con, loading.INCREMENTAL_SHIPMENT_LOAD_SQL)
