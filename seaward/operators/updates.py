@@ -10,8 +10,6 @@ gathers them in one place).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +17,8 @@ from seaward import schema as S
 from seaward.operators.dedup import distinct_shipments, distinct_updates
 from seaward.operators.filters import recent_columns
 
-_EPOCH = dt.datetime(1970, 1, 1)
+# Wall-clock origin for event times, independent of the session time zone.
+_EPOCH = "1970-01-01 00:00:00"
 
 UPDATABLE = ["status", "eta_date", "route_risk_score", "disruption_flag"]
 
@@ -59,7 +58,7 @@ def unmatched_updates(shipments: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _micros(ts: str):
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), F.col(ts))
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(ts))
 
 
 def later_min_received(

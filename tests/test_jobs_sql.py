@@ -95,3 +95,20 @@ def test_late_update_report_with_split_shipments(spark, hot_rows):
     folder = tables_dir("odd")
     df = late_update_report(read_shipment_updates(spark, folder), hot_rows=hot_rows, splits=4)
     assert_same_rows(df, duck(folder), updates.LATE_UPDATE_REPORT_SQL)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from seaward.plans import alerts, reports
+
+    folder = tables_dir("odd")
+    con = duck(folder)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(updates.late_update_report(spark, folder), con, updates.LATE_UPDATE_REPORT_SQL)
+        assert_same_rows(alerts.alerted_hubs(spark, folder), con, alerts.ALERTED_HUBS_SQL)
+        assert_same_rows(reports.route_risk_trend(spark, folder), con, reports.ROUTE_RISK_TREND_SQL)
+        assert_same_rows(updates.apply_shipment_updates(spark, folder), con,
+                         updates.APPLY_SHIPMENT_UPDATES_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
