@@ -166,12 +166,17 @@ def apply_guardrail(
     return limited.withColumns({"guardrail_passed": passed, "guardrail_reason": reason})
 
 
-def cost_impact(runs: DataFrame) -> DataFrame:
+def cost_impact(
+    runs: DataFrame,
+    full_tier: tuple[int, int] = FULL_TIER,
+    degraded_tier: tuple[int, int] = DEGRADED_TIER,
+) -> DataFrame:
     """Add tier and cost_impact: base + integer part of (fetch + planning seconds) x rate,
-    computed on whole hundredths of a second; null when a latency is missing."""
+    computed on whole hundredths of a second; null when a latency is missing.  A run is
+    in the full tier when it had full context and at least one route."""
     full = F.col("full_context") & (F.col("route_count") >= F.lit(1))
-    base = F.when(full, F.lit(FULL_TIER[0])).otherwise(F.lit(DEGRADED_TIER[0])).cast("long")
-    rate = F.when(full, F.lit(FULL_TIER[1])).otherwise(F.lit(DEGRADED_TIER[1])).cast("long")
+    base = F.when(full, F.lit(full_tier[0])).otherwise(F.lit(degraded_tier[0])).cast("long")
+    rate = F.when(full, F.lit(full_tier[1])).otherwise(F.lit(degraded_tier[1])).cast("long")
     hundredths = cents(F.col("db_latency")) + cents(F.col("inference_time"))
     return runs.withColumns(
         {
