@@ -103,3 +103,21 @@ def guardrail_summary(triaged: DataFrame) -> DataFrame:
         F.count_if(F.col("plan_source").isin(*model_sources)).alias("model_plans"),
         F.avg("route_count").alias("mean_route_count"),
     )
+
+
+def triage_response_lag(latest: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per (affected_hub, full_context): how long after an alert was raised its latest
+    run started, in whole seconds (rounded down).  ``alerts`` has one row per alert_id
+    with raised_at and affected_hub; runs of unknown alerts are left out."""
+    joined = latest.select("alert_id", "full_context", "started_at").join(
+        alerts.select("alert_id", "affected_hub", "raised_at"), "alert_id"
+    )
+    lag_s = F.floor(
+        F.timestamp_diff("MICROSECOND", F.col("raised_at"), F.col("started_at")) / F.lit(1_000_000)
+    ).cast("long")
+    return joined.withColumn("_lag_s", lag_s).groupBy("affected_hub", "full_context").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.avg("_lag_s").alias("mean_lag_s"),
+        F.max("_lag_s").alias("max_lag_s"),
+        F.count_if(F.col("_lag_s") < 0).alias("started_before_raised"),
+    )

@@ -38,6 +38,13 @@ def triage_cost_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.triage_cost_summary(latest_triage_runs(spark, tables_dir), hubs)
 
 
+def triage_response_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    classified = classify_alerts(read_alerts(spark, tables_dir)).select(
+        "alert_id", "affected_hub", "raised_at"
+    )
+    return ops.triage_response_lag(latest_triage_runs(spark, tables_dir), classified)
+
+
 # --- SQL statements of the same results (DuckDB dialect) ---
 
 LATEST_TRIAGE_RUNS_SQL = """
@@ -98,3 +105,12 @@ h AS (SELECT alert_id, affected_hub FROM ({CLASSIFIED_ALERTS_SQL}))
 SELECT h.affected_hub, c.tier, count(*) AS runs, count(c.cost_impact) AS costed_runs,
        coalesce(sum(c.cost_impact), 0)::BIGINT AS total_cost, max(c.cost_impact) AS max_cost
 FROM c LEFT JOIN h ON c.alert_id = h.alert_id GROUP BY h.affected_hub, c.tier"""
+
+TRIAGE_RESPONSE_LAG_SQL = f"""
+WITH l AS ({LATEST_TRIAGE_RUNS_SQL}), c AS ({CLASSIFIED_ALERTS_SQL}),
+j AS (SELECT c.affected_hub, l.full_context,
+             floor((epoch_us(l.started_at) - epoch_us(c.raised_at)) / 1000000)::BIGINT AS lag
+      FROM l JOIN c ON l.alert_id = c.alert_id)
+SELECT affected_hub, full_context, count(*) AS runs, avg(lag) AS mean_lag_s,
+       max(lag) AS max_lag_s, count(*) FILTER (WHERE lag < 0) AS started_before_raised
+FROM j GROUP BY affected_hub, full_context"""

@@ -32,6 +32,11 @@ CASES = {
         ["alerts", "mean_latency_saved", "mean_speedup", "mean_throughput_gain",
          "mean_accuracy_gain", "total_cost_saved"],
     ),
+    (runs, "triage_response_lag"): (
+        runs.TRIAGE_RESPONSE_LAG_SQL,
+        ["affected_hub", "full_context", "runs", "mean_lag_s", "max_lag_s",
+         "started_before_raised"],
+    ),
     (runs, "model_reply_stats"): (
         runs.MODEL_REPLY_STATS_SQL,
         ["step", "model_name", "calls", "failures", "success_rate", "avg_latency_ms",
