@@ -8,7 +8,7 @@ its measured size allows, and otherwise splits a hot hub's partition in the join
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,12 +34,13 @@ def route_context(ranked_routes: DataFrame) -> DataFrame:
     )
 
 
-def routes_json(routes):
+def routes_json(routes: Column) -> Column:
     """A route list as a JSON array, nulls written out rather than omitted."""
     return F.to_json(routes, {"ignoreNullFields": "false"})
 
 
-def empty_routes():
+def empty_routes() -> Column:
+    """An empty route list of the route record type."""
     return F.array().cast(T.ArrayType(S.ROUTE_RECORD))
 
 
