@@ -73,7 +73,9 @@ def later_min_received(
     approximate quantiles: the running minimum runs within each slice, a second one
     runs over the per-slice minimums (a few rows per shipment), and the two combine.
     Equal event times always fall in the same slice, so "strictly later" holds across
-    slices.  Only the hot shipments' quantiles are computed.
+    slices.  Only the hot shipments' quantiles are computed.  The sliced rows feed both
+    running minimums, so they are checkpointed (to the session's shared checkpoint
+    folder) and computed once.
     """
     timed = updates.withColumn("_t", _micros("event_time"))
     counts = timed.groupBy("shipment_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -89,7 +91,7 @@ def later_min_received(
         F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
             F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("_t")))
         ),
-    ).drop("_cuts")
+    ).drop("_cuts").checkpoint()
     within = Window.partitionBy("shipment_id", "_slice").orderBy(F.col("_t").desc()).rangeBetween(
         Window.unboundedPreceding, -1
     )
@@ -119,14 +121,15 @@ def late_update_report(
     update_ids and the largest arrival lag in whole seconds (rounded down).
 
     An update is out of order when a later event of the same shipment arrived before
-    it (see ``later_min_received``).
+    it (see ``later_min_received``).  The de-duplicated updates are used by several
+    branches of that computation, so they are checkpointed once.
     """
-    once = updates.groupBy("update_id").agg(
-        F.first("shipment_id").alias("shipment_id"),
-        F.first("source").alias("source"),
-        F.first("event_time").alias("event_time"),
-        F.first("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("_copies"),
+    # Copies of an update are exact, so grouping on the columns used keeps one row per
+    # update_id (a hash aggregate) and counts its deliveries.
+    once = (
+        updates.groupBy("update_id", "shipment_id", "source", "event_time", "received_at")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .checkpoint()
     )
     flagged = later_min_received(once, hot_rows, splits).withColumn(
         "_lag_us", F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("received_at"))
