@@ -68,3 +68,22 @@ def run_until_caught_up(
     )
     query.awaitTermination()
     return query
+
+
+def start_stream(
+    df: DataFrame,
+    sink: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    output_mode: str,
+    processing_time: str = "1 minute",
+) -> StreamingQuery:
+    """Run continuously, one micro-batch per ``processing_time``; progress and state are
+    kept in ``checkpoint``, so stopping and starting again resumes where it left off.
+    Returns the running query (stop it with ``query.stop()``)."""
+    return (
+        df.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(sink)
+        .trigger(processingTime=processing_time)
+        .start()
+    )

@@ -143,3 +143,26 @@ def test_streaming_triage_survives_a_failed_batch(spark, scratch_dir):
     assert len(ids) == len(set(ids))
     batch = triage_alerts(spark, folder, os.path.join(scratch_dir, "batch"))
     assert sorted(spark_rows(result.select(*batch.columns))) == sorted(spark_rows(batch))
+
+
+def test_continuous_run_picks_up_new_files(spark, scratch_dir):
+    from seaward.streaming.rollups import at_risk_by_port_stream
+    from seaward.streaming.sources import snapshot_sink, start_stream, stream_table
+
+    folder = tables_dir("odd")
+    staging = os.path.join(scratch_dir, "staging")
+    paths = split(folder, "shipments", staging, 2, "hash(file_row_number)")
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    os.link(paths[0], os.path.join(feed, "part-1.parquet"))
+    target = os.path.join(scratch_dir, "result")
+    query = start_stream(
+        at_risk_by_port_stream(stream_table(spark, feed, "shipments", "part-*.parquet")),
+        snapshot_sink(target), os.path.join(scratch_dir, "checkpoint"), "complete", "1 second")
+    try:
+        query.processAllAvailable()
+        os.link(paths[1], os.path.join(feed, "part-2.parquet"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(spark.read.parquet(target), duck(folder), reports.AT_RISK_BY_PORT_SQL)
