@@ -306,3 +306,10 @@ def test_keep_keys_respects_the_bound(spark):
     assert "BroadcastExchange" in kept._jdf.queryExecution().executedPlan().toString()
     assert keep_keys(big, keys, "k", max_rows=1) is None
     assert within_bound(keys, 3) and not within_bound(keys, 2)
+
+
+def test_order_report_breaks_ties_by_keys(spark):
+    df = spark.createDataFrame(
+        [("b", "x", 5), ("a", "y", 5), ("a", "x", None), ("c", "z", 9)], "p string, s string, n long")
+    got = [(r.p, r.s) for r in ranking.order_report(df, "n", ["p", "s"]).collect()]
+    assert got == [("c", "z"), ("a", "y"), ("b", "x"), ("a", "x")]
