@@ -22,6 +22,11 @@ from seaward.sources.tables import read_ports, read_shipments, read_table
 from seaward.sources.workspace import run_dir
 
 DEFAULT_CUTOFF = "2025-03-01 00:00:00"
+
+# Shipment columns the stored reports use; snapshots carry only these.
+SNAPSHOT_COLUMNS = [
+    c for c in S.SHIPMENT_COLUMNS if c not in ("weight_kg", "carrier_id", "recorded_at")
+]
 DEFAULT_NOW = "2025-03-31 00:00:00"
 REPORT_TTL_S = 300
 
@@ -142,9 +147,11 @@ def risk_report_job(
     top-risk listing, the port-status rollup and the AT_RISK counts per port are all
     computed from that snapshot and stored.  Returns the ranked route report."""
     target = target_dir or run_dir(spark, "risk-report")
-    columns = [c for c in S.SHIPMENT_COLUMNS if c not in ("weight_kg", "carrier_id", "recorded_at")]
     snapshot_path = os.path.join(target, "snapshot")
-    write_parquet(distinct_shipments(read_shipments(spark, tables_dir).select(*columns)), snapshot_path)
+    write_parquet(
+        distinct_shipments(read_shipments(spark, tables_dir).select(*SNAPSHOT_COLUMNS)),
+        snapshot_path,
+    )
     snapshot = spark.read.parquet(snapshot_path)
     routes = ranking.ranked_route_report(rollups.route_rollup(snapshot, as_of, days, dedupe=False))
     write_parquet(routes, os.path.join(target, "route_report"))
@@ -166,8 +173,10 @@ def refresh_reports(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Stored top-risk listing and port-status rollup, rebuilt only when the stored
-    port-status report is missing or older than ``ttl_s`` seconds at ``now``.  Returns
-    the stored port-status report with its refreshed_at."""
+    port-status report is missing or older than ``ttl_s`` seconds at ``now``.  A rebuild
+    stores one de-duplicated snapshot of the shipments and computes both reports from
+    it, so they describe the same moment.  Returns the stored port-status report with
+    its refreshed_at."""
     store = store_dir or run_dir(spark, "reports")
     port_status_path = os.path.join(store, "port_status")
     moment = dt.datetime.fromisoformat(now)
@@ -177,11 +186,18 @@ def refresh_reports(
         if row["at"] is not None and (moment - row["at"]).total_seconds() <= ttl_s:
             return stored
     stamp = _ntz(moment).alias("refreshed_at")
-    shipments = read_shipments(spark, tables_dir)
+    snapshot_path = os.path.join(store, f"snapshot-{moment.strftime('%Y%m%dT%H%M%S%f')}")
+    write_parquet(
+        distinct_shipments(read_shipments(spark, tables_dir).select(*SNAPSHOT_COLUMNS)),
+        snapshot_path,
+    )
+    snapshot = spark.read.parquet(snapshot_path)
+    write_parquet(
+        ranking.top_risk_shipments(snapshot).select("*", stamp), os.path.join(store, "top_risk")
+    )
     write_parquet(
-        ranking.top_risk_shipments(shipments).select("*", stamp), os.path.join(store, "top_risk")
+        rollups.port_status_rollup(snapshot, dedupe=False).select("*", stamp), port_status_path
     )
-    write_parquet(rollups.port_status_rollup(shipments).select("*", stamp), port_status_path)
     return spark.read.parquet(port_status_path)
 
 
