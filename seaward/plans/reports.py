@@ -37,21 +37,28 @@ def risk_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_rollup(
-    spark: SparkSession, tables_dir: str, as_of: str = S.DEFAULT_AS_OF, days: int = S.DEFAULT_DAYS
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: str = S.DEFAULT_AS_OF,
+    days: int = S.DEFAULT_DAYS,
+    dedupe: bool = True,
 ) -> DataFrame:
-    return rollups.route_rollup(read_shipments(spark, tables_dir), as_of, days)
+    """Route rollup of the recent window.  ``dedupe=False`` skips removing repeated
+    deliveries, for a folder whose shipments table is already one row per shipment
+    (as ``load_shipments`` stores it)."""
+    return rollups.route_rollup(read_shipments(spark, tables_dir), as_of, days, dedupe)
 
 
-def port_status_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollups.port_status_rollup(read_shipments(spark, tables_dir))
+def port_status_rollup(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    return rollups.port_status_rollup(read_shipments(spark, tables_dir), dedupe)
 
 
-def at_risk_by_port(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollups.at_risk_by_port(read_shipments(spark, tables_dir))
+def at_risk_by_port(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    return rollups.at_risk_by_port(read_shipments(spark, tables_dir), dedupe)
 
 
-def load_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollups.load_check(read_shipments(spark, tables_dir))
+def load_check(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    return rollups.load_check(read_shipments(spark, tables_dir), dedupe)
 
 
 def top_risk_shipments(

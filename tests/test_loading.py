@@ -172,3 +172,15 @@ def test_strict_read_rejects_files_that_disagree(spark, scratch_dir):
     df.write.parquet(same)
     df.write.mode("append").parquet(same)
     assert read_table(spark, same, SHIPMENTS).count() == 40
+
+
+def test_reports_over_the_clean_table_need_no_deduplication(spark, scratch_dir):
+    folder = tables_dir("odd")
+    clean = os.path.join(scratch_dir, "clean")
+    os.makedirs(clean)
+    stored = loading.load_shipments(spark, folder, table="t_clean.shipments",
+                                    work_dir=os.path.join(scratch_dir, "w"))
+    stored.write.parquet(os.path.join(clean, "shipments.parquet"))
+    with_copies_removed = spark_rows(reports.route_rollup(spark, clean))
+    assert sorted(spark_rows(reports.route_rollup(spark, clean, dedupe=False))) == sorted(with_copies_removed)
+    assert tuple(reports.load_check(spark, clean, dedupe=False).first()) == (stored.count(), stored.filter("status = 'AT_RISK'").count())
