@@ -4,7 +4,7 @@
 
 ``job`` is a function name from ``seaward.plans`` (for example ``route_rollup``,
 ``triage_alerts`` or ``streaming_route_rollup``); parameters are passed as keyword
-arguments, with integers converted.  The result is written as Parquet to
+arguments, with integers and true/false converted.  The result is written as Parquet to
 ``output_dir``, replacing what was there.  Without ``--master`` the session takes its
 master from ``spark-submit`` or the cluster defaults.
 """
@@ -28,6 +28,8 @@ def find_job(name: str):
 
 
 def _value(text: str):
+    if text.lower() in ("true", "false"):
+        return text.lower() == "true"
     try:
         return int(text)
     except ValueError:
