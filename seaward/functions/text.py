@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 # Characters treated as whitespace when stripping text: ASCII whitespace, the
 # information separators U+001C-U+001F, U+0085, the no-break space, and the Unicode
 # space separators, line and paragraph separators.
-_WS = (
+WHITESPACE_CHARS = (
     r"\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
+_WS = WHITESPACE_CHARS
 WHITESPACE_CLASS = f"[{_WS}]"
 
 # Zero-width characters that are invisible but not whitespace.
-_ZERO_WIDTH = r"\x{200B}\x{200C}\x{200D}\x{2060}\x{FEFF}"
+ZERO_WIDTH_CHARS = r"\x{200B}\x{200C}\x{200D}\x{2060}\x{FEFF}"
+_ZERO_WIDTH = ZERO_WIDTH_CHARS
 
 # Characters stripped from both ends of a model reply after the whitespace: the
 # backtick and the letters of a lower-case "json" code-fence tag, as a set.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seaward import schema as S
+from seaward.functions.text import REPLY_FENCE_CHARS, WHITESPACE_CLASS
 from seaward.operators import alerts as ops
 from seaward.operators.dedup import distinct_alerts as distinct_alert_rows
 from seaward.sources.tables import read_alerts
@@ -39,11 +41,8 @@ def alert_source_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- SQL statements of the same results (DuckDB dialect) ---
 
-# Whitespace class and reply fence characters, as in seaward.functions.text.
-_WS = (
-    r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
+# The same character classes as the Spark expressions (both regex dialects read them).
+_WS = WHITESPACE_CLASS
 
 
 def strip_sql(expr: str) -> str:
@@ -51,15 +50,18 @@ def strip_sql(expr: str) -> str:
 
 
 _KEYWORD = (
-    "CASE WHEN contains(lower(disruption_alert), 'singapore') THEN 'Singapore' "
-    "WHEN contains(lower(disruption_alert), 'rotterdam') THEN 'Rotterdam' "
-    "WHEN contains(lower(disruption_alert), 'shanghai') THEN 'Shanghai' "
-    "WHEN contains(lower(disruption_alert), 'hamburg') THEN 'Hamburg' "
-    "WHEN contains(lower(disruption_alert), 'tokyo') THEN 'Tokyo' "
-    "WHEN contains(lower(disruption_alert), 'busan') THEN 'Busan' ELSE 'Unknown' END"
+    "CASE "
+    + " ".join(
+        f"WHEN contains(lower(disruption_alert), '{hub.lower()}') THEN '{hub}'"
+        for hub in S.HUB_KEYWORDS
+    )
+    + " ELSE 'Unknown' END"
 )
 
-_CLEANED = strip_sql("regexp_replace(" + strip_sql("model_reply") + ", '^[`json]+|[`json]+$', '', 'g')")
+_FENCE = f"[{REPLY_FENCE_CHARS}]"
+_CLEANED = strip_sql(
+    "regexp_replace(" + strip_sql("model_reply") + f", '^{_FENCE}+|{_FENCE}+$', '', 'g')"
+)
 
 
 def _kind(key: str) -> str:

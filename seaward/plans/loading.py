@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaward import schema as S
+from seaward.functions.text import WHITESPACE_CHARS, WHITESPACE_CLASS, ZERO_WIDTH_CHARS
 from seaward.operators import ranking, rollups, validation
 from seaward.operators.dedup import distinct_shipments
 from seaward.plans.reports import PORT_STATUS_ROLLUP_SQL
@@ -203,7 +204,10 @@ def refresh_reports(
 
 # --- SQL statements of the same results (DuckDB dialect) ---
 
-_CHECKED = """
+_VESSELS = ", ".join(f"'{v}'" for v in S.VESSEL_TYPES)
+_STATUSES = ", ".join(f"'{v}'" for v in S.STATUSES)
+
+_CHECKED = f"""
 WITH s AS (SELECT DISTINCT * FROM shipments)
 SELECT s.*, CASE
   WHEN origin_port IS NULL OR destination_port IS NULL OR vessel_type IS NULL OR status IS NULL
@@ -211,8 +215,8 @@ SELECT s.*, CASE
     OR disruption_flag IS NULL THEN 'missing_field'
   WHEN origin_port NOT IN (SELECT port_name FROM ports)
     OR destination_port NOT IN (SELECT port_name FROM ports) THEN 'unknown_port'
-  WHEN vessel_type NOT IN ('Container', 'Bulk Carrier', 'Tanker', 'RoRo') THEN 'bad_vessel'
-  WHEN status NOT IN ('AT_RISK', 'DELAYED', 'IN_TRANSIT', 'ON_SCHEDULE') THEN 'bad_status'
+  WHEN vessel_type NOT IN ({_VESSELS}) THEN 'bad_vessel'
+  WHEN status NOT IN ({_STATUSES}) THEN 'bad_status'
   WHEN units <= 0 THEN 'bad_units'
   WHEN route_risk_score < 0 OR route_risk_score > 1 THEN 'bad_risk'
   WHEN eta_date < departure_date THEN 'eta_before_departure' END AS reason
@@ -221,14 +225,8 @@ FROM s"""
 SHIPMENT_QUARANTINE_SQL = f"SELECT * FROM ({_CHECKED}) WHERE reason IS NOT NULL"
 LOAD_SHIPMENTS_SQL = f"SELECT * EXCLUDE (reason) FROM ({_CHECKED}) WHERE reason IS NULL"
 
-_SPACE = (
-    r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
-_EDGE = (
-    r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{200B}\x{200C}\x{200D}\x{2060}\x{FEFF}]"
-)
+_SPACE = WHITESPACE_CLASS
+_EDGE = f"[{WHITESPACE_CHARS}{ZERO_WIDTH_CHARS}]"
 
 
 def _normal(expr: str) -> str:
@@ -246,8 +244,8 @@ cells AS (
 canon AS (
   SELECT 'origin_port' AS column_name, port_name AS canonical FROM ports
   UNION ALL SELECT 'destination_port', port_name FROM ports
-  UNION ALL SELECT 'vessel_type', unnest(['Container', 'Bulk Carrier', 'Tanker', 'RoRo'])
-  UNION ALL SELECT 'status', unnest(['AT_RISK', 'DELAYED', 'IN_TRANSIT', 'ON_SCHEDULE'])),
+  UNION ALL SELECT 'vessel_type', unnest([{_VESSELS}])
+  UNION ALL SELECT 'status', unnest([{_STATUSES}])),
 off AS (
   SELECT column_name, value, count(DISTINCT shipment_id) AS shipments FROM cells c
   WHERE value IS NOT NULL AND NOT EXISTS (
