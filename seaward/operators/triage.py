@@ -81,26 +81,36 @@ def hub_route_context(
     return route_context(top_routes_per_hub(route_rollup(shipments, as_of, days), k))
 
 
-def attached_alerts(
-    alerts: DataFrame,
+def attach_hub_routes(
+    classified: DataFrame,
     shipments: DataFrame,
     as_of: str = S.DEFAULT_AS_OF,
     days: int = S.DEFAULT_DAYS,
     k: int = S.DEFAULT_TOP_ROUTES,
-    hubs: Sequence[str] = S.HUB_KEYWORDS,
 ) -> DataFrame:
-    """Classified distinct alerts with their hub's full route list and route_count.
+    """Classified alerts (one row each, with affected_hub) with their hub's full route
+    list and route_count.
 
     Only the hubs the alerts name need routes, so when their list is within the
     broadcast bound the shipments are filtered to those origins first (in the scan's
     own tasks, before any shuffle); otherwise every hub's routes are built."""
-    classified = classify_alerts(alerts, hubs)
-    named = classified.select("affected_hub")
-    relevant = keep_keys(shipments, named, "origin_port")
+    relevant = keep_keys(shipments, classified.select("affected_hub"), "origin_port")
     context = hub_route_context(relevant if relevant is not None else shipments, as_of, days, k)
     return attach_routes(classified, context)
 
 
+def attached_alerts(
+    alerts: DataFrame,
+    shipments: DataFrame,
+    as_of: str = S.DEFAULT_AS_OF,
+    days: int = S.DEFAULT_DAYS,
+    k: int = S.DEFAULT_TOP_ROUTES,
+    hubs: Sequence[str] = S.HUB_KEYWORDS,
+) -> DataFrame:
+    """Distinct alerts, classified from their stored replies, with their hub's routes."""
+    return attach_hub_routes(classify_alerts(alerts, hubs), shipments, as_of, days, k)
+
+
 def triage(
     alerts: DataFrame,
     shipments: DataFrame,

@@ -22,7 +22,7 @@ from seaward.operators.alerts import with_alert_fields
 from seaward.operators.dedup import distinct_alerts
 from seaward.operators.models import Model, call_models
 from seaward.operators.planning import apply_guardrail, draft_plans, prompt_for
-from seaward.operators.triage import TRIAGE_COLUMNS, hub_route_context
+from seaward.operators.triage import TRIAGE_COLUMNS, attach_hub_routes
 from seaward.sources.sinks import write_parquet
 from seaward.sources.tables import read_alerts, read_shipments
 from seaward.sources.workspace import run_dir
@@ -121,9 +121,7 @@ def plan_drafting(
     classified = with_alert_fields(distinct_alerts(read_alerts(spark, tables_dir)))
     limited = _staged(
         spark,
-        ctx.limit_context(
-            ctx.attach_routes(classified, hub_route_context(read_shipments(spark, tables_dir)))
-        ),
+        ctx.limit_context(attach_hub_routes(classified, read_shipments(spark, tables_dir))),
         os.path.join(target, "context"),
     )
     replies = _plan_replies(spark, limited, primary, fallback, os.path.join(target, "replies"))
@@ -158,9 +156,7 @@ def triage_with_models(
     classified = with_alert_fields(with_reply, hubs)
     limited = _staged(
         spark,
-        ctx.limit_context(
-            ctx.attach_routes(classified, hub_route_context(read_shipments(spark, tables_dir)))
-        ),
+        ctx.limit_context(attach_hub_routes(classified, read_shipments(spark, tables_dir))),
         os.path.join(target, "context"),
     )
     replies = _plan_replies(spark, limited, primary, fallback, os.path.join(target, "plans"))
