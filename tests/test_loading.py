@@ -184,3 +184,13 @@ def test_reports_over_the_clean_table_need_no_deduplication(spark, scratch_dir):
     with_copies_removed = spark_rows(reports.route_rollup(spark, clean))
     assert sorted(spark_rows(reports.route_rollup(spark, clean, dedupe=False))) == sorted(with_copies_removed)
     assert tuple(reports.load_check(spark, clean, dedupe=False).first()) == (stored.count(), stored.filter("status = 'AT_RISK'").count())
+
+
+def test_date_partitioned_table_prunes_days(spark, scratch_dir):
+    folder = tables_dir("odd")
+    partitioned = os.path.join(scratch_dir, "tables")
+    loading.write_shipments_by_departure(spark, folder, os.path.join(partitioned, "shipments.parquet"))
+    df = reports.route_rollup(spark, partitioned)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(departure_date" in plan
+    assert_same_rows(df, duck(folder), reports.ROUTE_ROLLUP_SQL)
