@@ -22,30 +22,28 @@ def _alerted(hubs: DataFrame) -> DataFrame:
     return hubs.select(F.col("hub").alias("origin_port"), F.lit(True).alias("_alerted")).distinct()
 
 
-def route_board(
-    shipments: DataFrame,
-    hubs: DataFrame,
-    as_of: str = S.DEFAULT_AS_OF,
-    days: int = S.DEFAULT_DAYS,
-) -> DataFrame:
-    """One display row per recent route with all three keys present."""
-    recent = distinct_shipments(
-        recent_columns(
-            shipments, [*S.ROUTE_KEYS, "eta_date", "status", *ROUTE_MEASURE_INPUTS], as_of, days
-        )
-    )
-    keyed = recent.filter(
+BOARD_INPUTS = [*S.ROUTE_KEYS, "eta_date", "status", *ROUTE_MEASURE_INPUTS]
+
+
+def board_groups(rows: DataFrame) -> DataFrame:
+    """Per route with all three keys present: shipments, units, earliest ETA and
+    delayed shipments (rows are taken as already distinct)."""
+    keyed = rows.filter(
         F.col("origin_port").isNotNull()
         & F.col("destination_port").isNotNull()
         & F.col("vessel_type").isNotNull()
     )
-    routes = keyed.groupBy(*S.ROUTE_KEYS).agg(
+    return keyed.groupBy(*S.ROUTE_KEYS).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("units").alias("_units"),
         F.min("eta_date").alias("_eta"),
         F.count_if(F.col("status") == F.lit("DELAYED")).alias("_delayed"),
     )
-    flagged = routes.join(_alerted(hubs), "origin_port", "left")
+
+
+def format_board(groups: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Display rows from ``board_groups`` output and the alerted hubs."""
+    flagged = groups.join(_alerted(hubs), "origin_port", "left")
     status = (
         F.when(F.col("_alerted"), F.lit("Disrupted"))
         .when(F.col("_delayed") * 4 > F.col("_n"), F.lit("Minor Delay"))
@@ -61,6 +59,17 @@ def route_board(
     )
 
 
+def route_board(
+    shipments: DataFrame,
+    hubs: DataFrame,
+    as_of: str = S.DEFAULT_AS_OF,
+    days: int = S.DEFAULT_DAYS,
+) -> DataFrame:
+    """One display row per recent route with all three keys present."""
+    recent = distinct_shipments(recent_columns(shipments, BOARD_INPUTS, as_of, days))
+    return format_board(board_groups(recent), hubs)
+
+
 def network_kpis(routes: DataFrame, hubs: DataFrame) -> DataFrame:
     """One row: active routes, routes out of alerted hubs and the units on them."""
     flagged = routes.join(_alerted(hubs), "origin_port", "left")

@@ -13,11 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from seaward import schema as S
+from seaward.operators.alerts import alerted_hubs
+from seaward.operators.dashboard import format_board
 from seaward.operators.models import model_successes
-from seaward.plans.alerts import CLASSIFIED_ALERTS_SQL
 from seaward.operators.triage import TRIAGE_COLUMNS, hub_route_context
+from seaward.plans.alerts import CLASSIFIED_ALERTS_SQL
 from seaward.sources.sinks import stored_or_built, write_parquet
-from seaward.sources.tables import read_model_replies, read_shipments
+from seaward.sources.tables import read_alerts, read_model_replies, read_shipments
 from seaward.sources.workspace import run_dir
 from seaward.streaming import rollups, triage, upserts
 from seaward.streaming.sources import (
@@ -145,6 +147,33 @@ def streaming_shipment_upsert(
     return spark.read.parquet(current_path)
 
 
+def streaming_route_board(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    alerts_dir: str | None = None,
+    as_of: str = S.DEFAULT_AS_OF,
+    days: int = S.DEFAULT_DAYS,
+) -> DataFrame:
+    """The route board kept current while shipments stream in from ``tables_dir``.
+    Each micro-batch re-reads the alerts table in ``alerts_dir`` (default: the same
+    folder), so new alerts mark their hubs Disrupted at the next micro-batch."""
+    target, checkpoint = _folders(spark, "stream-board", work_dir)
+    alerts_folder = alerts_dir or tables_dir
+
+    def write_board(groups: DataFrame, batch_id: int) -> None:
+        hubs = alerted_hubs(read_alerts(spark, alerts_folder))
+        format_board(groups, hubs).write.mode("overwrite").parquet(target)
+
+    stream = stream_table(spark, tables_dir, "shipments", file_glob, max_files_per_trigger)
+    run_until_caught_up(
+        rollups.board_groups_stream(stream, as_of, days), write_board, checkpoint, "complete"
+    )
+    return spark.read.parquet(target)
+
+
 # --- SQL statements of the same final results (DuckDB dialect) ---
 
 STREAMING_HUB_ALERT_COUNTS_SQL = f"""

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from seaward import schema as S
 from seaward.functions.numeric import mean_bp_to_3, risk_bp
 from seaward.operators.alerts import with_alert_fields
-from seaward.operators.filters import recent_departures
+from seaward.operators.dashboard import BOARD_INPUTS, board_groups
+from seaward.operators.filters import recent_columns, recent_departures
 
 
 def route_rollup_stream(
@@ -68,3 +69,12 @@ def hub_alert_counts_stream(alerts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("alerts"),
         F.count_if(F.col("full_context")).alias("full_context_alerts"),
     )
+
+
+def board_groups_stream(
+    shipments: DataFrame, as_of: str = S.DEFAULT_AS_OF, days: int = S.DEFAULT_DAYS
+) -> DataFrame:
+    """The route board's per-route figures over a shipments stream (complete mode);
+    ``dashboard.format_board`` turns each result into display rows."""
+    recent = recent_columns(shipments, BOARD_INPUTS, as_of, days).dropDuplicates(["shipment_id"])
+    return board_groups(recent)

@@ -166,3 +166,15 @@ def test_continuous_run_picks_up_new_files(spark, scratch_dir):
     finally:
         query.stop()
     assert_same_rows(spark.read.parquet(target), duck(folder), reports.AT_RISK_BY_PORT_SQL)
+
+
+def test_streaming_route_board_resumes(spark, scratch_dir):
+    from seaward.plans import dashboard
+
+    folder = tables_dir("odd")
+    result = two_sittings(
+        lambda feed, work: streams.streaming_route_board(
+            spark, feed, work, file_glob="part-*.parquet", max_files_per_trigger=1,
+            alerts_dir=folder),
+        folder, "shipments", scratch_dir)
+    assert_same_rows(result, duck(folder), dashboard.ROUTE_BOARD_SQL)
