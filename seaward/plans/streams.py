@@ -92,7 +92,9 @@ def streaming_alert_triage(
 ) -> DataFrame:
     """Alerts stream in from ``tables_dir``; shipments and model replies are read from
     ``static_dir`` (default: the same folder) and stored once as the route context and
-    the resolved plan replies before the stream starts."""
+    the resolved plan replies before the stream starts.  A restart with the same
+    ``work_dir`` reuses those stored inputs, so replayed micro-batches see the same
+    context; start with a new ``work_dir`` (and checkpoint) to take newer shipments."""
     work = work_dir or run_dir(spark, "stream-triage")
     static = static_dir or tables_dir
     context_path = os.path.join(work, "route_context")
