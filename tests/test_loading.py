@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from seaward.plans import loading, reports
@@ -194,3 +195,10 @@ def test_date_partitioned_table_prunes_days(spark, scratch_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(departure_date" in plan
     assert_same_rows(df, duck(folder), reports.ROUTE_ROLLUP_SQL)
+
+
+def test_strict_read_rejects_a_missing_column(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "missing")
+    reports.read_shipments_table(spark, tables_dir("sf0.001")).drop("recorded_at").write.parquet(path)
+    with pytest.raises(SchemaMismatchError, match="recorded_at: missing"):
+        read_table(spark, path, SHIPMENTS)
