@@ -258,7 +258,7 @@ def test_compare_runs_guards(spark):
     assert (summary.alerts, summary.total_cost_saved, summary.mean_speedup) == (0, 0, None)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_approx_distinct_within_five_percent(spark, scale):
     folder = tables_dir(scale)
     approx = {tuple(r[:3]): r.approx_shipments
@@ -267,6 +267,8 @@ def test_approx_distinct_within_five_percent(spark, scale):
     assert approx.keys() == exact.keys()
     for key, n in exact.items():
         assert abs(approx[key] - n) <= 0.05 * n, (key, approx[key], n)
+        if n <= 100:
+            assert approx[key] == n, (key, approx[key], n)
 
 
 def test_prompts_carry_what_each_kind_needs(spark):
