@@ -13,13 +13,15 @@ SPACES = "\t\n\x0b\x0c\r "
 
 def words(text: Column) -> Column:
     """The words of a text, split at ASCII white space; a null text has none."""
-    spaced = F.translate(F.coalesce(text, F.lit("")), SPACES, " " * len(SPACES))
+    spaced = F.coalesce(text, F.lit(""))
+    for space in SPACES.replace(" ", ""):
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def n_chars_in(text: Column, chars: str) -> Column:
-    """How many characters of ``text`` belong to ``chars``."""
-    return F.length(text) - F.length(F.translate(text, chars, ""))
+def count_of(text: Column, char: str) -> Column:
+    """How often ``char`` occurs in ``text``."""
+    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
