@@ -27,7 +27,7 @@ PERCENT = 75
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 # Sketches of a pair at 0.75 agree in 96 of 128 bins on average, with a deviation below 5.
-LEAST_EQUAL = 66
+LEAST_EQUAL = 72
 BLOCK_ROWS = 512
 
 _LOW = np.uint64(16)
@@ -94,20 +94,68 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([f[i] for f in found], pa.binary()) for i in (0, 1)], names=["a", "b"])
 
 
-def _close_pairs(table: pa.Table) -> pa.Table:
-    """Pairs of different components in one block of a bucket whose sketches are close."""
-    side = table.column("side").to_numpy()
+def _forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` members the smallest one that the pairs (a, b) lead to."""
+    least = np.arange(n)
+    while True:
+        before = least.copy()
+        np.minimum.at(least, a, before[b])
+        np.minimum.at(least, b, before[a])
+        least = least[least]
+        if (least == before).all():
+            return least
+
+
+def _led(key: pa.ChunkedArray, least: np.ndarray) -> pa.Table:
+    """The links of a forest: one row at most for each member, however many pairs there are."""
+    moved = np.flatnonzero(least != np.arange(len(least)))
+    return pa.table({"a": key.take(pa.array(moved)), "b": key.take(pa.array(least[moved]))})
+
+
+def _close(table: pa.Table) -> pa.Table:
+    """Ties members of different components in a block of a bucket whose sketches are close."""
     component = np.unique(np.array(table.column("component").to_pylist(), dtype=object), return_inverse=True)[1]
     sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
     n = table.column("n_shingles").to_numpy()
-    left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
     a, b = [], []
-    for i in left:
-        open_ = right[(component[right] != component[i]) & (100 * np.minimum(n[right], n[i]) >= PERCENT * np.maximum(n[right], n[i]))]
-        near = open_[(sketches[open_] == sketches[i]).sum(axis=1) >= LEAST_EQUAL]
-        a.extend([i] * len(near)), b.extend(near)
-    doc = table.column("doc")
-    return pa.table({"a": doc.take(pa.array(a, pa.int64())), "b": doc.take(pa.array(b, pa.int64()))})
+    for i in range(len(n)):
+        others = np.flatnonzero((component != component[i]) & (100 * np.minimum(n, n[i]) >= PERCENT * np.maximum(n, n[i])))
+        near = others[(sketches[others] == sketches[i]).sum(axis=1) >= LEAST_EQUAL]
+        a.append(np.full(len(near), i)), b.append(near)
+    return _led(table.column("key"), _forest(len(n), np.concatenate(a), np.concatenate(b)))
+
+
+def _linked(table: pa.Table) -> pa.Table:
+    """The links among all texts of a block by their whole shingle sets.
+
+    Shared shingles become columns of a 0/1 matrix; its product with itself counts what each
+    two texts have in common.
+    """
+    sets = [items for _, data, offsets in text_blocks(table.column("text")) for items in shingle_sets(data, offsets, SHINGLE_WORDS)]
+    n, sizes = len(sets), np.array([len(s) for s in sets])
+    shingles, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(n), sizes)
+    shared = times[column] > 1
+    row, column = row[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((n, n))
+    for start in range(0, int((times > 1).sum()), 4096):
+        a, b = np.searchsorted(column, (start, start + 4096))
+        held = np.zeros((n, 4096), np.float32)
+        held[row[a:b], column[a:b] - start] = 1
+        common += held @ held.T
+    a, b = np.nonzero(np.triu((100 * common >= PERCENT * (sizes[:, None] + sizes - common)) & (common > 0), 1))
+    return _led(table.column("key"), _forest(n, a, b))
+
+
+def _in_blocks(members: DataFrame, group: str, n: str) -> DataFrame:
+    """Copies of a group's members such that each two meet in one (group, i, j), none of which
+    has more than about two blocks of rows."""
+    n_blocks = F.ceil(F.col(n) / BLOCK_ROWS).cast("int")
+    block = F.pmod(F.xxhash64("key"), n_blocks).cast("int")
+    spread = members.withColumn("_own", block).withColumn("_other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    return spread.withColumn("i", F.least("_own", "_other")).withColumn("j", F.greatest("_own", "_other")).drop("_own", "_other", n).groupBy(group, "i", "j")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -121,8 +169,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Texts with equal sets count as one from the start, so thousands of copies cost no more
     than two.  In each bucket of a band, all texts are first compared with one of them.
-    Where a bucket still spans several components, its members of different components are
-    compared by sketch, in blocks of bounded size, and close pairs are verified as well.
+    Where a bucket still spans several components, sketches tell which of its members are
+    close across them; these form clusters, in which all texts are compared in blocks of
+    bounded size.  No step puts out more links than it has texts.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     documents = docs.select("doc_id", "text")
@@ -141,18 +190,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     own = F.coalesce("component", "key")
     placed = members.join(buckets.select("band", "n"), "band").join(groups, F.col("key") == F.col("node"), "left").select(
-        "doc", "key", "band", "n", own.alias("component"))
+        "key", "band", "n", own.alias("component"))
     mixed_buckets = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
     left_over = placed.join(mixed_buckets, "band").join(texts.select("key", "n_shingles", "sketch"), "key")
-    n_blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    block = F.pmod(F.xxhash64("key"), n_blocks).cast("int")
-    spread = left_over.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1))).select(
-        "doc", "component", "n_shingles", "sketch", "band",
-        F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), F.signum(F.col("block") - F.col("other")).cast("int").alias("side"),
-    )
-    close = spread.groupBy("band", "i", "j").applyInArrow(_close_pairs, f"a {id_type}, b {id_type}")
-    more = kept(_links(documents, close), "verified")
-    if not more.isEmpty():
+    left_over = left_over.select("key", "component", "n_shingles", "sketch", "band", "n")
+    close = kept(_in_blocks(left_over, "band", "n").applyInArrow(_close, "a binary, b binary"), "close")
+    if not close.isEmpty():
+        clusters = kept(connected(close).select(F.col("node").alias("key"), F.col("component").alias("cluster")), "clusters")
+        sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
+        members = clusters.join(sizes, "cluster").join(texts.select("key", F.col("doc").alias("doc_id")), "key")
+        in_clusters = documents.join(members, "doc_id").select("key", "cluster", "n", "text")
+        more = _in_blocks(in_clusters, "cluster", "n").applyInArrow(_linked, "a binary, b binary")
         groups = connected(links.union(more))
 
     named = rows.select("doc_id", "n_shingles", "key").join(groups, F.col("key") == F.col("node"), "left").select(
