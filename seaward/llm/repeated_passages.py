@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaward.llm.hashing import mixed, powers, text_blocks
+from seaward.llm.hashing import mixed, powers, span_hashes, text_blocks
 from seaward.llm.tables import read_text_table
 
 LENGTH, PART = 100, 50
@@ -103,7 +103,9 @@ def _later(table: pa.Table) -> pa.Table:
     # Strings of a run start within 51 bytes of each other, so what they cover has no gap.
     runs, first = np.unique(run, return_index=True)
     last = np.append(first[1:], len(run)) - 1
-    return pa.table({"doc_id": doc[runs], "start": start[runs] + step[first], "end": start[runs] + step[last] + LENGTH})
+    found = np.column_stack([doc[runs], start[runs] + step[first], start[runs] + step[last] + LENGTH])
+    found = np.vstack([found, _read(table, "sure", np.int64).reshape(-1, 3)])
+    return pa.table({name: found[:, i] for i, name in enumerate(("doc_id", "start", "end"))})
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -149,15 +151,25 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                 hashes, place, first, last, text = anchors(data, offsets)
                 again = np.isin(place, np.concatenate(known))
                 hashes, first, last, text = hashes[again], first[again], last[again], text[again]
+                doc, at, count = ids[row + text].astype(np.int64), first - offsets[text], last - first + 1
+                # Of runs with the same bytes, all but the first are repeats already here.
+                same = span_hashes(data, first, last + LENGTH, _BYTES)
+                order = np.lexsort((at, doc, same))
+                later = np.zeros(len(order), dtype=bool)
+                later[order[1:]] = same[order[1:]] == same[order[:-1]]
                 bucket = _bucket(hashes, n_buckets)
                 order = np.argsort(bucket, kind="stable")
                 full, starts = np.unique(bucket[order], return_index=True)
-                for b, some in zip(full, np.split(order, starts[1:])):
+                for b, all_some in zip(full, np.split(order, starts[1:])):
+                    some, sure = all_some[~later[all_some]], all_some[later[all_some]]
                     around = b"".join(data[first[i] : last[i] + LENGTH].tobytes() for i in some)
-                    cut = [(ids[row + text[some]]), first[some] - offsets[text[some]], last[some] - first[some] + 1]
-                    yield pa.record_batch([[b], *[[c.astype(np.int64).tobytes()] for c in cut], [around]], names=["bucket", "doc", "start", "count", "around"])
+                    known_spans = np.column_stack([doc[sure], at[sure], at[sure] + count[sure] + LENGTH - 1])
+                    yield pa.record_batch(
+                        [[b], *[[c[some].tobytes()] for c in (doc, at, count)], [around], [known_spans.tobytes()]],
+                        names=["bucket", "doc", "start", "count", "around", "sure"],
+                    )
 
-    around = documents.join(places, "doc_id").mapInArrow(surrounded, "bucket long, doc binary, start binary, count binary, around binary")
+    around = documents.join(places, "doc_id").mapInArrow(surrounded, "bucket long, doc binary, start binary, count binary, around binary, sure binary")
     return around.groupBy("bucket").applyInArrow(_later, "doc_id long, start long, end long")
 
 
