@@ -29,13 +29,24 @@ def _key_kind(value: Column, is_object: Column) -> Column:
     )
 
 
+def _only_value(text: str) -> Column:
+    """The JSON value that makes up the whole text; null if anything else stands there.
+
+    The parser stops after the first value, so text behind it would pass.  Inside brackets
+    and inside braces it breaks one of the two at least, whatever it is."""
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"r":'), F.col(text), F.lit("}")))
+    single = named.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(single, F.variant_get(listed, "$[0]", "variant"))
+
+
 def parse_reply(alerts: DataFrame, reply_col: str = "model_reply") -> DataFrame:
     """Add the parse state of each reply: ``_type_kind``, ``_type_value``,
     ``_hub_kind``, ``_hub_value`` (kinds as in ``_key_kind``).
 
     The reply is cleaned and parsed once into a column, and each key is read once from
     it, so the regular expressions and the parser run once per row."""
-    parsed = alerts.withColumn("_parsed", F.try_parse_json(clean_reply(F.col(reply_col))))
+    parsed = alerts.withColumn("_clean", clean_reply(F.col(reply_col))).withColumn("_parsed", _only_value("_clean")).drop("_clean")
     keyed = parsed.withColumns(
         {
             "_is_object": F.coalesce(

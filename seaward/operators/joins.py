@@ -1,35 +1,14 @@
-"""Joins against small lists whose size is checked before they are broadcast.
-
-A list of hubs comes from free text, so its size is not known in advance.  It is
-counted first (reading at most one row past the bound); only a list within the bound
-is broadcast, so a bounded amount of data reaches every task.  Beyond the bound the
-caller takes another way (an ordinary join that adaptive execution plans, or no
-filter at all).
-"""
+"""Filters by lists of keys whose size isn't known in advance."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 10_000
-
-
-def within_bound(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
+def keep_keys(big: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows of ``big`` whose ``column`` equals a value of the one-column ``keys``.
 
-def keep_keys(
-    big: DataFrame, keys: DataFrame, column: str, max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame | None:
-    """Rows of ``big`` whose ``column`` equals a value of the one-column ``keys``,
-    filtered through a broadcast list when the distinct keys are within the bound;
-    None when they are not, so the caller can skip the filter."""
-    distinct_keys = keys.distinct()
-    if not within_bound(distinct_keys, max_rows):
-        return None
-    key = distinct_keys.columns[0]
-    return big.join(
-        F.broadcast(distinct_keys), big[column] == distinct_keys[key], "left_semi"
-    )
+    The plan is the same for lists of any size; adaptive execution picks the join by the
+    bytes it measures."""
+    return big.join(keys.toDF("_key").distinct(), F.col(column) == F.col("_key"), "left_semi")

@@ -33,7 +33,25 @@ DIVERT_ALL_PLAN = (
 FULL_TIER = (12000, 15)
 DEGRADED_TIER = (145000, 750)
 
-PROMPT_KINDS = ("extraction", "category", "grounded", "partial", "alert_only")
+# For each kind of prompt, the fields it shows and the task it sets.
+PROMPTS = {
+    "extraction": (
+        ("Alert",),
+        'Which port or city does it hit, and with what? Answer in JSON only, as '
+        '{"disruption_type": one word, "affected_hub": place name}.',
+    ),
+    "category": (("Alert",), "Name its category. One word."),
+    "grounded": (
+        ("Alert", "Type", "Hub", "Route count", "Routes"),
+        "Reroute the cargo of this hub. Pick from the listed routes; state destinations, units and transport.",
+    ),
+    "partial": (
+        ("Alert", "Route count", "Routes wanted", "Routes"),
+        "Routes are missing. Advise briefly, and say what the advice lacks.",
+    ),
+    "alert_only": (("Alert",), "No route data exists. Send the cargo by air: give the order in one line."),
+}
+PROMPT_KINDS = tuple(PROMPTS)
 
 
 def _text(*parts) -> Column:
@@ -41,54 +59,22 @@ def _text(*parts) -> Column:
 
 
 def prompt_for(kind: str, k: int = S.DEFAULT_TOP_ROUTES) -> Column:
-    """The prompt of one kind for each row.  Rows carry disruption_alert and, for the
-    plan kinds, disruption_type, affected_hub, routes and route_count."""
-    alert = render(F.col("disruption_alert"))
-    if kind == "extraction":
-        return _text(
-            "Extract the disruption described in this supply-chain alert.\nAlert: ",
-            alert,
-            '\nReply with JSON only: one object with exactly the keys "disruption_type" '
-            '(one word, such as Strike, Flood, Shortage or Delay) and "affected_hub" '
-            "(the port or city name only).",
-        )
-    if kind == "category":
-        return _text("Give a one-word category for this supply-chain alert.\nAlert: ", alert)
-    if kind == "alert_only":
-        return _text(
-            "Write a one-sentence routing plan for this alert that diverts cargo by air "
-            "freight.\nAlert: ",
-            alert,
-        )
-    count = render(F.col("route_count"))
-    routes = render(routes_json(F.col("routes")))
-    if kind == "grounded":
-        return _text(
-            "You plan reroutes for a shipping network.\nIncident: ",
-            render(F.col("disruption_type")),
-            " at the ",
-            render(F.col("affected_hub")),
-            " hub\nAlert: ",
-            alert,
-            "\nRoutes leaving the hub, largest first (",
-            count,
-            " routes):\n",
-            routes,
-            "\nUsing only these routes, write a 2-3 sentence rerouting plan that names the "
-            "most affected destination ports, the alternate transport mode and the units "
-            "that can be recovered.",
-        )
-    if kind == "partial":
-        return _text(
-            "You plan reroutes for a shipping network.\nAlert: ",
-            alert,
-            "\nOnly ",
-            count,
-            f" of {int(k)} routes were recovered before the data was cut short.\nPartial routes: ",
-            routes,
-            "\nWrite one cautious sentence that acknowledges the missing data.",
-        )
-    raise ValueError(f"unknown prompt kind {kind!r}; expected one of {PROMPT_KINDS}")
+    """The prompt of one kind for each row: a line for each field, then the task.  Rows carry
+    disruption_alert and, for the plan kinds, disruption_type, affected_hub, routes and
+    route_count."""
+    if kind not in PROMPTS:
+        raise ValueError(f"unknown prompt kind {kind!r}; expected one of {PROMPT_KINDS}")
+    values = {
+        "Alert": lambda: F.col("disruption_alert"),
+        "Type": lambda: F.col("disruption_type"),
+        "Hub": lambda: F.col("affected_hub"),
+        "Route count": lambda: F.col("route_count"),
+        "Routes wanted": lambda: F.lit(int(k)),
+        "Routes": lambda: routes_json(F.col("routes")),
+    }
+    fields, task = PROMPTS[kind]
+    lines = [part for name in fields for part in (f"{name}: ", render(values[name]()), "\n")]
+    return _text(*lines, f"Task: {task}")
 
 
 def build_prompts(rows: DataFrame, kind: str, k: int = S.DEFAULT_TOP_ROUTES) -> DataFrame:

@@ -170,8 +170,7 @@ def hub_exposure_by_commodity(
 ) -> DataFrame:
     """Recent shipments and units per (alerted hub, commodity).
 
-    ``hubs`` has a ``hub`` column.  A hub list within the broadcast bound filters the
-    shipments in their scan tasks; a longer one is joined by an ordinary semi-join.
+    ``hubs`` has a ``hub`` column; an ordinary semi-join keeps the shipments of its hubs.
     """
     recent = recent_columns(
         shipments,
@@ -180,9 +179,6 @@ def hub_exposure_by_commodity(
         days,
     )
     kept = keep_keys(recent, hubs.select("hub"), "origin_port")
-    if kept is None:
-        hub_names = hubs.select(F.col("hub").alias("origin_port")).distinct()
-        kept = recent.join(hub_names, "origin_port", "left_semi")
     exposed = distinct_shipments(kept)
     return exposed.groupBy(F.col("origin_port").alias("hub"), "commodity").agg(
         F.count(F.lit(1)).alias("shipments"),

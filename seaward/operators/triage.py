@@ -91,11 +91,9 @@ def attach_hub_routes(
     """Classified alerts (one row each, with affected_hub) with their hub's full route
     list and route_count.
 
-    Only the hubs the alerts name need routes, so when their list is within the
-    broadcast bound the shipments are filtered to those origins first (in the scan's
-    own tasks, before any shuffle); otherwise every hub's routes are built."""
+    Only the hubs the alerts name need routes, so shipments are filtered to those first."""
     relevant = keep_keys(shipments, classified.select("affected_hub"), "origin_port")
-    context = hub_route_context(relevant if relevant is not None else shipments, as_of, days, k)
+    context = hub_route_context(relevant, as_of, days, k)
     return attach_routes(classified, context)
 
 

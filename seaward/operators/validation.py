@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from seaward import schema as S
 from seaward.functions.text import normalize_form
 from seaward.operators.dedup import distinct_shipments
-from seaward.operators.joins import within_bound
 
 REQUIRED = [
     "origin_port",
@@ -38,20 +37,16 @@ REASONS = [
 ]
 
 
-def _known_port(
-    shipments: DataFrame, ports: DataFrame, column: str, flag: str, small: bool
-) -> DataFrame:
+def _known_port(shipments: DataFrame, ports: DataFrame, column: str, flag: str) -> DataFrame:
     names = ports.select(F.col("port_name").alias(f"_{flag}_name"), F.lit(True).alias(flag)).distinct()
-    side = F.broadcast(names) if small else names
-    joined = shipments.join(side, shipments[column] == names[f"_{flag}_name"], "left")
+    joined = shipments.join(names, shipments[column] == names[f"_{flag}_name"], "left")
     return joined.drop(f"_{flag}_name")
 
 
 def with_reason(shipments: DataFrame, ports: DataFrame) -> DataFrame:
     """Add ``reason``: the first broken rule, or null for a valid row."""
-    small = within_bound(ports.select("port_name").distinct())
-    with_origin = _known_port(shipments, ports, "origin_port", "_origin_ok", small)
-    checked = _known_port(with_origin, ports, "destination_port", "_dest_ok", small)
+    with_origin = _known_port(shipments, ports, "origin_port", "_origin_ok")
+    checked = _known_port(with_origin, ports, "destination_port", "_dest_ok")
     missing = F.lit(False)
     for c in REQUIRED:
         missing = missing | F.col(c).isNull()

@@ -13,6 +13,7 @@ from seaward.operators import triage as ops
 from seaward.operators.planning import DIVERT_ALL_PLAN as DIVERT_ALL
 from seaward.operators.planning import HALT_ALL_PLAN as HALT_ALL
 from seaward.operators.planning import HALT_PARTIAL_PLAN as HALT_PARTIAL
+from seaward.operators.planning import PROMPTS
 from seaward.operators.runs import guardrail_summary as summarize_guardrail
 from seaward.plans.alerts import CLASSIFIED_ALERTS_SQL, strip_sql
 from seaward.plans.reports import TOP_ROUTES_PER_HUB_SQL
@@ -312,12 +313,7 @@ AUDIT_LOG_SQL = "WITH d AS (" + _DRAFTED + ")\n" + "\nUNION ALL ".join(
 
 BUILD_PROMPTS_SQL = f"""
 SELECT alert_id, 'grounded' AS kind,
-  'You plan reroutes for a shipping network.
-Incident: ' || coalesce(disruption_type, '') || ' at the ' || coalesce(affected_hub, '')
-  || ' hub
-Alert: ' || coalesce(disruption_alert, '') || '
-Routes leaving the hub, largest first (' || {_COUNT} || ' routes):
-' || coalesce(to_json(routes)::VARCHAR, '') || '
-Using only these routes, write a 2-3 sentence rerouting plan that names the most affected destination ports, the alternate transport mode and the units that can be recovered.'
-  AS prompt
+  concat_ws(chr(10), 'Alert: ' || coalesce(disruption_alert, ''), 'Type: ' || coalesce(disruption_type, ''),
+    'Hub: ' || coalesce(affected_hub, ''), 'Route count: ' || {_COUNT},
+    'Routes: ' || coalesce(to_json(routes)::VARCHAR, ''), 'Task: {PROMPTS["grounded"][1]}') AS prompt
 FROM ({_limited_sql()})"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from seaward.schema import TABLES
+from seaward.sources.tables import table_path
 
 
 def stream_table(
@@ -18,15 +19,25 @@ def stream_table(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (by default the file
-    ``<name>.parquet``; ``file_glob`` selects several), with the declared schema."""
-    reader = (
-        spark.readStream.schema(TABLES[name])
-        .option("pathGlobFilter", file_glob or f"{name}.parquet")
-    )
+    """Stream the Parquet files of table ``name`` in ``folder``, with the declared schema.
+
+    The table is ``<name>.parquet``: a folder of part files, or a single file.  A stream
+    reads folders only, so a single file is picked out of ``folder`` by its name;
+    ``file_glob`` picks several instead."""
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    table = table_path(folder, name)
+    if file_glob is None and is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", file_glob or f"{name}.parquet").parquet(folder)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path``, in whichever store Spark reads it from, is a folder."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(location) and store.getFileStatus(location).isDirectory()
 
 
 def snapshot_sink(target: str) -> Callable[[DataFrame, int], None]:

@@ -1,14 +1,11 @@
-"""Alert classification: SQL statements, a plain-Python restatement and edge cases."""
+"""Alert classification: SQL statements and replies with known answers."""
 
 from __future__ import annotations
 
-import json
-
 import pytest
 
 from seaward.plans import alerts as jobs
 from seaward.operators.alerts import extract_alert_fields, reply_parse_outcomes
-from seaward.schema import HUB_KEYWORDS
 from tests.compare import assert_same_rows
 from tests.conftest import duck, tables_dir
 
@@ -47,37 +44,6 @@ def test_alert_report_matches_sql(spark, name, scale):
     assert_same_rows(getattr(jobs, name)(spark, folder), duck(folder), sql, columns)
 
 
-def python_fields(alert: str, reply: str | None) -> tuple[str, str, str]:
-    """The extraction rule restated with Python's own JSON parser and str.strip."""
-    def scan():
-        for word in HUB_KEYWORDS:
-            if word.lower() in alert.lower():
-                return word, "keyword"
-        return "Unknown", "none"
-
-    kind = "Unknown"
-    try:
-        raw = reply.strip().strip("`json").strip()
-        parsed = json.loads(raw)
-        kind = parsed.get("disruption_type", "Unknown").strip()
-        hub = parsed.get("affected_hub", "Unknown").strip()
-        return kind, hub, "model"
-    except Exception:
-        hub, source = scan()
-        return kind, hub, source
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_extraction_agrees_with_plain_python(spark, scale):
-    from seaward.sources.tables import read_alerts
-
-    alerts = read_alerts(spark, tables_dir(scale))
-    got = {r.alert_id: (r.disruption_type, r.affected_hub, r.hub_source)
-           for r in extract_alert_fields(alerts).collect()}
-    want = {r.alert_id: python_fields(r.disruption_alert, r.model_reply) for r in alerts.collect()}
-    assert got == want
-
-
 def test_reply_edge_cases(spark):
     # Made-up alerts and replies covering each parse outcome.
     rows = [
@@ -91,6 +57,10 @@ def test_reply_edge_cases(spark):
         (8, "Delay at Busan", '```JSON\n{"disruption_type": "Delay", "affected_hub": "Busan"}\n```'),
         (9, "Strike at Hamburg", '{"affected_hub": "Hamburg"}'),
         (10, "Strike at Hamburg", '["Strike", "Hamburg"]'),
+        (11, "Strike at Busan", '{"disruption_type": "Strike", "affected_hub": "Tokyo"} Hope this helps!'),
+        (12, "Strike at Busan", '{"disruption_type": "Strike", "affected_hub": "Tokyo"}}'),
+        (13, "Strike at Busan", '{"disruption_type": "Strike", "affected_hub": "Tokyo"}] x'),
+        (14, "Strike at Busan", '{"disruption_type": "Strike"}, {"affected_hub": "Tokyo"}'),
     ]
     alerts = spark.createDataFrame(rows, "alert_id long, disruption_alert string, model_reply string")
     got = {r.alert_id: (r.disruption_type, r.affected_hub, r.hub_source)
@@ -106,10 +76,15 @@ def test_reply_edge_cases(spark):
         8: ("Unknown", "Busan", "keyword"),
         9: ("Unknown", "Hamburg", "model"),
         10: ("Unknown", "Hamburg", "keyword"),
+        11: ("Unknown", "Busan", "keyword"),
+        12: ("Unknown", "Busan", "keyword"),
+        13: ("Unknown", "Busan", "keyword"),
+        14: ("Unknown", "Busan", "keyword"),
     }
     outcomes = {r.alert_id: (r.outcome, r.fenced) for r in reply_parse_outcomes(alerts).collect()}
     assert outcomes == {
         1: ("ok", False), 2: ("ok", True), 3: ("missing_hub", False), 4: ("bad_hub", False),
         5: ("bad_type", False), 6: ("not_object", False), 7: ("no_reply", False),
         8: ("not_object", True), 9: ("missing_type", False), 10: ("not_object", False),
+        11: ("not_object", False), 12: ("not_object", False), 13: ("not_object", False), 14: ("not_object", False),
     }

@@ -290,7 +290,7 @@ def test_prompts_carry_what_each_kind_needs(spark):
     assert "disruption_type" in prompts["extraction"][1] and "affected_hub" in prompts["extraction"][1]
     assert "JSON" in prompts["extraction"][1]
     grounded = prompts["grounded"][1]
-    assert "Strike" in grounded and "Singapore" in grounded and "1 routes" in grounded
+    assert "Strike" in grounded and "Singapore" in grounded and "Route count: 1" in grounded
     assert '"destination_port":"Rotterdam"' in grounded
     partial = prompts["partial"][1]
     assert "Only 1 of 10" in partial and '"total_units":900' in partial
@@ -298,16 +298,13 @@ def test_prompts_carry_what_each_kind_needs(spark):
         planning.prompt_for("unknown")
 
 
-def test_keep_keys_respects_the_bound(spark):
-    from seaward.operators.joins import keep_keys, within_bound
+def test_keep_keys_filters_by_lists_of_any_size(spark):
+    from seaward.operators.joins import keep_keys
+
+    big = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "hub string, n int")
+    keys = spark.createDataFrame([("a",), ("a",), (None,), ("c",)], "hub string")
+    assert [r.n for r in keep_keys(big, keys, "hub").collect()] == [1]
 
-    big = spark.range(100).selectExpr("cast(id % 10 as string) as k", "id")
-    keys = spark.createDataFrame([("1",), ("2",), ("2",)], "k string")
-    kept = keep_keys(big, keys, "k", max_rows=2)
-    assert kept is not None and kept.count() == 20
-    assert "BroadcastExchange" in kept._jdf.queryExecution().executedPlan().toString()
-    assert keep_keys(big, keys, "k", max_rows=1) is None
-    assert within_bound(keys, 3) and not within_bound(keys, 2)
 
 
 def test_order_report_breaks_ties_by_keys(spark):

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pytest
 
 from seaward.plans import alerts as alert_jobs
 from seaward.plans import reports, streams, updates
@@ -178,3 +179,12 @@ def test_streaming_route_board_resumes(spark, scratch_dir):
             alerts_dir=folder),
         folder, "shipments", scratch_dir)
     assert_same_rows(result, duck(folder), dashboard.ROUTE_BOARD_SQL)
+
+
+@pytest.mark.parametrize("name", ["streaming_at_risk_by_port", "streaming_hub_alert_counts"])
+def test_tables_of_several_files_stream_whole(spark, scratch_dir, name):
+    for table in ("shipments", "disruption_alerts"):
+        rows = spark.read.parquet(os.path.join(tables_dir(), f"{table}.parquet"))
+        rows.repartition(3).write.parquet(os.path.join(scratch_dir, f"{table}.parquet"))
+    job = getattr(streams, name)
+    assert sorted(map(str, job(spark, scratch_dir).collect())) == sorted(map(str, job(spark, tables_dir()).collect()))
