@@ -293,7 +293,7 @@ def test_prompts_carry_what_each_kind_needs(spark):
     assert "Strike" in grounded and "Singapore" in grounded and "Route count: 1" in grounded
     assert '"destination_port":"Rotterdam"' in grounded
     partial = prompts["partial"][1]
-    assert "Only 1 of 10" in partial and '"total_units":900' in partial
+    assert "Route count: 1" in partial and "Routes wanted: 10" in partial and '"total_units":900' in partial
     with pytest.raises(ValueError):
         planning.prompt_for("unknown")
 
