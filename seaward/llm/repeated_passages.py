@@ -1,7 +1,7 @@
 """Removal of passages that occur earlier in the corpus, byte for byte.
 
 Equal 100-byte strings are found in small buckets, each sorted by itself.  What brings them
-together is the 50-byte part with the smallest hash inside a string, its anchor: equal strings
+together is the 32-byte part with the smallest hash inside a string, its anchor: equal strings
 have equal anchors at equal places.  Consecutive strings mostly share one, so only anchors are
 counted over the whole corpus, and text around the repeated ones alone is sent to the buckets.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from seaward.llm.hashing import mixed, powers, span_hashes, text_blocks
 from seaward.llm.tables import read_text_table
 
-LENGTH, PART = 100, 50
+LENGTH, PART = 100, 32
 BUCKET_BYTES = 4 << 20  # text per bucket
 _PLACE = np.uint64((1 << 28) - 1)
 # Unlike words, passages are compared as they are, upper case included.
@@ -61,7 +61,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _bucket(hashes: np.ndarray, n: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
+    """Anchors have small hashes by choice, so these are mixed again to spread evenly."""
+    return ((mixed(hashes ^ _PLACE) >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
 
 
 def _packed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -81,16 +82,17 @@ def _repeated_anchors(table: pa.Table) -> pa.Table:
     """The places of anchors that occur twice or more, by document."""
     _, at, times = np.unique(_read(table, "hash", np.uint64), return_inverse=True, return_counts=True)
     again = times[at] > 1
-    doc, place = _read(table, "doc", np.int64)[again], _read(table, "place", np.int64)[again]
+    doc, place = _read(table, "doc", np.int64)[again], _read(table, "place", np.int32)[again]
     order = np.argsort(doc, kind="stable")
     docs, starts = np.unique(doc[order], return_index=True)
     ends = np.append(starts[1:], len(order))
-    return pa.table({"doc_id": docs, "places": pa.array([place[order[a:b]].astype(np.int32).tobytes() for a, b in zip(starts, ends)], pa.binary())})
+    return pa.table({"doc_id": docs, "places": pa.array([place[order[a:b]].tobytes() for a, b in zip(starts, ends)], pa.binary())})
 
 
 def _later(table: pa.Table) -> pa.Table:
     """Spans covered by strings that also start earlier, among all strings of a bucket."""
-    doc, start, count = (_read(table, c, np.int64) for c in ("doc", "start", "count"))
+    doc = _read(table, "doc", np.int64)
+    start, count = (_read(table, c, np.int32).astype(np.int64) for c in ("start", "count"))
     data = _read(table, "around", np.uint8)
     begins = np.concatenate(([0], np.cumsum(count + LENGTH - 1)))[:-1]
     run = np.repeat(np.arange(len(count)), count)
@@ -100,7 +102,7 @@ def _later(table: pa.Table) -> pa.Table:
     again = np.zeros(len(order), dtype=bool)
     again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
     run, step = run[again], step[again]
-    # Strings of a run start within 51 bytes of each other, so what they cover has no gap.
+    # Strings of a run start within 69 bytes of each other, so what they cover has no gap.
     runs, first = np.unique(run, return_index=True)
     last = np.append(first[1:], len(run)) - 1
     found = np.column_stack([doc[runs], start[runs] + step[first], start[runs] + step[last] + LENGTH])
@@ -137,7 +139,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                 found.append((hashes, ids[row + text], place - offsets[text]))
             if found:
                 hashes, doc, place = (np.concatenate(x) for x in zip(*found))
-                yield _packed(_bucket(hashes, n_buckets), {"hash": hashes, "doc": doc, "place": place})
+                yield _packed(_bucket(hashes, n_buckets), {"hash": hashes, "doc": doc, "place": place.astype(np.int32)})
 
     packed = documents.mapInArrow(counted, "bucket long, hash binary, doc binary, place binary")
     places = packed.groupBy("bucket").applyInArrow(_repeated_anchors, "doc_id long, places binary")
@@ -165,7 +167,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                     around = b"".join(data[first[i] : last[i] + LENGTH].tobytes() for i in some)
                     known_spans = np.column_stack([doc[sure], at[sure], at[sure] + count[sure] + LENGTH - 1])
                     yield pa.record_batch(
-                        [[b], *[[c[some].tobytes()] for c in (doc, at, count)], [around], [known_spans.tobytes()]],
+                        [[b], [doc[some].tobytes()], *[[c[some].astype(np.int32).tobytes()] for c in (at, count)], [around], [known_spans.tobytes()]],
                         names=["bucket", "doc", "start", "count", "around", "sure"],
                     )
 
