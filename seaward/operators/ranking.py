@@ -23,6 +23,24 @@ def _number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def _number_report(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add a 1-based position in ``order`` to a report of any size.
+
+    Rows are dealt out by ranges of the order and stored (in the session's checkpoint
+    folder), so that a partition keeps its rows.  Each row's position inside its partition
+    plus the sizes of the partitions before it gives the rank.
+    """
+    dealt = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    placed = dealt.withColumn("_inside", inside).join(before, "_part")
+    return placed.withColumn(name, (F.col("_inside") + F.col("_before")).cast("int")).drop(
+        "_part", "_inside", "_before"
+    )
+
+
 def order_report(df: DataFrame, measure: str, keys: list[str]) -> DataFrame:
     """Sort a report by ``measure`` descending (nulls last), then ``keys`` ascending
     (nulls last), so equal measures always come out in the same order."""
@@ -70,7 +88,7 @@ def top_risk_shipments(shipments: DataFrame, k: int = S.DEFAULT_TOP_RISK) -> Dat
 
 def ranked_route_report(routes: DataFrame) -> DataFrame:
     """A route rollup with ``report_rank``: total_units descending, nulls last, then keys."""
-    ranked = _number(routes, route_order(include_origin=True), "report_rank")
+    ranked = _number_report(routes, route_order(include_origin=True), "report_rank")
     return ranked.select("report_rank", *S.ROUTE_KEYS, *S.ROUTE_FIELDS[3:])
 
 
@@ -81,7 +99,7 @@ def ranked_port_status_report(rollup: DataFrame) -> DataFrame:
         F.col("origin_port").asc_nulls_last(),
         F.col("status").asc_nulls_last(),
     ]
-    return _number(rollup, order, "report_rank")
+    return _number_report(rollup, order, "report_rank")
 
 
 def top_routes_per_hub(routes: DataFrame, k: int = S.DEFAULT_TOP_ROUTES) -> DataFrame:

@@ -61,37 +61,19 @@ def _micros(ts: str):
     return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(ts))
 
 
-def later_min_received(
-    updates: DataFrame, hot_rows: int = 1_000_000, splits: int = 1024
-) -> DataFrame:
+def later_min_received(updates: DataFrame) -> DataFrame:
     """Add ``_later_min_received``: the earliest received_at among updates of the same
     shipment with a strictly later event_time (null when there is none).
 
     A running minimum over each shipment's events in descending time order gives it,
-    but would send all updates of one shipment to one task.  Shipments with more than
-    ``hot_rows`` updates are therefore split into up to ``splits`` event-time slices at
-    approximate quantiles: the running minimum runs within each slice, a second one
-    runs over the per-slice minimums (a few rows per shipment), and the two combine.
-    Equal event times always fall in the same slice, so "strictly later" holds across
-    slices.  Only the hot shipments' quantiles are computed.  The sliced rows feed both
-    running minimums, so they are checkpointed (to the session's shared checkpoint
-    folder) and computed once.
+    but would send all updates of one shipment to one task.  It therefore runs within
+    each hour of events; a second one runs over the minimums of the hours (one row each
+    per shipment), and the two combine.  Equal event times always fall in the same hour,
+    so "strictly later" holds across hours.
     """
-    timed = updates.withColumn("_t", _micros("event_time"))
-    counts = timed.groupBy("shipment_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.filter(F.col("_n") > F.lit(int(hot_rows))).select("shipment_id")
-    fractions = [i / splits for i in range(1, splits)]
-    cuts = (
-        timed.join(hot, "shipment_id", "left_semi")
-        .groupBy("shipment_id")
-        .agg(F.percentile_approx("_t", fractions, 10000).alias("_cuts"))
+    sliced = updates.withColumn("_t", _micros("event_time")).withColumn(
+        "_slice", F.floor(F.col("_t") / F.lit(3_600_000_000))
     )
-    sliced = timed.join(cuts, "shipment_id", "left").withColumn(
-        "_slice",
-        F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
-            F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("_t")))
-        ),
-    ).drop("_cuts").checkpoint()
     within = Window.partitionBy("shipment_id", "_slice").orderBy(F.col("_t").desc()).rangeBetween(
         Window.unboundedPreceding, -1
     )
@@ -114,8 +96,6 @@ def later_min_received(
 def late_update_report(
     updates: DataFrame,
     late_after_s: int = 24 * 3600,
-    hot_rows: int = 1_000_000,
-    splits: int = 1024,
 ) -> DataFrame:
     """Per source: distinct updates, late arrivals, out-of-order arrivals, redelivered
     update_ids and the largest arrival lag in whole seconds (rounded down).
@@ -131,7 +111,7 @@ def late_update_report(
         .agg(F.count(F.lit(1)).alias("_copies"))
         .checkpoint()
     )
-    flagged = later_min_received(once, hot_rows, splits).withColumn(
+    flagged = later_min_received(once).withColumn(
         "_lag_us", F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("received_at"))
     )
     return flagged.groupBy("source").agg(

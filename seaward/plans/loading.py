@@ -50,7 +50,7 @@ def load_shipments(
     rows and the quarantine with the rest, then record the load check of the stored
     table.  Returns the stored table.
 
-    The raw rows are checked and de-duplicated once into a staging folder; the clean
+    A new namespace is placed in ``work_dir`` if given, else in the warehouse.  The raw rows are checked and de-duplicated once into a staging folder; the clean
     table and the quarantine are both written from it, so the input is scanned once.
     """
     work = work_dir or run_dir(spark, "load")
@@ -63,7 +63,7 @@ def load_shipments(
     write_table(
         staged.filter(F.col("reason").isNull()).select(*S.SHIPMENT_COLUMNS),
         table,
-        namespace_location=os.path.join(work, "warehouse"),
+        namespace_location=work_dir and os.path.join(work_dir, "warehouse"),
     )
     write_parquet(staged.filter(F.col("reason").isNotNull()), os.path.join(work, "quarantine"))
     stored = spark.read.table(table)
@@ -77,9 +77,10 @@ def write_shipments(
     table: str = "seaward_store.shipments",
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Replace ``table`` with the shipments as they are and return it as stored."""
-    work = work_dir or run_dir(spark, "store")
-    write_table(read_shipments(spark, tables_dir), table, os.path.join(work, "warehouse"))
+    """Replace ``table`` with the shipments as they are and return it as stored.  A new
+    namespace is placed in ``work_dir`` if given, else in the warehouse."""
+    location = work_dir and os.path.join(work_dir, "warehouse")
+    write_table(read_shipments(spark, tables_dir), table, location)
     return spark.read.table(table)
 
 
@@ -100,7 +101,7 @@ def _ntz(moment: dt.datetime):
 
 def _stored_cutoff(spark: SparkSession, path: str, default: str) -> dt.datetime:
     stored = read_if_stored(spark, path)
-    row = stored.first() if stored is not None else None
+    row = stored.agg(F.max("cutoff").alias("cutoff")).first() if stored is not None else None
     if row is not None and row["cutoff"] is not None:
         return row["cutoff"]
     return dt.datetime.fromisoformat(default)
@@ -118,7 +119,8 @@ def incremental_shipment_load(
 
     Each run's rows go to a batch folder named after the cutoff it starts from, in
     overwrite mode: a run stopped before it advanced the cutoff is repeated whole into
-    the same folder, so no shipment is appended twice.
+    the same folder, so no shipment is appended twice.  Cutoffs are appended too and the
+    latest one counts, so a stop while one is written never loses those before it.
     """
     target = target_dir or run_dir(spark, "incremental")
     cutoff_path = os.path.join(target, "cutoff")
@@ -131,7 +133,7 @@ def incremental_shipment_load(
     appended = read_table(spark, batch, S.SHIPMENTS)
     latest = appended.agg(F.max("recorded_at").alias("cutoff"))
     advanced = latest.select(F.coalesce(F.col("cutoff"), _ntz(start)).alias("cutoff"))
-    write_parquet(advanced, cutoff_path)
+    advanced.write.mode("append").parquet(cutoff_path)
     return appended
 
 
@@ -174,10 +176,9 @@ def refresh_reports(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Stored top-risk listing and port-status rollup, rebuilt only when the stored
-    port-status report is missing or older than ``ttl_s`` seconds at ``now``.  A rebuild
-    stores one de-duplicated snapshot of the shipments and computes both reports from
-    it, so they describe the same moment.  Returns the stored port-status report with
-    its refreshed_at."""
+    port-status report is missing or older than ``ttl_s`` seconds at ``now``.  Only the
+    two reports are stored, the port-status report last, so that a stopped rebuild is
+    repeated.  Returns the stored port-status report with its refreshed_at."""
     store = store_dir or run_dir(spark, "reports")
     port_status_path = os.path.join(store, "port_status")
     moment = dt.datetime.fromisoformat(now)
@@ -187,18 +188,11 @@ def refresh_reports(
         if row["at"] is not None and (moment - row["at"]).total_seconds() <= ttl_s:
             return stored
     stamp = _ntz(moment).alias("refreshed_at")
-    snapshot_path = os.path.join(store, f"snapshot-{moment.strftime('%Y%m%dT%H%M%S%f')}")
+    shipments = read_shipments(spark, tables_dir)
     write_parquet(
-        distinct_shipments(read_shipments(spark, tables_dir).select(*SNAPSHOT_COLUMNS)),
-        snapshot_path,
-    )
-    snapshot = spark.read.parquet(snapshot_path)
-    write_parquet(
-        ranking.top_risk_shipments(snapshot).select("*", stamp), os.path.join(store, "top_risk")
-    )
-    write_parquet(
-        rollups.port_status_rollup(snapshot, dedupe=False).select("*", stamp), port_status_path
+        ranking.top_risk_shipments(shipments).select("*", stamp), os.path.join(store, "top_risk")
     )
+    write_parquet(rollups.port_status_rollup(shipments).select("*", stamp), port_status_path)
     return spark.read.parquet(port_status_path)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seaward import schema as S
@@ -9,13 +11,22 @@ from seaward.operators import updates as ops
 from seaward.plans.reports import AVG_RISK_3_SQL, RECENT_SQL
 from seaward.operators.filters import recent_departures
 from seaward.operators.rollups import route_rollup
+from seaward.sources.sinks import write_parquet
 from seaward.sources.tables import read_shipment_updates, read_shipments
+from seaward.sources.workspace import run_dir
 
 
-def apply_shipment_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.apply_shipment_updates(
-        read_shipments(spark, tables_dir), read_shipment_updates(spark, tables_dir)
-    )
+def apply_shipment_updates(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store the current state of every shipment in ``current`` and the updates that match
+    no shipment in ``unmatched``, both inside ``work_dir``.  Returns the current table."""
+    work = work_dir or run_dir(spark, "updates")
+    shipments, updates = read_shipments(spark, tables_dir), read_shipment_updates(spark, tables_dir)
+    current = os.path.join(work, "current")
+    write_parquet(ops.apply_shipment_updates(shipments, updates), current)
+    write_parquet(ops.unmatched_updates(shipments, updates), os.path.join(work, "unmatched"))
+    return spark.read.parquet(current)
 
 
 def unmatched_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ not read a target while it is being rewritten.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,10 +30,16 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
 
 def write_table(df: DataFrame, table: str, namespace_location: str | None = None) -> None:
     """Replace the named table ``namespace.table`` with ``df``, creating the namespace
-    if it is missing."""
-    if "." in table:
-        ensure_namespace(df.sparkSession, table.rsplit(".", 1)[0], namespace_location)
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    if it is missing.
+
+    The table's folder is named explicitly, as Spark then replaces whatever a stopped
+    write has left there instead of refusing the location."""
+    spark = df.sparkSession
+    namespace, _, name = table.rpartition(".")
+    if namespace:
+        ensure_namespace(spark, namespace, namespace_location)
+    folder = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
+    df.write.mode("overwrite").format("parquet").option("path", f"{folder}/{name}").saveAsTable(table)
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
@@ -46,11 +51,11 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> None:
 
 
 def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet folder at ``path``, or None when nothing readable is stored there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The Parquet folder at ``path``, or None when no write to it was completed: the
+    marker that Spark adds at the end of a write must be there."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    files = marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return spark.read.parquet(path) if files.exists(marker) else None
 
 
 def stored_or_built(spark: SparkSession, path: str, build) -> DataFrame:

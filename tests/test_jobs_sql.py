@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from seaward.plans import dashboard, runs, updates
 from tests.compare import assert_same_rows
@@ -92,14 +93,16 @@ def test_job_matches_sql(spark, key, scale):
     assert_same_rows(getattr(module, name)(spark, folder), duck(folder), sql, columns)
 
 
-@pytest.mark.parametrize("hot_rows", [1, 3, 50])
-def test_late_update_report_with_split_shipments(spark, hot_rows):
+def test_late_update_report_when_one_shipment_has_all_updates(spark):
     from seaward.operators.updates import late_update_report
     from seaward.sources.tables import read_shipment_updates
 
     folder = tables_dir("odd")
-    df = late_update_report(read_shipment_updates(spark, folder), hot_rows=hot_rows, splits=4)
-    assert_same_rows(df, duck(folder), updates.LATE_UPDATE_REPORT_SQL)
+    con = duck(folder)
+    con.execute(f"""CREATE OR REPLACE VIEW shipment_updates AS SELECT * REPLACE ('SHP-1' AS shipment_id)
+                    FROM read_parquet('{folder}/shipment_updates.parquet')""")
+    df = late_update_report(read_shipment_updates(spark, folder).withColumn("shipment_id", F.lit("SHP-1")))
+    assert_same_rows(df, con, updates.LATE_UPDATE_REPORT_SQL)
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark):

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from seaward.plans import loading, reports
+from seaward.plans import loading, reports, updates
 from seaward.sources.tables import SchemaMismatchError, read_table
 from seaward.schema import SHIPMENTS
 from tests.compare import assert_same_rows, spark_rows
@@ -112,6 +112,37 @@ def test_incremental_load_appends_once(spark, scratch_dir):
     assert cutoff == want[1]
 
 
+def test_incremental_load_after_a_stop_while_storing_the_cutoff(spark, scratch_dir):
+    folder = tables_dir("odd")
+    target = os.path.join(scratch_dir, "inc-stopped")
+    first = Counter(spark_rows(loading.incremental_shipment_load(spark, folder, target)))
+    cutoff = os.path.join(target, "cutoff")
+    for name in os.listdir(cutoff):  # what a stop before the end of the write leaves
+        os.remove(os.path.join(cutoff, name))
+    assert Counter(spark_rows(loading.incremental_shipment_load(spark, folder, target))) == first
+    assert loading.incremental_shipment_load(spark, folder, target).count() == 0
+    assert spark.read.parquet(os.path.join(target, "shipments")).count() == sum(first.values())
+
+
+def test_load_replaces_what_a_stopped_write_left(spark, scratch_dir):
+    folder = tables_dir("odd")
+    work = os.path.join(scratch_dir, "stopped")
+    os.makedirs(os.path.join(work, "warehouse", "shipments"))
+    with open(os.path.join(work, "warehouse", "shipments", "part-0.parquet"), "w") as file:
+        file.write("half a file, made up for this test")
+    stored = loading.load_shipments(spark, folder, table="t_stopped.shipments", work_dir=work)
+    assert_same_rows(stored, duck(folder), loading.LOAD_SHIPMENTS_SQL)
+
+
+def test_applied_updates_are_stored_with_the_unmatched_ones(spark, scratch_dir):
+    folder = tables_dir("odd")
+    work = os.path.join(scratch_dir, "updates")
+    current = updates.apply_shipment_updates(spark, folder, work)
+    assert_same_rows(current, duck(folder), updates.APPLY_SHIPMENT_UPDATES_SQL)
+    unmatched = spark.read.parquet(os.path.join(work, "unmatched"))
+    assert_same_rows(unmatched, duck(folder), updates.UNMATCHED_UPDATES_SQL)
+
+
 def test_refresh_reuses_then_rebuilds(spark, scratch_dir):
     folder = tables_dir("sf0.001")
     store = os.path.join(scratch_dir, "reports")
