@@ -121,13 +121,18 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return out
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, start, end): spans of UTF-8 bytes that 100-byte strings cover which also
     start earlier, in a smaller doc_id or further ahead in the same text.  Spans may overlap.
 
     ``doc_id`` must be a whole number.  Texts of fewer than 100 bytes, null ones too, have none.
     """
-    documents = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("octet_length(text) >= 100 AND doc_id IS NOT NULL")
+    texts = _texts(docs)
+    documents = texts.where("octet_length(text) >= 100 AND doc_id IS NOT NULL")
     n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(1, -(-n_bytes // BUCKET_BYTES))
 
@@ -147,6 +152,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     def surrounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column("places").is_valid())
             ids, repeated = batch.column("doc_id").to_numpy(), batch.column("places")
             for row, data, offsets in text_blocks(batch.column("text")):
                 known = [np.frombuffer(b"".join(repeated[row + i].as_py()), np.int32) + offsets[i] for i in range(len(offsets) - 1)]
@@ -171,7 +177,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                         names=["bucket", "doc", "start", "count", "around", "sure"],
                     )
 
-    around = documents.join(places, "doc_id").mapInArrow(surrounded, "bucket long, doc binary, start binary, count binary, around binary, sure binary")
+    # An outer join, as the one that cuts the texts: Spark then shuffles them once for both.
+    around = texts.join(places, "doc_id", "left").mapInArrow(surrounded, "bucket long, doc binary, start binary, count binary, around binary, sure binary")
     return around.groupBy("bucket").applyInArrow(_later, "doc_id long, start long, end long")
 
 
@@ -182,7 +189,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     start or end inside a character.  Rows that repeat a doc_id share their spans.
     """
     spans = find_repeats(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(spans, "doc_id", "left")
+    rows = _texts(docs).join(spans, "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
