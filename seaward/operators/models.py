@@ -83,13 +83,15 @@ def call_models(
     df: DataFrame,
     prompt_col: str,
     models: Sequence[Model],
+    tasks: int = 8,
 ) -> DataFrame:
     """Send every distinct prompt to the models in order until one answers.
 
     ``models`` is a list of ``(name, callable)``; a callable takes the prompt and returns
     the reply text, and any exception moves on to the next model.  The result has one
     row per distinct prompt: ``prompt``, ``reply``, ``model_name`` and ``error`` (the
-    last failure when every model failed).  Join it back on ``prompt``.  The callables
+    last failure when every model failed).  Join it back on ``prompt``.  The calls are
+    spread over ``tasks`` tasks, each making one call at a time.  The callables
     are pickled to the workers, so they must be importable there.
     """
     names = [name for name, _ in models]
@@ -114,6 +116,6 @@ def call_models(
             )
 
     prompts = df.select(F.col(prompt_col).alias("prompt")).filter(F.col("prompt").isNotNull()).distinct()
-    return prompts.mapInPandas(
+    return prompts.repartition(tasks, "prompt").mapInPandas(
         answer, "prompt string, reply string, model_name string, error string"
     )

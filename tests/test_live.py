@@ -8,6 +8,7 @@ import sys
 
 from pyspark import cloudpickle
 
+from seaward.operators.models import call_models
 from seaward.plans import live, triage
 from tests.conftest import tables_dir
 
@@ -72,3 +73,15 @@ def test_triage_with_live_extraction(spark, scratch_dir):
     categories = live.alert_categorization(spark, folder, [("a", broken), ("b", lambda p: "  Strike\n")],
                                            os.path.join(scratch_dir, "d")).collect()
     assert {(c.category, c.model_name) for c in categories} == {("Strike", "b")}
+
+
+def test_calls_are_spread_over_tasks(spark):
+    def task(prompt):
+        from pyspark import TaskContext
+
+        return str(TaskContext.get().partitionId())
+
+    prompts = spark.range(40).selectExpr("concat('prompt ', id) AS prompt")
+    replies = call_models(prompts, "prompt", [("echo", task)], tasks=4).collect()
+    assert len(replies) == 40
+    assert {r.reply for r in replies} == {"0", "1", "2", "3"}
