@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,9 +150,9 @@ def score_texts(docs: DataFrame, learns: str = "learns") -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each text, and rows with the rare words of each bucket."""
         lexicon, model = shared.value
-        rng = np.random.default_rng()
+        following = TaskContext.get().partitionId() << 40
         for batch in batches:
-            first = int(rng.integers(1 << 40)) << 22
+            first, following = following, following + len(batch)
             own, rare_words, rare_rows = [], [], []
             for row, data, offsets in text_blocks(batch.column("text"), 8 << 20):
                 words, bounds = tokens(data, offsets)
