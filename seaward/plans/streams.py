@@ -18,7 +18,7 @@ from seaward.operators.dashboard import format_board
 from seaward.operators.models import model_successes
 from seaward.operators.triage import TRIAGE_COLUMNS, hub_route_context
 from seaward.plans.alerts import CLASSIFIED_ALERTS_SQL
-from seaward.sources.sinks import stored_or_built, write_parquet
+from seaward.sources.sinks import stored_or_built
 from seaward.sources.tables import read_alerts, read_model_replies, read_shipments
 from seaward.sources.workspace import run_dir
 from seaward.streaming import rollups, triage, upserts
@@ -127,26 +127,14 @@ def streaming_shipment_upsert(
     """Updates stream in from ``tables_dir``; the starting shipments table is read from
     ``shipments_dir`` (default: the same folder).
 
-    Each micro-batch writes the shipments whose merged update changed to its own
-    folder of the change log.  Once the stream has caught up, the current table (the
-    shipments with their latest change) is written to ``current`` and the ids of
-    updated shipments that match no stored shipment to ``unmatched``.  Returns the
-    current table as stored."""
+    Each micro-batch is merged into the table ``current`` before the next one starts; its
+    updates that match no stored shipment are set aside in ``unmatched``, all columns kept.
+    Returns the current table as stored."""
     work = work_dir or run_dir(spark, "stream-upsert")
-    changes_path = os.path.join(work, "changes")
     stream = stream_table(spark, tables_dir, "shipment_updates", file_glob, max_files_per_trigger)
-    run_until_caught_up(
-        upserts.merged_update_stream(stream),
-        batch_folder_sink(changes_path),
-        os.path.join(work, "checkpoint"),
-        "update",
-    )
     shipments = read_shipments(spark, shipments_dir or tables_dir)
-    changes = spark.read.parquet(changes_path).drop("batch_id")
-    current_path = os.path.join(work, "current")
-    write_parquet(upserts.current_shipments(shipments, changes), current_path)
-    write_parquet(upserts.unmatched_changes(shipments, changes), os.path.join(work, "unmatched"))
-    return spark.read.parquet(current_path)
+    run_until_caught_up(stream, upserts.merging_sink(shipments, work), os.path.join(work, "checkpoint"), "append")
+    return spark.read.parquet(os.path.join(work, "current"))
 
 
 def streaming_route_board(

@@ -1,26 +1,24 @@
 """Streaming upsert of status updates into the current shipments table.
 
-The stream is aggregated per shipment with the same order-free rule as the batch upsert
-(for each field, the set value with the latest event_time, then update_id), kept in the
-streaming state store.  After each micro-batch, the shipments whose merged update
-changed are written to that micro-batch's folder of a change log.  The current table is
-the de-duplicated shipments joined with the latest change of each; updates for unknown
-shipments never enter it and are listed separately.
+Each micro-batch of updates is reduced to one merged row per shipment and logged in a folder
+of its own.  The merge (for each field, the set value with the latest event_time, then
+update_id) is order-free and idempotent, so late and redelivered updates need no state: the
+log is all that is kept.  Then the current table is written anew from the shipments and the
+latest change of each.  Updates for unknown shipments never enter it and are kept whole.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seaward.operators.dedup import distinct_shipments
-from seaward.operators.updates import UPDATABLE, latest_update_fields, merge_updates
-
-
-def merged_update_stream(updates: DataFrame) -> DataFrame:
-    """Per shipment, the merged latest update fields (update output mode).  Redelivered
-    and late updates need no special handling: the merge is idempotent and order-free."""
-    return latest_update_fields(updates)
+from seaward.operators.updates import UPDATABLE, latest_update_fields, merge_updates, unmatched_updates
+from seaward.sources.sinks import write_parquet
+from seaward.streaming.sources import batch_folder_sink
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -35,7 +33,21 @@ def current_shipments(shipments: DataFrame, changes: DataFrame) -> DataFrame:
     return merge_updates(distinct_shipments(shipments), latest_changes(changes))
 
 
-def unmatched_changes(shipments: DataFrame, changes: DataFrame) -> DataFrame:
-    """Shipment ids that received updates but match no stored shipment."""
-    known = shipments.select("shipment_id").distinct()
-    return changes.select("shipment_id").distinct().join(known, "shipment_id", "left_anti")
+def merging_sink(shipments: DataFrame, work: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that merges each micro-batch of updates into ``work/current``.
+
+    Updates that match no shipment go to ``work/unmatched``; one that is delivered again in a
+    later micro-batch is there once for each of the two.  A replayed micro-batch replaces
+    what it wrote before.
+    """
+    changes = os.path.join(work, "changes")
+    log_changes = batch_folder_sink(changes, latest_update_fields)
+    set_aside = batch_folder_sink(os.path.join(work, "unmatched"), lambda batch: unmatched_updates(shipments, batch))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        log_changes(batch, batch_id)
+        set_aside(batch, batch_id)
+        logged = shipments.sparkSession.read.parquet(changes).drop("batch_id")
+        write_parquet(current_shipments(shipments, logged), os.path.join(work, "current"))
+
+    return merge

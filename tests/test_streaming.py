@@ -8,9 +8,12 @@ import os
 import duckdb
 import pytest
 
+from seaward.operators.updates import apply_shipment_updates
 from seaward.plans import alerts as alert_jobs
 from seaward.plans import reports, streams, updates
 from seaward.plans.triage import triage_alerts
+from seaward.sources.tables import read_shipments
+from seaward.streaming import upserts
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import duck, tables_dir
 
@@ -99,8 +102,13 @@ def test_streaming_upsert_matches_batch(spark, scratch_dir):
         folder, "shipment_updates", scratch_dir, order="received_at, file_row_number")
     assert_same_rows(result, duck(folder), updates.APPLY_SHIPMENT_UPDATES_SQL)
     unmatched = spark.read.parquet(os.path.join(scratch_dir, "work", "unmatched"))
-    assert_same_rows(unmatched, duck(folder),
-                     f"SELECT DISTINCT shipment_id FROM ({updates.UNMATCHED_UPDATES_SQL})")
+    assert_same_rows(unmatched.drop("batch_id").distinct(), duck(folder), updates.UNMATCHED_UPDATES_SQL)
+    merged = os.path.join(scratch_dir, "after-one-batch")
+    first = spark.read.parquet(os.path.join(folder, "shipment_updates.parquet")).where("update_id % 3 = 0")
+    upserts.merging_sink(read_shipments(spark, folder), merged)(first, 0)
+    expected = apply_shipment_updates(read_shipments(spark, folder), first)
+    current = spark.read.parquet(os.path.join(merged, "current"))
+    assert current.exceptAll(expected).isEmpty() and expected.exceptAll(current).isEmpty()
 
 
 def test_streaming_triage_survives_a_failed_batch(spark, scratch_dir):
