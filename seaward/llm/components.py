@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from seaward.llm.tables import kept
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node has links of one kind only: one to a smaller node, or some to larger."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up + down > 1").agg(F.count("*")).first()[0] == 0
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the links (a, b); ``component`` is its smallest node.
 
@@ -19,8 +26,7 @@ def connected(links: DataFrame) -> DataFrame:
     """
     high, low = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     edges = kept(links.where("a <> b").select(high, low).distinct(), "links")
-    before = None
-    while True:
+    while not _are_stars(edges):
         both = edges.union(edges.select("b", "a")).toDF("a", "b")
         least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), F.least("a", "m").alias("m"))
         large = both.where("b > a").join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -30,9 +36,4 @@ def connected(links: DataFrame) -> DataFrame:
         small = large.join(least, F.col("a") == F.col("node"))
         small = small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("node", "m"))
         edges = kept(small.where("a <> b").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
-        if now == before:
-            break
-        before = now
-    stars = edges.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
-    return stars.union(edges.select("b", "b").distinct())
+    return edges.toDF("node", "component").union(edges.select("b", "b").distinct())

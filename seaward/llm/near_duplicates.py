@@ -201,7 +201,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         members = clusters.join(sizes, "cluster").join(texts.select("key", F.col("doc").alias("doc_id")), "key")
         in_clusters = documents.join(members, "doc_id").select("key", "cluster", "n", "text")
         more = _in_blocks(in_clusters, "cluster", "n").applyInArrow(_linked, "a binary, b binary")
-        groups = connected(links.union(more))
+        groups = connected(groups.toDF("a", "b").union(more))
 
     named = rows.select("doc_id", "n_shingles", "key").join(groups, F.col("key") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "key").alias("component"))
