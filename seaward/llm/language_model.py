@@ -123,6 +123,8 @@ def _trained(docs: DataFrame, lexicon: Lexicon):
     chosen = F.broadcast(docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).distinct())
     rows = docs.join(chosen, "doc_id").select("doc_id", "text").repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
     parts = rows.select("text").mapInArrow(fitted, "values binary, shape array<int>").collect()
+    if not parts:  # nothing to learn from
+        return train(np.full(2, OTHER), VOCABULARY + 1)
     return Model(*[np.frombuffer(r["values"], np.float32).reshape(r["shape"]) for r in parts])
 
 
