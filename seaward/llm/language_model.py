@@ -1,8 +1,8 @@
 """Language-model scores of whole documents, learnt from the corpus itself.
 
-Word counts come from all training documents.  A recurrent model predicts frequent words and
-when any other word follows; such a word then gets its share by its count.  So every word of
-the corpus has a probability, seen or not.
+Word counts come from all training documents.  A recurrent model, learnt from the same ones,
+predicts frequent words and when any other word follows; such a word then gets its share by
+its count.  So every word of the corpus has a probability, seen or not.
 
 Counts move between tasks as sorted arrays of word hashes, cut into buckets by hash.  Words
 with a large share of the corpus never meet in one bucket: their counts are few and go to
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from seaward.llm.hashing import text_blocks, word_hashes
 from seaward.llm.labelled import remainder
-from seaward.llm.recurrent import Model, score, train
+from seaward.llm.recurrent import Model, new_model, score, train
 from seaward.llm.tables import kept, read_text_table
 
 END = np.uint64(0x5EA7A2D0E4D0F7E1)  # the token after a text's last word
@@ -30,8 +30,7 @@ OTHER = VOCABULARY
 # Words with at least this share of all training tokens are sent to every task; there can't
 # be more of them than its inverse.
 FREQUENT = 1 / 50_000
-SAMPLE = 3_000  # documents that the recurrent model is trained on, picked by a hash of doc_id
-SAMPLE_WORDS = 1_500_000  # tokens of these read in one epoch
+ROUNDS = 2  # times that the recurrent model reads all training documents
 BUCKET_BYTES = 16 << 20  # text per bucket of word hashes
 
 
@@ -112,20 +111,40 @@ class Lexicon:
         return np.where((ranks >= 0) & (ranks < VOCABULARY), ranks, OTHER)
 
 
-def _trained(docs: DataFrame, lexicon: Lexicon):
-    """The recurrent model; one task learns it from a bounded number of documents."""
+def _trained(docs: DataFrame, lexicon: Lexicon, start: int, n_tasks: int) -> Model:
+    """The recurrent model, learnt from all texts of ``docs``.
 
-    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = [lexicon.ids(lexicon.find(tokens(data, offsets)[0])[0]) for batch in batches for _, data, offsets in text_blocks(batch.column("text"))]
-        model = train(np.concatenate([*stream, np.full(2, OTHER)])[:SAMPLE_WORDS], VOCABULARY + 1)
-        yield pa.record_batch([[p.tobytes() for p in model.parameters()], pa.array([list(p.shape) for p in model.parameters()], pa.list_(pa.int32()))], names=["values", "shape"])
-
-    chosen = F.broadcast(docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).distinct())
-    rows = docs.join(chosen, "doc_id").select("doc_id", "text").repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
-    parts = rows.select("text").mapInArrow(fitted, "values binary, shape array<int>").collect()
-    if not parts:  # nothing to learn from
-        return train(np.full(2, OTHER), VOCABULARY + 1)
-    return Model(*[np.frombuffer(r["values"], np.float32).reshape(r["shape"]) for r in parts])
+    In each round every task improves the common model on its own texts; the mean of the
+    results, weighted by the words read, is the next common model.
+    """
+    model = new_model(VOCABULARY + 1, np.random.default_rng(3))
+    texts = docs.select("text").coalesce(n_tasks)
+    for _ in range(ROUNDS):
+        shared = docs.sparkSession.sparkContext.broadcast((lexicon, model))
+
+        def improved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lexicon, common = shared.value
+            own = Model(*[p.copy() for p in common.parameters()])
+            streams = (
+                lexicon.ids(lexicon.find(tokens(data, offsets)[0])[0])
+                for batch in batches for _, data, offsets in text_blocks(batch.column("text"), 8 << 20)
+            )
+            if n := train(own, streams, start):
+                total = np.concatenate([p.ravel() for p in own.parameters()]).astype(np.float64) * n
+                yield pa.record_batch([[n], [total.tobytes()]], names=["n", "total"])
+
+        def added(a: tuple | None, b: tuple | None) -> tuple | None:
+            if a is None or b is None:
+                return b if a is None else a
+            return a[0] + b[0], (np.frombuffer(a[1]) + np.frombuffer(b[1])).tobytes()
+
+        sums = texts.mapInArrow(improved, "n long, total binary").rdd.map(tuple).treeAggregate(None, added, added)
+        if sums is None:  # nothing to learn from
+            return model
+        ends = np.cumsum([p.size for p in model.parameters()])[:-1]
+        mean = np.split((np.frombuffer(sums[1]) / sums[0]).astype(np.float32), ends)
+        model = Model(*[m.reshape(p.shape) for m, p in zip(mean, model.parameters())])
+    return model
 
 
 def score_texts(docs: DataFrame, learns: str = "learns") -> DataFrame:
@@ -145,9 +164,9 @@ def score_texts(docs: DataFrame, learns: str = "learns") -> DataFrame:
     n, v = (x or 0 for x in counts.agg(F.sum("n_tokens"), F.sum("n_words")).first())
     hashes, often = _frequent_words(counts, max(1.0, n * FREQUENT))
     lexicon = Lexicon(hashes, often)
-    model = _trained(learnt, lexicon)
-    shared = spark.sparkContext.broadcast((lexicon, model))
     start = int(lexicon.ids(lexicon.find(np.array([END]))[0])[0])
+    model = _trained(learnt, lexicon, start, n_buckets)
+    shared = spark.sparkContext.broadcast((lexicon, model))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each text, and rows with the rare words of each bucket."""

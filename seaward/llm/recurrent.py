@@ -7,6 +7,7 @@ length; the state is carried from each window into the next, in training and in
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,59 +82,91 @@ def log_chances(model: Model, states: np.ndarray, following: np.ndarray, gradien
         gradients[2] += states.T @ wrong
         gradients[3] += wrong.sum(axis=0)
         back = wrong @ model.classes.T
+    # Rows sorted by class: products are made class by class, all else for all rows at once.
     order = np.argsort(group, kind="stable")
     ends = np.searchsorted(group[order], np.arange(len(model.class_bias) + 1))
-    for c in np.flatnonzero(np.diff(ends)):
-        rows = order[ends[c] : ends[c + 1]]
-        own = states[rows]
-        inside = _log_softmax(own @ model.words[c].T + model.word_bias[c])
-        out[rows] += inside[np.arange(len(rows)), member[rows]]
-        if gradients is not None:
-            wrong = np.exp(inside)
-            wrong[np.arange(len(rows)), member[rows]] -= 1
-            wrong /= len(group)
-            gradients[4][c] += wrong.T @ own
-            gradients[5][c] += wrong.sum(axis=0)
-            back[rows] += wrong @ model.words[c]
-    return out if gradients is None else (out, back)
-
-
-def train(stream: np.ndarray, vocabulary: int, lanes: int = 48, epochs: int = 2, rate: float = 5e-3, seed: int = 3) -> Model:
-    """Learn from one stream of word ids, read in parallel lanes, by truncated
-    backpropagation with Adam steps."""
-    model = new_model(vocabulary, np.random.default_rng(seed))
-    lanes = max(1, min(lanes, len(stream) // (WINDOW + 1)))
-    lane = stream[: len(stream) // lanes * lanes].reshape(lanes, -1).T
-    first, second, n = [np.zeros_like(p) for p in model.parameters()], [np.zeros_like(p) for p in model.parameters()], 0
-    for _ in range(epochs):
-        state = np.zeros((lanes, HIDDEN), np.float32)
-        for at in range(0, len(lane) - 1, WINDOW):
-            read, following = lane[at : at + WINDOW], lane[at + 1 : at + WINDOW + 1]
-            read = read[: len(following)]
-            states, gates = [state], []
-            for word in read:
-                state, *gate = step(model, state, word)
-                states.append(state), gates.append(gate)
-            gradients = [np.zeros_like(p) for p in model.parameters()]
-            _, back = log_chances(model, np.concatenate(states[1:]), following.ravel(), gradients)
-            back, ahead = back.reshape(len(read), lanes, HIDDEN), np.zeros_like(state)
-            for t in range(len(read) - 1, -1, -1):
-                update, reset, old, fresh = gates[t]
-                d = back[t] + ahead
-                d_fresh = d * (1 - update) * (1 - fresh**2)
-                d_update = d * (states[t] - fresh) * update * (1 - update)
-                d_reset = d_fresh * old * reset * (1 - reset)
-                own = np.hstack([d_update, d_reset, d_fresh * reset])
-                np.add.at(gradients[0], read[t], np.hstack([d_update, d_reset, d_fresh]))
-                gradients[1] += states[t].T @ own
-                ahead = d * update + own @ model.hidden.T
-            n += 1
-            for p, g, m, v in zip(model.parameters(), gradients, first, second):
-                np.clip(g, -1, 1, out=g)
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                p -= (rate * m / (1 - 0.9**n) / (np.sqrt(v / (1 - 0.999**n)) + 1e-8)).astype(np.float32)
-    return model
+    full = [(c, slice(ends[c], ends[c + 1])) for c in np.flatnonzero(np.diff(ends)).tolist()]
+    own, inside = states[order], model.word_bias[group[order]]
+    for c, rows in full:
+        inside[rows] += own[rows] @ model.words[c].T
+    inside = _log_softmax(inside)
+    place = np.arange(len(order)), member[order]
+    out[order] += inside[place]
+    if gradients is None:
+        return out
+    wrong = np.exp(inside)
+    wrong[place] -= 1
+    wrong /= len(group)
+    behind = np.empty_like(own)
+    for c, rows in full:
+        gradients[4][c] += wrong[rows].T @ own[rows]
+        gradients[5][c] += wrong[rows].sum(axis=0)
+        behind[rows] = wrong[rows] @ model.words[c]
+    back[order] += behind
+    return out, back
+
+
+def train(model: Model, streams: Iterable[np.ndarray], start: int, lanes: int = 48, rate: float = 5e-3) -> int:
+    """Improve ``model`` by truncated backpropagation with Adam steps; returns the words read.
+
+    Each stream holds the word ids of whole texts, and every one of them is predicted once;
+    ``start`` is the id read before the first.  A stream is read in parallel lanes.
+    """
+    first, second = [np.zeros_like(p) for p in model.parameters()], [np.zeros_like(p) for p in model.parameters()]
+    n = total = 0
+    for stream in streams:
+        if not len(stream):
+            continue
+        total += len(stream)
+        length = -(-len(stream) // lanes)
+        width = -(-len(stream) // length)
+        fill = np.zeros(width * length - len(stream), stream.dtype)
+        lane = lambda x: np.concatenate([x, fill]).reshape(width, length).T
+        read, following = lane(np.concatenate([np.array([start], stream.dtype), stream[:-1]])), lane(stream)
+        state = np.zeros((width, HIDDEN), np.float32)
+        # The last lane may be shorter and then drops out.
+        for begin, end, open_lanes in ((0, length - len(fill), width), (length - len(fill), length, width - 1)):
+            state = state[:open_lanes]
+            for at in range(begin, end, WINDOW):
+                until = min(at + WINDOW, end)
+                state, gradients = _window(model, state, read[at:until, :open_lanes], following[at:until, :open_lanes])
+                n += 1
+                for p, g, m, v in zip(model.parameters(), gradients, first, second):
+                    np.clip(g, -1, 1, out=g)
+                    m += 0.1 * (g - m)
+                    v += 0.001 * (g * g - v)
+                    p -= rate / (1 - 0.9**n) * m / (np.sqrt(v / (1 - 0.999**n)) + 1e-8)
+    return total
+
+
+def _window(model: Model, state: np.ndarray, read: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The state after a window of words, and the gradients of its mean loss."""
+    states, gates = [state], []
+    for word in read:
+        state, *gate = step(model, state, word)
+        states.append(state), gates.append(gate)
+    gradients = [np.zeros_like(p) for p in model.parameters()]
+    _, back = log_chances(model, np.concatenate(states[1:]), following.ravel(), gradients)
+    back, ahead = back.reshape(*read.shape, HIDDEN), np.zeros_like(state)
+    update, reset, old, fresh = (np.stack(x) for x in zip(*gates))
+    # How the gates' inputs change with the state: by word first, then by the state before.
+    d_fresh = (1 - update) * (1 - fresh**2)
+    d_update = (np.stack(states[:-1]) - fresh) * update * (1 - update)
+    given = np.stack([d_update, d_fresh * old * reset * (1 - reset), d_fresh], axis=2)
+    own = given.copy()
+    own[:, :, 2] *= reset
+    into = np.ascontiguousarray(model.hidden.T)
+    for t in range(len(read) - 1, -1, -1):
+        d = back[t]
+        d += ahead
+        own[t] *= d[:, None]
+        ahead = d * update[t] + own[t].reshape(-1, 3 * HIDDEN) @ into
+    given *= back[:, :, None]
+    order = np.argsort(read, axis=None, kind="stable")
+    words, begins = np.unique(read.ravel()[order], return_index=True)
+    gradients[0][words] = np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], begins)
+    gradients[1] += np.concatenate(states[:-1]).T @ own.reshape(-1, 3 * HIDDEN)
+    return state, gradients
 
 
 def score(model: Model, words: np.ndarray, offsets: np.ndarray, start: int) -> np.ndarray:

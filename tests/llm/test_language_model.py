@@ -2,9 +2,12 @@
 
 from collections import Counter
 from math import isclose, log10
+from unittest.mock import patch
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from seaward.llm import recurrent
 from seaward.llm.language_model import score_texts
 
 
@@ -29,3 +32,23 @@ def test_empty_table_has_no_scores(spark):
     assert score_texts(docs).isEmpty()
     unlearnt = spark.createDataFrame([(1, "some words", False)], "doc_id long, text string, learns boolean")
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in score_texts(unlearnt).collect()] == [(3, 0, 0)]
+
+
+def test_sequences_are_learnt_from_every_document(spark):
+    """Word order that only the last thousand documents show, in any order by hash, is learnt."""
+    ids = [r.id for r in spark.range(4_000).orderBy(F.xxhash64("id")).collect()]
+    rows = [(i, "north east south west " * 50 if k >= 3_000 else "", True) for k, i in enumerate(ids)]
+    scores = score_texts(spark.createDataFrame(rows, "doc_id long, text string, learns boolean"))
+    row = scores.where(F.col("doc_id") == ids[-1]).first()
+    assert row.n_tokens == 201 and row.score > 0.5 * row.base_score
+
+
+def test_training_reads_every_word_once():
+    for n in (1, 47, 49, 1000, 4801):
+        stream = np.arange(n) % 50
+        seen = []
+        window = recurrent._window
+        with patch.object(recurrent, "_window", lambda m, s, read, following: (seen.append(np.stack([read, following], -1).reshape(-1, 2)), window(m, s, read, following))[1]):
+            assert recurrent.train(recurrent.new_model(50, np.random.default_rng(1)), [stream], 7) == n
+        pairs = np.concatenate(seen)
+        assert sorted(map(tuple, pairs)) == sorted(zip([7, *stream[:-1]], stream))
