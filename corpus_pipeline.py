@@ -3,7 +3,7 @@
 Toxic documents go, then near duplicates but one of each group, then documents that hold a
 benchmark item; secrets are blacked out, and the rest is mixed to the sources' target weights.
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents with their columns; the
-last adds how many words the mix takes of each.
+last leaves out those that the mix doesn't take and adds how many words it takes of each.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaward.llm.contamination import without_contamination
-from seaward.llm.mixing import mix
+from seaward.llm.mixing import mixed_documents
 from seaward.llm.near_duplicates import without_near_duplicates
 from seaward.llm.secrets import redact
 from seaward.llm.tables import kept, read_text_table
@@ -44,9 +44,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document with its size in words and how many words the mix takes of it, repeats
-    counted; 0 leaves it out."""
-    return mix(docs).select("doc_id", "source", "size", "source_size", "target", "taken")
+    """The documents that the mix takes, with their size in words, their source's target and how
+    many words the mix takes of them, repeats counted."""
+    return mixed_documents(docs)
 
 
 STAGES = [

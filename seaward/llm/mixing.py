@@ -89,8 +89,9 @@ def mix(
     block_words: int = 32,
     shard_words: int = 250_000,
     seed: int = 17,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Per document: doc_id, source, size, source_size, target and taken.
+    """Per document: doc_id, source, the ``carried`` columns, size, source_size, target and taken.
 
     ``size`` counts the words of the text (null or empty: 0) and ``taken`` the words that the
     mix takes of it, repeats counted, at most ``most_repeats`` times its size.  A source's
@@ -99,7 +100,7 @@ def mix(
     repeated rows too; null is a source like any other.  The same rows and seed give the
     same mix, however the table is partitioned.
     """
-    sized = kept(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")), "mixing-sizes")
+    sized = kept(docs.select("doc_id", "source", *carried, F.size(words(F.col("text"))).cast("long").alias("size")), "mixing-sizes")
     sources = source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")), weights, most_repeats
     )
@@ -112,7 +113,7 @@ def mix(
     ).select(F.col("source").alias("_source"), "source_size", "target", "n_shards", F.col("quota").alias("source_blocks"))
 
     dealt = sized.join(quotas, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "source", "size", "source_size", "target", "source_blocks",
+        "doc_id", "source", *carried, "size", "source_size", "target", "source_blocks",
         F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("n_shards")).alias("shard"),
     )
     shards = apportion(
@@ -125,7 +126,7 @@ def mix(
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
     placed = dealt.withColumn("_end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     joined = placed.join(shards, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
-    return joined.select("doc_id", "source", "size", "source_size", "target", _taken().alias("taken"))
+    return joined.select("doc_id", "source", *carried, "size", "source_size", "target", _taken().alias("taken"))
 
 
 def _taken() -> Column:
@@ -136,6 +137,17 @@ def _taken() -> Column:
     return (rounds * F.col("size") + part).cast("long")
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents that the mix takes words of: all columns of ``docs``, size, target and taken.
+
+    Rows are numbered and stored first, so that repeated ones each get their own share; only
+    numbers and sizes are sorted, and the texts meet their shares at the end.
+    """
+    rows = kept(docs.withColumn("_row", F.monotonically_increasing_id()), "mixing-texts")
+    taken = mix(rows, carried=["_row"]).where("taken > 0").select("_row", "size", "target", "taken")
+    return rows.join(taken, "_row").drop("_row")
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of the whole documents table: how many words it takes of every document."""
     return mix(read_text_table(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken")
