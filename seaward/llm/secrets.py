@@ -1,6 +1,7 @@
 """Secret scans: fixed credential forms plus strings too random to be words.
 
-Strings of code characters that hold a digit are candidates.  A window slides over each;
+Strings of code characters that hold a digit are candidates, and so are strings of letters in
+mixed case.  A window slides over each;
 character counts and the entropy sum are updated for the character that enters and the one
 that leaves, and windows above their character class's threshold mark the secret.
 """
@@ -36,16 +37,27 @@ HEX_DIGITS = "0123456789abcdef"
 CODE_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 HEX_BITS = 2.8
 CODE_BITS = 3.7
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{%d,}"
+# Narrower classes of code characters repeat more by chance, so random strings of them have less
+# entropy: capitals among digits, as in base32 (a word with a number behind it is none), and
+# letters alone.
+CAPITALS, CAPITAL_BITS = r"^(?![A-Z]+[0-9]+=*$)[A-Z0-9]+=*$", 3.3
+LETTERS, LETTER_BITS = r"^[A-Za-z]+=*$", 3.5
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_=-])(?:(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{%(window)d,}"
+    r"|(?=[a-z]*+[A-Z])(?=[A-Z]*+[a-z])[A-Za-z]{%(window)d,}+={0,2}+(?![A-Za-z0-9+/_=-]))"
+)
 
 # Candidates that are no secrets: documentation examples, digits with separators, counting
-# sequences, UUIDs, and paths or identifiers made of words.
+# sequences, UUIDs, and paths or identifiers made of words, joined by separators or by capitals
+# (lastly with abbreviations among them).
 ALLOWED = (
     r"(?i)example|placeholder|changeme",
     r"^[0-9/_=+-]+$",
     r"(?i)0123456789|abcdefghij",
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
     r"^[A-Za-z]+(?:[/_=-]+(?:[A-Za-z]+|[0-9]{1,4}))+$",
+    r"^[a-z]*(?:[A-Z][a-z]+)+=*$",
+    r"^[A-Z]?[a-z]*(?:[A-Z]+[a-z]{3,})*[A-Z]*=*$",
 )
 
 
@@ -73,7 +85,7 @@ def matches(text: Column, pattern: str, kind: int, value_group: int = 0, least:
     return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(SPAN))
 
 
-def random_part(candidate: Column, alphabet: str, window: int, bits: float) -> Column:
+def random_part(candidate: Column, alphabet: str, window: int, bits: float | Column) -> Column:
     """``(first, last)``: from the first character of the first window with at least
     ``bits`` bits of entropy a character to the end of the last such window; nulls when
     there is none.
@@ -117,7 +129,7 @@ def random_part(candidate: Column, alphabet: str, window: int, bits: float) -> C
 def random_strings(text: Column, window: int = 20, allowed: Sequence[str] = ALLOWED) -> Column:
     """Spans of candidates with a window above the threshold of their character class,
     without those that match a pattern of ``allowed``."""
-    pattern = CANDIDATE % window
+    pattern = CANDIDATE % {"window": window}
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     spans = matches(text, pattern, KINDS.index("entropy"))
 
@@ -127,9 +139,10 @@ def random_strings(text: Column, window: int = 20, allowed: Sequence[str] = ALLO
         for p in allowed:
             listed = listed | F.regexp_like(hit, F.lit(p))
         low = F.lower(hit)
+        bits = F.when(F.regexp_like(hit, F.lit(CAPITALS)), CAPITAL_BITS).when(F.regexp_like(hit, F.lit(LETTERS)), LETTER_BITS).otherwise(CODE_BITS)
         part = F.when(listed, F.lit(None)).when(
             F.regexp_like(low, F.lit("^[0-9a-f]+$")), random_part(low, HEX_DIGITS, window, HEX_BITS)
-        ).otherwise(random_part(hit, CODE_CHARS, window, CODE_BITS))
+        ).otherwise(bind(bits, lambda least: random_part(hit, CODE_CHARS, window, least)))
         return bind(part, lambda p: F.struct(
             (span["start"] + p["first"]).alias("start"), span["kind"].alias("kind"), (span["start"] + p["last"]).alias("end")
         ))
