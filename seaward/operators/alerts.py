@@ -2,7 +2,7 @@
 
 Replies are parsed JVM-side with ``try_parse_json`` into a variant, and each key is
 typed with ``schema_of_variant``: a missing key reads as SQL null, a JSON null as
-``VOID`` and text as ``STRING``.  No Python runs per row.  The variant parser differs
+``VOID`` and text as ``STRING``.  No Python runs per row, and each reply is parsed once.  The variant parser differs
 from a strict JSON parser in two corner cases: it accepts text after a complete value
 and rejects an object that repeats a key.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seaward import schema as S
+from seaward.functions.reuse import once
 from seaward.functions.text import clean_reply, keyword_hub, strip_ws
 from seaward.operators.dedup import distinct_alerts
 
@@ -29,41 +30,43 @@ def _key_kind(value: Column, is_object: Column) -> Column:
     )
 
 
-def _only_value(text: str) -> Column:
+def _only_value(text: Column) -> Column:
     """The JSON value that makes up the whole text; null if anything else stands there.
 
     The parser stops after the first value, so text behind it would pass.  Inside brackets
     and inside braces it breaks one of the two at least, whatever it is."""
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"r":'), F.col(text), F.lit("}")))
-    single = named.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(single, F.variant_get(listed, "$[0]", "variant"))
-
-
-def parse_reply(alerts: DataFrame, reply_col: str = "model_reply") -> DataFrame:
-    """Add the parse state of each reply: ``_type_kind``, ``_type_value``,
-    ``_hub_kind``, ``_hub_value`` (kinds as in ``_key_kind``).
-
-    The reply is cleaned and parsed once into a column, and each key is read once from
-    it, so the regular expressions and the parser run once per row."""
-    parsed = alerts.withColumn("_clean", clean_reply(F.col(reply_col))).withColumn("_parsed", _only_value("_clean")).drop("_clean")
-    keyed = parsed.withColumns(
-        {
-            "_is_object": F.coalesce(
-                F.startswith(F.schema_of_variant(F.col("_parsed")), F.lit("OBJECT<")), F.lit(False)
-            ),
-            "_type": F.variant_get(F.col("_parsed"), "$.disruption_type", "variant"),
-            "_hub": F.variant_get(F.col("_parsed"), "$.affected_hub", "variant"),
-        }
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}")))
+    return once(
+        listed,
+        lambda values: F.when(
+            named.isNotNull() & F.variant_get(values, "$[1]", "variant").isNull(),
+            F.variant_get(values, "$[0]", "variant"),
+        ),
     )
-    return keyed.withColumns(
-        {
-            "_type_kind": _key_kind(F.col("_type"), F.col("_is_object")),
-            "_type_value": F.try_variant_get(F.col("_type"), "$", "string"),
-            "_hub_kind": _key_kind(F.col("_hub"), F.col("_is_object")),
-            "_hub_value": F.try_variant_get(F.col("_hub"), "$", "string"),
-        }
-    ).drop("_parsed", "_is_object", "_type", "_hub")
+
+
+def reply_state(reply: Column) -> Column:
+    """How a reply parses, as one struct: ``type_kind`` and ``hub_kind`` (see ``_key_kind``)
+    and the texts ``type_value`` and ``hub_value``."""
+
+    def keys(parsed: Column) -> Column:
+        is_object = F.coalesce(F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT<")), F.lit(False))
+        return F.struct(
+            is_object.alias("is_object"),
+            F.variant_get(parsed, "$.disruption_type", "variant").alias("type"),
+            F.variant_get(parsed, "$.affected_hub", "variant").alias("hub"),
+        )
+
+    def state(key: Column) -> Column:
+        return F.struct(
+            _key_kind(key["type"], key["is_object"]).alias("type_kind"),
+            F.try_variant_get(key["type"], "$", "string").alias("type_value"),
+            _key_kind(key["hub"], key["is_object"]).alias("hub_kind"),
+            F.try_variant_get(key["hub"], "$", "string").alias("hub_value"),
+        )
+
+    return once(clean_reply(reply), lambda text: once(_only_value(text), lambda parsed: once(keys(parsed), state)))
 
 
 def with_alert_fields(
@@ -76,25 +79,28 @@ def with_alert_fields(
     'Unknown' with no scan, text is used stripped, null or non-text goes to the scan.
     An absent, unparsable or non-object reply gives 'Unknown' and the scan.
     """
+
+    def fields(read: Column) -> Column:
+        state, keyword = read["state"], read["keyword"]
+        type_kind, hub_kind = state["type_kind"], state["hub_kind"]
+        from_model = type_kind.isin("missing", "str") & hub_kind.isin("missing", "str")
+        unknown = F.lit("Unknown")
+        model_hub = F.when(hub_kind == "str", strip_ws(state["hub_value"])).otherwise(unknown)
+        return F.struct(
+            F.when(type_kind == "str", strip_ws(state["type_value"])).otherwise(unknown).alias("disruption_type"),
+            F.when(from_model, model_hub).otherwise(keyword).alias("affected_hub"),
+            F.when(from_model, F.lit("model"))
+            .when(keyword != unknown, F.lit("keyword"))
+            .otherwise(F.lit("none"))
+            .alias("hub_source"),
+            keyword.alias("keyword_hub"),
+        )
+
     scan = keyword_hub(F.col("disruption_alert"), hubs)
-    staged = parse_reply(alerts, reply_col).withColumn("keyword_hub", scan)
-    type_kind, hub_kind = F.col("_type_kind"), F.col("_hub_kind")
-    type_read = type_kind.isin("missing", "str")
-    hub_from_model = type_read & hub_kind.isin("missing", "str")
-    return staged.withColumns(
-        {
-            "disruption_type": F.when(type_kind == "str", strip_ws(F.col("_type_value"))).otherwise(
-                F.lit("Unknown")
-            ),
-            "affected_hub": F.when(
-                hub_from_model,
-                F.when(hub_kind == "str", strip_ws(F.col("_hub_value"))).otherwise(F.lit("Unknown")),
-            ).otherwise(F.col("keyword_hub")),
-            "hub_source": F.when(hub_from_model, F.lit("model"))
-            .when(F.col("keyword_hub") != F.lit("Unknown"), F.lit("keyword"))
-            .otherwise(F.lit("none")),
-        }
-    ).drop("_type_kind", "_type_value", "_hub_kind", "_hub_value")
+    read = F.struct(reply_state(F.col(reply_col)).alias("state"), scan.alias("keyword"))
+    found = alerts.withColumn("_fields", once(read, fields))
+    names = ["keyword_hub", "disruption_type", "affected_hub", "hub_source"]
+    return found.withColumns({name: F.col(f"_fields.{name}") for name in names}).drop("_fields")
 
 
 def match_hub_keyword(alerts: DataFrame, hubs: Sequence[str] = S.HUB_KEYWORDS) -> DataFrame:
@@ -114,8 +120,8 @@ def extract_alert_fields(alerts: DataFrame, hubs: Sequence[str] = S.HUB_KEYWORDS
 
 def reply_parse_outcomes(alerts: DataFrame) -> DataFrame:
     """How each distinct alert's stored reply parses, and whether it was code-fenced."""
-    rows = parse_reply(distinct_alerts(alerts.select("alert_id", "model_reply")))
-    t, h = F.col("_type_kind"), F.col("_hub_kind")
+    rows = distinct_alerts(alerts.select("alert_id", "model_reply")).withColumn("_state", reply_state(F.col("model_reply")))
+    t, h = F.col("_state.type_kind"), F.col("_state.hub_kind")
     outcome = (
         F.when(F.col("model_reply").isNull(), F.lit("no_reply"))
         .when(t == "fail", F.lit("not_object"))

@@ -96,7 +96,8 @@ def draft_plans(limited: DataFrame, plan_replies: DataFrame, mode_col: str = "fu
     top = F.get(F.col("routes"), 0)
     units = F.coalesce(top["total_units"].cast("string"), F.lit("all"))
     divert = F.format_string(
-        DIVERT_TOP_ROUTE_TEMPLATE, units, render(F.col("affected_hub")), render(top["destination_port"])
+        DIVERT_TOP_ROUTE_TEMPLATE, units, render(F.col("affected_hub")),
+        F.coalesce(top["destination_port"], F.lit("alternate port")),
     )
     plan = (
         F.when(count == 0, F.lit(HALT_ALL_PLAN))

@@ -174,7 +174,7 @@ SELECT *,
        WHEN {mode} THEN coalesce(pr, fr,
          'EMERGENCY: Divert ' || coalesce(routes[1].total_units::VARCHAR, 'all')
          || ' units from ' || coalesce(affected_hub, '') || ' → '
-         || coalesce(routes[1].destination_port, '') || ' via air freight immediately.')
+         || coalesce(routes[1].destination_port, 'alternate port') || ' via air freight immediately.')
        ELSE coalesce(fr, '{HALT_PARTIAL}') END AS routing_plan,
   CASE WHEN route_count = 0 THEN 'halt_all'
        WHEN {mode} AND pr IS NOT NULL THEN 'primary-llm'
