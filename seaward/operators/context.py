@@ -8,6 +8,8 @@ its measured size allows, and otherwise splits a hot hub's partition in the join
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,19 +17,20 @@ from pyspark.sql import types as T
 from seaward import schema as S
 
 
-def route_context(ranked_routes: DataFrame) -> DataFrame:
-    """Per hub: its ranked routes as an ordered record list, the count and the JSON.
+def route_context(ranked_routes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per hub (and value of the columns ``within``): its ranked routes as an ordered record list, the count and the JSON.
 
     ``ranked_routes`` is ``top_routes_per_hub`` output; each hub holds at most k rows,
     so the per-hub list is bounded.
     """
     record = F.struct(*[F.col(c) for c in S.ROUTE_FIELDS])
-    packed = ranked_routes.groupBy("origin_port").agg(
+    packed = ranked_routes.groupBy("origin_port", *within).agg(
         F.sort_array(F.collect_list(F.struct(F.col("route_rank"), record.alias("r")))).alias("_ranked")
     )
     routes = F.transform(F.col("_ranked"), lambda x: x["r"])
     return packed.select(
         "origin_port",
+        *within,
         routes.alias("routes"),
         F.size(routes).cast("int").alias("route_count"),
         routes_json(routes).alias("routes_json"),
@@ -44,16 +47,20 @@ def empty_routes() -> Column:
     return F.array().cast(T.ArrayType(S.ROUTE_RECORD))
 
 
-def attach_routes(classified: DataFrame, context: DataFrame) -> DataFrame:
-    """Give each alert the route list of the hub equal to its affected_hub; an alert
-    with no such hub keeps an empty list.  No alert is dropped or repeated (the context
-    has one row per hub)."""
-    ctx = context.select(F.col("origin_port").alias("_hub"), F.col("routes").alias("_routes"))
-    joined = classified.join(ctx, classified["affected_hub"] == ctx["_hub"], "left")
+def attach_routes(
+    classified: DataFrame, context: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    """Give each alert the route list of the hub equal to its affected_hub (and with equal
+    columns ``within``); an alert with no such hub keeps an empty list.  No alert is dropped
+    or repeated (the context has one row per hub)."""
+    ctx = context.select(
+        F.col("origin_port").alias("affected_hub"), *within, F.col("routes").alias("_routes")
+    )
+    joined = classified.join(ctx, ["affected_hub", *within], "left")
     routes = F.coalesce(F.col("_routes"), empty_routes())
     return joined.withColumn("routes", routes).withColumn(
         "route_count", F.size("routes").cast("int")
-    ).drop("_hub", "_routes")
+    ).drop("_routes")
 
 
 def limit_context(

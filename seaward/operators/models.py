@@ -10,9 +10,12 @@ before reusing them: a re-run task calls the models again.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,3 +122,60 @@ def call_models(
     return prompts.repartition(tasks, "prompt").mapInPandas(
         answer, "prompt string, reply string, model_name string, error string"
     )
+
+
+_TRY = [("attempt", pa.int32()), ("model_name", pa.string()), ("reply", pa.string()), ("error", pa.string()), ("latency_ms", pa.int64())]
+_RUN = pa.schema(
+    [("alert_id", pa.int64()), ("full_context", pa.bool_()), ("started_at", pa.timestamp("us")), ("seconds", pa.float64()),
+     ("reply", pa.string()), ("model_name", pa.string()), ("tries", pa.list_(pa.struct(_TRY)))]
+)
+RUN_CALLS = (
+    "alert_id long, full_context boolean, started_at timestamp_ntz, seconds double, reply string, model_name string, "
+    "tries array<struct<attempt:int,model_name:string,reply:string,error:string,latency_ms:long>>"
+)
+
+
+def timed_plan_calls(
+    prompts: DataFrame, full: Sequence[Model], degraded: Sequence[Model], tasks: int = 8
+) -> DataFrame:
+    """Plan each alert in both modes with live models and record every try.
+
+    ``prompts`` has one row per alert: alert_id, ``degraded_prompt`` and ``full_prompt``; a null
+    prompt makes no call.  In each mode the models are tried in order until one answers; an
+    error, or a reply that is no text, counts as a failed try.  Two rows per alert come out:
+    when planning started (UTC), how many seconds its tries took together, the reply that
+    counts, and all tries, numbered through both modes.  Times are measured around each call.
+    """
+    modes = ((False, "degraded_prompt", list(degraded)), (True, "full_prompt", list(full)))
+
+    def planned(row: dict, mode: bool, prompt: str | None, models: list[Model], made: int) -> dict:
+        run = {"alert_id": row["alert_id"], "full_context": mode, "seconds": 0.0, "tries": []}
+        run["started_at"] = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        for name, call in models if prompt is not None else []:
+            reply = error = None
+            start = time.perf_counter()
+            try:
+                reply = call(prompt)
+                if reply is not None and not isinstance(reply, str):
+                    reply, error = None, f"reply is no text but {type(reply).__name__}"
+            except Exception as failure:
+                error = f"{type(failure).__name__}: {failure}"
+            took = time.perf_counter() - start
+            run["seconds"] += took
+            run["tries"].append({"attempt": made + len(run["tries"]) + 1, "model_name": name, "reply": reply,
+                                 "error": error, "latency_ms": round(took * 1000)})
+            if reply is not None:
+                run |= {"reply": reply, "model_name": name}
+                break
+        return run
+
+    def record(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                runs: list[dict] = []
+                for mode, prompt, models in modes:
+                    runs.append(planned(row, mode, row[prompt], models, sum(len(r["tries"]) for r in runs)))
+                yield pa.RecordBatch.from_pylist(runs, _RUN)
+
+    spread = prompts.select("alert_id", "degraded_prompt", "full_prompt").repartition(tasks, "alert_id")
+    return spread.mapInArrow(record, RUN_CALLS)

@@ -6,6 +6,8 @@ except the join of logged plan replies, which is keyed by alert_id like the aler
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,15 +84,20 @@ def build_prompts(rows: DataFrame, kind: str, k: int = S.DEFAULT_TOP_ROUTES) ->
     return rows.select("alert_id", F.lit(kind).alias("kind"), prompt_for(kind, k).alias("prompt"))
 
 
-def draft_plans(limited: DataFrame, plan_replies: DataFrame, mode_col: str = "full_context") -> DataFrame:
+def draft_plans(
+    limited: DataFrame,
+    plan_replies: DataFrame,
+    mode_col: str = "full_context",
+    on: Sequence[str] = ("alert_id",),
+) -> DataFrame:
     """Add routing_plan and plan_source.
 
-    ``plan_replies`` holds per alert ``primary_reply`` and ``fallback_reply`` (see
-    ``models.model_successes``).  No routes: halt everything.  Full context: the primary
+    ``plan_replies`` holds per alert (or other key ``on``) ``primary_reply`` and
+    ``fallback_reply`` (see ``models.model_successes``).  No routes: halt everything.  Full context: the primary
     model's reply, else the fallback's, else a diversion of the top route.  Degraded:
     only the fallback model's reply counts, else a halt pending full data.
     """
-    rows = limited.join(plan_replies, "alert_id", "left")
+    rows = limited.join(plan_replies, list(on), "left")
     full, count = F.col(mode_col), F.col("route_count")
     primary, fallback = strip_ws(F.col("primary_reply")), strip_ws(F.col("fallback_reply"))
     top = F.get(F.col("routes"), 0)

@@ -9,6 +9,8 @@ group limit before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,14 +104,17 @@ def ranked_port_status_report(rollup: DataFrame) -> DataFrame:
     return _number_report(rollup, order, "report_rank")
 
 
-def top_routes_per_hub(routes: DataFrame, k: int = S.DEFAULT_TOP_ROUTES) -> DataFrame:
-    """The k largest routes of every non-null origin, with ``route_rank`` from 1."""
-    window = Window.partitionBy("origin_port").orderBy(*route_order(include_origin=False))
+def top_routes_per_hub(
+    routes: DataFrame, k: int = S.DEFAULT_TOP_ROUTES, within: Sequence[str] = ()
+) -> DataFrame:
+    """The k largest routes of every non-null origin, with ``route_rank`` from 1; ranked
+    separately for each value of the columns ``within``, which are kept."""
+    window = Window.partitionBy("origin_port", *within).orderBy(*route_order(include_origin=False))
     ranked = routes.filter(F.col("origin_port").isNotNull()).withColumn(
         "route_rank", F.row_number().over(window).cast("int")
     )
     return ranked.filter(F.col("route_rank") <= int(k)).select(
-        "origin_port", "route_rank", *S.ROUTE_FIELDS[1:]
+        "origin_port", *within, "route_rank", *S.ROUTE_FIELDS[1:]
     )
 
 

@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seaward import schema as S
+from seaward.functions.times import micros
 from seaward.operators.dedup import distinct_shipments, distinct_updates
 from seaward.operators.filters import recent_columns
 
-# Wall-clock origin for event times, independent of the session time zone.
-_EPOCH = "1970-01-01 00:00:00"
-
 UPDATABLE = ["status", "eta_date", "route_risk_score", "disruption_flag"]
 
 
@@ -57,10 +55,6 @@ def unmatched_updates(shipments: DataFrame, updates: DataFrame) -> DataFrame:
     return distinct_updates(updates).join(known, "shipment_id", "left_anti").select(*S.UPDATE_COLUMNS)
 
 
-def _micros(ts: str):
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(ts))
-
-
 def later_min_received(updates: DataFrame) -> DataFrame:
     """Add ``_later_min_received``: the earliest received_at among updates of the same
     shipment with a strictly later event_time (null when there is none).
@@ -71,7 +65,7 @@ def later_min_received(updates: DataFrame) -> DataFrame:
     per shipment), and the two combine.  Equal event times always fall in the same hour,
     so "strictly later" holds across hours.
     """
-    sliced = updates.withColumn("_t", _micros("event_time")).withColumn(
+    sliced = updates.withColumn("_t", micros("event_time")).withColumn(
         "_slice", F.floor(F.col("_t") / F.lit(3_600_000_000))
     )
     within = Window.partitionBy("shipment_id", "_slice").orderBy(F.col("_t").desc()).rangeBetween(

@@ -2,8 +2,8 @@
 
 Rules are checked in a fixed order and a row's reason is the first rule it breaks.
 Ports are matched exactly (case, spaces and invisible characters count) by joining the
-port list, broadcast after its size is checked, so the shipments (skewed toward a few
-origins) are never shuffled by port.
+port list; adaptive execution broadcasts it when its measured size is small, and otherwise
+splits the partitions of frequent ports.
 """
 
 from __future__ import annotations
@@ -118,3 +118,20 @@ def off_form_values(shipments: DataFrame, ports: DataFrame) -> DataFrame:
     return matched.select(
         "column_name", "value", "shipments", F.col("canonical").alias("canonical_match")
     )
+
+
+def repair_text(shipments: DataFrame, ports: DataFrame) -> DataFrame:
+    """Replace off-form port, vessel and status text by the canonical value it normalises to,
+    and add ``repaired``: the names of the columns changed.  Text without such a value, nulls
+    and all other columns stay."""
+    names = ports.select(normalize_form(F.col("port_name")).alias("_key"), F.col("port_name").alias("_name")).distinct()
+    rows = shipments
+    for column in ("origin_port", "destination_port"):
+        match = names.toDF(f"_key_{column}", f"_new_{column}")
+        rows = rows.join(match, normalize_form(F.col(column)) == F.col(f"_key_{column}"), "left")
+    for column, canonical in (("vessel_type", S.VESSEL_TYPES), ("status", S.STATUSES)):
+        form = normalize_form(F.col(column))
+        rows = rows.withColumn(f"_new_{column}", F.coalesce(*[F.when(form == value.lower(), value) for value in canonical]))
+    mended = {c: F.coalesce(f"_new_{c}", c) for c in ("origin_port", "destination_port", "vessel_type", "status")}
+    changed = F.array_compact(F.array(*[F.when(value != F.col(c), c) for c, value in mended.items()]))
+    return rows.withColumn("repaired", changed).withColumns(mended).select(*shipments.columns, "repaired")

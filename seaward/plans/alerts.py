@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seaward import schema as S
 from seaward.functions.text import REPLY_FENCE_CHARS, WHITESPACE_CLASS
 from seaward.operators import alerts as ops
+from seaward.operators import incidents
 from seaward.operators.dedup import distinct_alerts as distinct_alert_rows
 from seaward.sources.tables import read_alerts
 
@@ -15,8 +18,10 @@ def distinct_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_alert_rows(read_alerts(spark, tables_dir))
 
 
-def match_hub_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.match_hub_keyword(read_alerts(spark, tables_dir))
+def match_hub_keyword(
+    spark: SparkSession, tables_dir: str, hubs: Sequence[str] = S.HUB_KEYWORDS
+) -> DataFrame:
+    return ops.match_hub_keyword(read_alerts(spark, tables_dir), hubs)
 
 
 def extract_alert_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,6 +36,11 @@ def alerted_hubs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.alerted_hubs(read_alerts(spark, tables_dir))
 
 
+def alert_incidents(spark: SparkSession, tables_dir: str, gap_hours: float = 24) -> DataFrame:
+    """Alerts of the same type at the same hub, joined to incidents while they keep coming."""
+    return incidents.alert_incidents(read_alerts(spark, tables_dir), gap_hours)
+
+
 def model_keyword_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.model_keyword_agreement(read_alerts(spark, tables_dir))
 
@@ -133,3 +143,15 @@ SELECT c.source, count(*) AS alerts,
        count(*) FILTER (WHERE c.hub_source = 'keyword') AS hub_from_keyword,
        count(*) FILTER (WHERE c.affected_hub = 'Unknown') AS hub_unknown
 FROM c JOIN o ON c.alert_id = o.alert_id GROUP BY c.source"""
+
+ALERT_INCIDENTS_SQL = f"""
+WITH a AS (SELECT * FROM ({CLASSIFIED_ALERTS_SQL}) WHERE affected_hub <> 'Unknown'),
+g AS (SELECT *, lag(raised_at) OVER w AS before FROM a
+      WINDOW w AS (PARTITION BY affected_hub, disruption_type ORDER BY raised_at, alert_id)),
+n AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR raised_at > before + INTERVAL 24 HOUR)
+        OVER (PARTITION BY affected_hub, disruption_type ORDER BY raised_at, alert_id) AS incident
+      FROM g)
+SELECT affected_hub AS hub, disruption_type, min(raised_at) AS detected_at,
+       max(raised_at) AS last_raised_at, count(*) AS alerts,
+       coalesce(list_sort(list(DISTINCT source) FILTER (WHERE source IS NOT NULL)), []) AS sources
+FROM n GROUP BY affected_hub, disruption_type, incident"""

@@ -10,7 +10,8 @@ model twice for the same stored result.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from seaward.functions.text import strip_ws
 from seaward.operators import context as ctx
 from seaward.operators.alerts import with_alert_fields
 from seaward.operators.dedup import distinct_alerts
-from seaward.operators.models import Model, call_models
-from seaward.operators.planning import apply_guardrail, draft_plans, prompt_for
+from seaward.operators.models import Model, call_models, timed_plan_calls
+from seaward.operators.planning import apply_guardrail, cost_impact, draft_plans, guardrail_passed, prompt_for
 from seaward.operators.triage import TRIAGE_COLUMNS, attach_hub_routes
 from seaward.sources.sinks import write_parquet
 from seaward.sources.tables import read_alerts, read_shipments
@@ -164,3 +165,85 @@ def triage_with_models(
     result_path = os.path.join(target, "triaged")
     write_parquet(gated.withColumn("routes_json", ctx.routes_json(F.col("routes"))).select(*TRIAGE_COLUMNS), result_path)
     return spark.read.parquet(result_path)
+
+
+RECORDED_COLUMNS = [
+    "run_id",
+    "alert_id",
+    "full_context",
+    "started_at",
+    "db_latency",
+    "inference_time",
+    "throughput",
+    "route_count",
+    "cost_impact",
+    "routing_plan",
+    "plan_source",
+    "guardrail_passed",
+]
+
+
+def record_triage_runs(
+    spark: SparkSession,
+    tables_dir: str,
+    models: Mapping[str, Callable[[str], str]],
+    target_dir: str | None = None,
+    tasks: int = 8,
+) -> DataFrame:
+    """Triage every alert in both modes with live planning models, and measure each run.
+
+    ``models`` maps ``primary-llm`` and ``fallback-llm`` to callables.  Full context tries
+    both in this order, degraded context only the fallback; without routes none is called.
+    One job fetches the routes of all alerts, so its duration is the fetch time of each run;
+    planning time is measured around the run's own calls.  Stored under ``target_dir`` (a
+    fresh folder by default): ``triage_runs`` and ``model_replies``, in the form of the tables
+    of these names, and ``recorded``, which is returned.
+    """
+    target = target_dir or run_dir(spark, "recorded-runs")
+    path = lambda name: os.path.join(target, name)
+    shipments = read_shipments(spark, tables_dir)
+    n_rows = shipments.count()
+    start = time.perf_counter()
+    alerts = distinct_alerts(read_alerts(spark, tables_dir)).drop("full_context")
+    attached = attach_hub_routes(with_alert_fields(alerts), shipments)
+    both = attached.withColumn("full_context", F.explode(F.array(F.lit(False), F.lit(True))))
+    limited = _staged(spark, ctx.limit_context(both), path("context"))
+    fetched = time.perf_counter() - start
+
+    def prompt(mode: bool, kind: str):
+        asked = (F.col("full_context") == F.lit(mode)) & (F.col("route_count") > 0)
+        return F.max(F.when(asked, prompt_for(kind)))
+
+    prompts = limited.groupBy("alert_id").agg(
+        prompt(False, "partial").alias("degraded_prompt"), prompt(True, "grounded").alias("full_prompt")
+    )
+    order = [(name, models[name]) for name in (S.PRIMARY_MODEL, S.FALLBACK_MODEL)]
+    calls = _staged(spark, timed_plan_calls(prompts, order, order[1:], tasks), path("calls"))
+
+    tries = calls.select("alert_id", F.explode("tries").alias("t")).select("alert_id", "t.*")
+    write_parquet(
+        tries.select(
+            # An alert has three tries at most.
+            (F.col("alert_id") * 4 + F.col("attempt")).alias("reply_id"), "alert_id", F.lit("plan").alias("step"),
+            "model_name", "attempt", "reply", "error", "latency_ms",
+        ),
+        path("model_replies"),
+    )
+    reply_of = lambda name: F.when(F.col("model_name") == F.lit(name), F.col("reply"))
+    replies = calls.select(
+        "alert_id", "full_context", "started_at", F.round("seconds", 2).alias("inference_time"),
+        reply_of(S.PRIMARY_MODEL).alias("primary_reply"), reply_of(S.FALLBACK_MODEL).alias("fallback_reply"),
+    )
+    drafted = draft_plans(limited, replies, on=["alert_id", "full_context"])
+    measured = drafted.withColumns(
+        {
+            "run_id": F.col("alert_id") * 2 + F.col("full_context").cast("long"),
+            "db_latency": F.lit(round(fetched, 2)),
+            "throughput": F.lit(int(n_rows / fetched)).cast("long"),
+            "accuracy": F.lit(None).cast("double"),
+            "guardrail_passed": guardrail_passed(),
+        }
+    )
+    recorded = _staged(spark, cost_impact(measured).select(*RECORDED_COLUMNS, "accuracy"), path("recorded"))
+    write_parquet(recorded.select(*S.RUN_COLUMNS), path("triage_runs"))
+    return recorded.select(*RECORDED_COLUMNS)

@@ -71,6 +71,35 @@ def load_shipments(
     return stored
 
 
+def repair_shipments(
+    spark: SparkSession,
+    tables_dir: str,
+    table: str = "seaward_repair.shipments",
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Mend the text of quarantined shipments and add those that are valid then to the clean
+    ``table``, which is loaded first if it doesn't exist.
+
+    Those that still break a rule are stored in ``quarantine`` inside ``work_dir``, with the
+    reason that now applies.  Shipments already in the table aren't added, so the job can be
+    run again, also after a stop while it was adding.  Returns the repaired shipments.
+    """
+    work = work_dir or run_dir(spark, "repair")
+    if not spark.catalog.tableExists(table):
+        load_shipments(spark, tables_dir, table, work_dir and os.path.join(work_dir, "load"))
+    ports = read_ports(spark, tables_dir)
+    invalid = validation.shipment_quarantine(read_shipments(spark, tables_dir), ports).drop("reason")
+    checked = os.path.join(work, "checked")
+    write_parquet(validation.with_reason(validation.repair_text(invalid, ports), ports), checked)
+    staged = spark.read.parquet(checked)
+    write_parquet(staged.filter(F.col("reason").isNotNull()), os.path.join(work, "quarantine"))
+    repaired = staged.filter(F.col("reason").isNull()).select(*S.SHIPMENT_COLUMNS, "repaired")
+    stored = spark.read.table(table).select("shipment_id")
+    added = repaired.join(stored, "shipment_id", "left_anti").select(*S.SHIPMENT_COLUMNS)
+    added.write.mode("append").format("parquet").saveAsTable(table)
+    return repaired
+
+
 def write_shipments(
     spark: SparkSession,
     tables_dir: str,
@@ -249,6 +278,23 @@ SELECT off.column_name, off.value, off.shipments, k.canonical AS canonical_match
 FROM off LEFT JOIN canon k
   ON k.column_name = off.column_name AND {_normal('k.canonical')} = {_normal('off.value')}"""
 
+_CANONICAL = f"""
+SELECT value, column_name, canonical_match FROM ({OFF_FORM_VALUES_SQL}) WHERE canonical_match IS NOT NULL"""
+
+_MENDED = ["origin_port", "destination_port", "vessel_type", "status"]
+_MATCHES = " ".join(
+    f"LEFT JOIN m AS m_{c} ON m_{c}.column_name = '{c}' AND m_{c}.value = q.{c}" for c in _MENDED
+)
+
+REPAIR_SHIPMENTS_SQL = f"""
+WITH q AS (SELECT * EXCLUDE (reason) FROM ({SHIPMENT_QUARANTINE_SQL})), m AS ({_CANONICAL}),
+shipments AS (
+  SELECT q.* REPLACE ({", ".join(f"coalesce(m_{c}.canonical_match, q.{c}) AS {c}" for c in _MENDED)}),
+         list_filter([{", ".join(f"CASE WHEN m_{c}.value IS NOT NULL THEN '{c}' END" for c in _MENDED)}],
+                     lambda c: c IS NOT NULL) AS repaired
+  FROM q {_MATCHES})
+SELECT * EXCLUDE (reason) FROM ({_CHECKED}) WHERE reason IS NULL"""
+
 INCREMENTAL_SHIPMENT_LOAD_SQL = """
 SELECT DISTINCT * FROM shipments WHERE recorded_at > TIMESTAMP '2025-03-01 00:00:00'"""
 

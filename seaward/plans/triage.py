@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seaward import schema as S
 from seaward.operators import context as ctx
-from seaward.operators import models, planning
+from seaward.operators import grounding, models, planning
 from seaward.operators import triage as ops
 from seaward.operators.planning import DIVERT_ALL_PLAN as DIVERT_ALL
 from seaward.operators.planning import HALT_ALL_PLAN as HALT_ALL
@@ -18,7 +18,7 @@ from seaward.operators.runs import guardrail_summary as summarize_guardrail
 from seaward.plans.alerts import CLASSIFIED_ALERTS_SQL, strip_sql
 from seaward.plans.reports import TOP_ROUTES_PER_HUB_SQL
 from seaward.sources.sinks import write_parquet
-from seaward.sources.tables import read_alerts, read_model_replies, read_shipments
+from seaward.sources.tables import read_alerts, read_model_replies, read_ports, read_shipments
 from seaward.sources.workspace import run_dir
 
 ROUTE_CONTEXT_COLUMNS = ["alert_id", "affected_hub", "full_context", "routes", "route_count"]
@@ -28,16 +28,24 @@ def _attached(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.attached_alerts(read_alerts(spark, tables_dir), read_shipments(spark, tables_dir))
 
 
-def _triaged(spark: SparkSession, tables_dir: str) -> DataFrame:
+def triaged(spark: SparkSession, tables_dir: str, **rules) -> DataFrame:
+    """``operators.triage.triage`` over the stored tables; ``rules`` are its parameters."""
     return ops.triage(
         read_alerts(spark, tables_dir),
         read_shipments(spark, tables_dir),
         read_model_replies(spark, tables_dir),
+        **rules,
     )
 
 
-def route_context(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.hub_route_context(read_shipments(spark, tables_dir))
+def route_context(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: str = S.DEFAULT_AS_OF,
+    days: int = S.DEFAULT_DAYS,
+    k: int = S.DEFAULT_TOP_ROUTES,
+) -> DataFrame:
+    return ops.hub_route_context(read_shipments(spark, tables_dir), as_of, days, k)
 
 
 def attach_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +80,7 @@ def build_prompts(spark: SparkSession, tables_dir: str, kind: str = "grounded")
 
 
 def draft_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _triaged(spark, tables_dir).select(
+    return triaged(spark, tables_dir).select(
         "alert_id", "full_context", "route_count", "routing_plan", "plan_source"
     )
 
@@ -86,24 +94,40 @@ def apply_guardrail(
     )
 
 
-def triage_alerts(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+def triage_alerts(
+    spark: SparkSession,
+    tables_dir: str,
+    target_dir: str | None = None,
+    as_of: str = S.DEFAULT_AS_OF,
+    days: int = S.DEFAULT_DAYS,
+    k: int = S.DEFAULT_TOP_ROUTES,
+    degraded_k: int = S.DEFAULT_DEGRADED_K,
+    min_routes: int = S.DEFAULT_MIN_ROUTES,
+) -> DataFrame:
     """Grounded triage job: writes the triaged table and its audit log under
     ``target_dir`` (a fresh folder in the shared folder by default) and returns the
     triaged table as stored."""
     target = target_dir or run_dir(spark, "triage")
     triaged_path = os.path.join(target, "triaged")
-    write_parquet(_triaged(spark, tables_dir).select(*ops.TRIAGE_COLUMNS), triaged_path)
+    rows = triaged(spark, tables_dir, as_of=as_of, days=days, k=k, degraded_k=degraded_k, min_routes=min_routes)
+    write_parquet(rows.select(*ops.TRIAGE_COLUMNS), triaged_path)
     stored = spark.read.parquet(triaged_path)
     write_parquet(planning.audit_log(stored), os.path.join(target, "audit_log"))
     return stored.select(*ops.TRIAGE_COLUMNS)
 
 
 def audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return planning.audit_log(_triaged(spark, tables_dir))
+    return planning.audit_log(triaged(spark, tables_dir))
 
 
 def guardrail_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summarize_guardrail(_triaged(spark, tables_dir))
+    return summarize_guardrail(triaged(spark, tables_dir))
+
+
+def plan_grounding_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ports the models' plans name, and whether these were in their context."""
+    names = [row.port_name for row in read_ports(spark, tables_dir).select("port_name").distinct().collect()]
+    return grounding.plan_grounding_audit(triaged(spark, tables_dir), names)
 
 
 def dual_mode_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,6 +169,20 @@ FROM t GROUP BY origin_port"""
 
 
 
+_FIRST_OK = """
+SELECT alert_id, step, model_name, reply FROM (
+  SELECT *, row_number() OVER (PARTITION BY alert_id, step, model_name
+                               ORDER BY attempt, reply_id) AS rn
+  FROM (SELECT DISTINCT * FROM model_replies) WHERE reply IS NOT NULL AND error IS NULL)
+WHERE rn = 1"""
+
+_PLAN_REPLIES = f"""
+SELECT alert_id,
+  max(reply) FILTER (WHERE model_name = 'primary-llm') AS primary_reply,
+  max(reply) FILTER (WHERE model_name = 'fallback-llm') AS fallback_reply
+FROM ({_FIRST_OK}) WHERE step = 'plan' GROUP BY alert_id"""
+
+
 def _attached_sql(mode: str = "full_context") -> str:
     """Classified alerts with their hub's routes; ``mode_full`` doubles each alert."""
     doubled = mode == "mode_full"
@@ -165,8 +203,13 @@ FROM ({_attached_sql(mode)})"""
 
 
 def _drafted_sql(mode: str = "full_context") -> str:
+    return planned_sql(_limited_sql(mode), mode)
+
+
+def planned_sql(limited: str, mode: str = "full_context") -> str:
+    """Plans and gate of the alerts with routes that the statement ``limited`` selects."""
     return f"""
-WITH l AS ({_limited_sql(mode)}), p AS ({_PLAN_REPLIES}),
+WITH l AS ({limited}), p AS ({_PLAN_REPLIES}),
 j AS (SELECT l.*, {strip_sql('p.primary_reply')} AS pr, {strip_sql('p.fallback_reply')} AS fr
       FROM l LEFT JOIN p ON l.alert_id = p.alert_id)
 SELECT *,
@@ -184,19 +227,6 @@ SELECT *,
 FROM j"""
 
 
-_FIRST_OK = """
-SELECT alert_id, step, model_name, reply FROM (
-  SELECT *, row_number() OVER (PARTITION BY alert_id, step, model_name
-                               ORDER BY attempt, reply_id) AS rn
-  FROM (SELECT DISTINCT * FROM model_replies) WHERE reply IS NOT NULL AND error IS NULL)
-WHERE rn = 1"""
-
-_PLAN_REPLIES = f"""
-SELECT alert_id,
-  max(reply) FILTER (WHERE model_name = 'primary-llm') AS primary_reply,
-  max(reply) FILTER (WHERE model_name = 'fallback-llm') AS fallback_reply
-FROM ({_FIRST_OK}) WHERE step = 'plan' GROUP BY alert_id"""
-
 ATTACH_ROUTES_SQL = f"""
 SELECT alert_id, affected_hub, full_context, all_routes AS routes,
        available::INTEGER AS route_count
@@ -225,13 +255,13 @@ SELECT alert_id, full_context, route_count,
     AS guardrail_reason
 FROM ({_limited_sql()})"""
 
-_DRAFTED = _drafted_sql()
+DRAFTED_SQL = _drafted_sql()
 
 TRIAGE_ALERTS_SQL = f"""
 SELECT alert_id, raised_at, disruption_alert, full_context, disruption_type, affected_hub,
        hub_source, route_count, to_json(routes)::VARCHAR AS routes_json, routing_plan,
        plan_source, guardrail_passed
-FROM ({_DRAFTED})"""
+FROM ({DRAFTED_SQL})"""
 
 GUARDRAIL_SUMMARY_SQL = f"""
 SELECT affected_hub, full_context, count(*) AS alerts,
@@ -239,7 +269,7 @@ SELECT affected_hub, full_context, count(*) AS alerts,
        count(*) FILTER (WHERE plan_source IN ('halt_all', 'halt_partial')) AS halted,
        count(*) FILTER (WHERE plan_source IN ('primary-llm', 'fallback-llm')) AS model_plans,
        avg(route_count) AS mean_route_count
-FROM ({_DRAFTED}) GROUP BY affected_hub, full_context"""
+FROM ({DRAFTED_SQL}) GROUP BY affected_hub, full_context"""
 
 ENRICH_WITH_MODELS_SQL = """
 WITH r AS (SELECT DISTINCT * FROM model_replies),
@@ -287,7 +317,7 @@ def _log_line(seq: int, step: str, message: str) -> str:
     return f"SELECT alert_id, {seq} AS seq, '{step}' AS step, {message} AS message FROM d"
 
 
-AUDIT_LOG_SQL = "WITH d AS (" + _DRAFTED + ")\n" + "\nUNION ALL ".join(
+AUDIT_LOG_SQL = "WITH d AS (" + DRAFTED_SQL + ")\n" + "\nUNION ALL ".join(
     [
         _log_line(0, "classify", "'Classifying the alert.'"),
         _log_line(
@@ -317,3 +347,18 @@ SELECT alert_id, 'grounded' AS kind,
     'Hub: ' || coalesce(affected_hub, ''), 'Route count: ' || {_COUNT},
     'Routes: ' || coalesce(to_json(routes)::VARCHAR, ''), 'Task: {PROMPTS["grounded"][1]}') AS prompt
 FROM ({_limited_sql()})"""
+
+PLAN_GROUNDING_AUDIT_SQL = f"""
+WITH d AS (SELECT * FROM ({DRAFTED_SQL}) WHERE plan_source IN ('primary-llm', 'fallback-llm')),
+n AS (SELECT d.alert_id, list_sort(list(port_name)) AS named FROM d JOIN ports p
+      ON regexp_matches(d.routing_plan, '(^|[^\\p{{L}}\\p{{N}}])' || regexp_escape(p.port_name)
+                                        || '($|[^\\p{{L}}\\p{{N}}])', 'i')
+      GROUP BY d.alert_id),
+c AS (SELECT d.*, coalesce(named, []) AS named, [r.destination_port FOR r IN routes] AS given
+      FROM d LEFT JOIN n ON d.alert_id = n.alert_id)
+SELECT alert_id, full_context, plan_source,
+       [p FOR p IN named IF list_contains(given, p)] AS context_ports,
+       [p FOR p IN named IF NOT list_contains(given, p) AND p <> affected_hub] AS other_ports,
+       coalesce(list_contains(named, given[1]), false) AS names_top_port,
+       len([p FOR p IN named IF list_contains(given, p)]) > 0 AS grounded
+FROM c"""

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from seaward import schema as S
+from seaward.operators import history
 from seaward.operators import updates as ops
 from seaward.plans.reports import AVG_RISK_3_SQL, RECENT_SQL
 from seaward.operators.filters import recent_departures
@@ -29,6 +30,14 @@ def apply_shipment_updates(
     return spark.read.parquet(current)
 
 
+def shipment_history(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Store all versions of every shipment's state in ``history`` inside ``target_dir`` (a
+    fresh folder by default) and return the stored table."""
+    target = os.path.join(target_dir or run_dir(spark, "history"), "history")
+    write_parquet(history.shipment_history(read_shipments(spark, tables_dir), read_shipment_updates(spark, tables_dir)), target)
+    return spark.read.parquet(target)
+
+
 def unmatched_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.unmatched_updates(
         read_shipments(spark, tables_dir), read_shipment_updates(spark, tables_dir)
@@ -127,3 +136,21 @@ SELECT origin_port, destination_port, vessel_type, count(*) AS shipments,
        avg(slip) FILTER (WHERE slip > 0) AS mean_slip_days,
        max(slip)::INTEGER AS max_slip_days
 FROM j GROUP BY origin_port, destination_port, vessel_type"""
+
+_STATE = ops.UPDATABLE
+_MOMENT = "PARTITION BY shipment_id ORDER BY event_time NULLS FIRST"
+
+SHIPMENT_HISTORY_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM shipments), u AS (SELECT DISTINCT * FROM shipment_updates),
+m AS (SELECT shipment_id, NULL::TIMESTAMP AS event_time, {", ".join(_STATE)} FROM s
+      UNION ALL
+      SELECT shipment_id, event_time,
+             {", ".join(f"arg_max({f}, update_id) FILTER (WHERE {f} IS NOT NULL)" for f in _STATE)}
+      FROM u WHERE shipment_id IN (SELECT shipment_id FROM s) GROUP BY shipment_id, event_time),
+c AS (SELECT shipment_id, event_time, {", ".join(f"last_value({f} IGNORE NULLS) OVER w AS {f}" for f in _STATE)}
+      FROM m WINDOW w AS ({_MOMENT} ROWS UNBOUNDED PRECEDING)),
+d AS (SELECT *, {" OR ".join(f"{f} IS DISTINCT FROM lag({f}) OVER w" for f in _STATE)} AS changed
+      FROM c WINDOW w AS ({_MOMENT}))
+SELECT shipment_id, (row_number() OVER w - 1)::INTEGER AS version, event_time AS valid_from,
+       lead(event_time) OVER w AS valid_to, {", ".join(_STATE)}
+FROM d WHERE changed OR event_time IS NULL WINDOW w AS ({_MOMENT})"""

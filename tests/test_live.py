@@ -8,8 +8,10 @@ import sys
 
 from pyspark import cloudpickle
 
+from seaward import schema as S
 from seaward.operators.models import call_models
 from seaward.plans import live, triage
+from seaward.sources.tables import read_table
 from tests.conftest import tables_dir
 
 # Ship the made-up models in this module to the workers by value.
@@ -85,3 +87,49 @@ def test_calls_are_spread_over_tasks(spark):
     replies = call_models(prompts, "prompt", [("echo", task)], tasks=4).collect()
     assert len(replies) == 40
     assert {r.reply for r in replies} == {"0", "1", "2", "3"}
+
+
+def moody_planner(prompt):
+    # Made-up model: fails, says nothing or answers with something else than text by turns.
+    kind = len(prompt) % 4
+    if kind == 0:
+        raise TimeoutError("made-up timeout for the test")
+    return [None, 7, "  divert  "][kind - 1]
+
+
+def test_recorded_runs_keep_every_try(spark, scratch_dir):
+    folder = tables_dir("sf0.01")
+    models = {"primary-llm": moody_planner, "fallback-llm": fallback_planner}
+    runs = live.record_triage_runs(spark, folder, models, scratch_dir)
+    assert runs.columns == ["run_id", "alert_id", "full_context", "started_at", "db_latency", "inference_time", "throughput",
+                            "route_count", "cost_impact", "routing_plan", "plan_source", "guardrail_passed"]
+    rows = {(r.alert_id, r.full_context): r for r in runs.collect()}
+    expected = {(r.alert_id, r.mode_full): r for r in triage.dual_mode_triage(spark, folder).collect()}
+    assert rows.keys() == expected.keys() and len({r.run_id for r in rows.values()}) == len(rows)
+    tries = {}
+    stored = read_table(spark, os.path.join(scratch_dir, "model_replies"), S.MODEL_REPLIES).orderBy("alert_id", "attempt").collect()
+    assert len({t.reply_id for t in stored}) == len(stored)
+    for t in stored:
+        tries.setdefault(t.alert_id, []).append(t)
+    sources = set()
+    for (alert_id, full), run in rows.items():
+        made = tries.get(alert_id, [])
+        assert (run.route_count, run.guardrail_passed) == (expected[alert_id, full].route_count, expected[alert_id, full].guardrail_passed)
+        assert [t.attempt for t in made] == list(range(1, len(made) + 1))
+        sources.add(run.plan_source)
+        if run.route_count == 0:
+            assert run.plan_source == "halt_all" and not made and run.inference_time == 0
+        elif full:
+            assert [t.model_name for t in made[1:]] == ["primary-llm", "fallback-llm"][: len(made) - 1]
+            assert run.routing_plan == ("divert" if len(made) == 2 else "fallback plan")
+            assert len(made) == 2 or (made[1].reply is None and made[1].error != "")
+        else:
+            assert (made[0].model_name, run.plan_source) == ("fallback-llm", "fallback-llm")
+        base, rate = (12000, 15) if full and run.route_count else (145000, 750)
+        hundredths = round(run.db_latency * 100) + round(run.inference_time * 100)
+        assert run.cost_impact == base + hundredths * rate // 100
+        assert run.db_latency > 0 and run.inference_time >= 0 and run.throughput > 0
+    assert sources == {"halt_all", "primary-llm", "fallback-llm"}
+    assert any("TimeoutError" in (t.error or "") for t in stored) and any("no text" in (t.error or "") for t in stored)
+    kept = read_table(spark, os.path.join(scratch_dir, "triage_runs"), S.TRIAGE_RUNS)
+    assert kept.count() == len(rows) and kept.filter("accuracy IS NOT NULL").isEmpty()
