@@ -36,13 +36,19 @@ def current_shipments(shipments: DataFrame, changes: DataFrame) -> DataFrame:
 def merging_sink(shipments: DataFrame, work: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function that merges each micro-batch of updates into ``work/current``.
 
-    Updates that match no shipment go to ``work/unmatched``; one that is delivered again in a
-    later micro-batch is there once for each of the two.  A replayed micro-batch replaces
-    what it wrote before.
+    Updates that match no shipment go to ``work/unmatched``, each once, also when a later
+    micro-batch delivers it again.  A replayed micro-batch replaces what it wrote before.
     """
     changes = os.path.join(work, "changes")
     log_changes = batch_folder_sink(changes, latest_update_fields)
-    set_aside = batch_folder_sink(os.path.join(work, "unmatched"), lambda batch: unmatched_updates(shipments, batch))
+    unmatched = os.path.join(work, "unmatched")
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        rows = unmatched_updates(shipments, batch)
+        if batch_id > 0:
+            earlier = shipments.sparkSession.read.parquet(unmatched).filter(F.col("batch_id") < batch_id)
+            rows = rows.join(earlier.select("update_id"), "update_id", "left_anti").select(*rows.columns)
+        write_parquet(rows, os.path.join(unmatched, f"batch_id={batch_id}"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         log_changes(batch, batch_id)

@@ -102,7 +102,7 @@ def test_streaming_upsert_matches_batch(spark, scratch_dir):
         folder, "shipment_updates", scratch_dir, order="received_at, file_row_number")
     assert_same_rows(result, duck(folder), updates.APPLY_SHIPMENT_UPDATES_SQL)
     unmatched = spark.read.parquet(os.path.join(scratch_dir, "work", "unmatched"))
-    assert_same_rows(unmatched.drop("batch_id").distinct(), duck(folder), updates.UNMATCHED_UPDATES_SQL)
+    assert_same_rows(unmatched.drop("batch_id"), duck(folder), updates.UNMATCHED_UPDATES_SQL)
     merged = os.path.join(scratch_dir, "after-one-batch")
     first = spark.read.parquet(os.path.join(folder, "shipment_updates.parquet")).where("update_id % 3 = 0")
     upserts.merging_sink(read_shipments(spark, folder), merged)(first, 0)
