@@ -29,6 +29,8 @@ def connected(links: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         both = edges.union(edges.select("b", "a")).toDF("a", "b")
         least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), F.least("a", "m").alias("m"))
+        # Stored, so that the join deals out both sides anew and can split a hot node's rows.
+        least = kept(least, "smallest-neighbours")
         large = both.where("b > a").join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("m").alias("b"))
         # The link from a node to its own smallest neighbour stays with the smaller side.
         large = large.union(edges.groupBy("a").agg(F.min("b").alias("b"))).distinct()

@@ -140,12 +140,14 @@ def _taken() -> Column:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents that the mix takes words of: all columns of ``docs``, size, target and taken.
 
-    Rows are numbered and stored first, so that repeated ones each get their own share; only
+    Own columns of these three names give way to the results.  Rows are numbered and stored first, so that repeated ones each get their own share; only
     numbers and sizes are sorted, and the texts meet their shares at the end.
     """
-    rows = kept(docs.withColumn("_row", F.monotonically_increasing_id()), "mixing-texts")
-    taken = mix(rows, carried=["_row"]).where("taken > 0").select("_row", "size", "target", "taken")
-    return rows.join(taken, "_row").drop("_row")
+    own = docs.select(F.struct(*[c for c in docs.columns if c not in ("size", "target", "taken")]).alias("row"))
+    rows = kept(own.withColumn("number", F.monotonically_increasing_id()), "mixing-texts")
+    sizes = rows.select("number", "row.doc_id", "row.source", "row.text")
+    taken = mix(sizes, carried=["number"]).where("taken > 0").select("number", "size", "target", "taken")
+    return rows.join(taken, "number").select("row.*", "size", "target", "taken")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,10 +106,10 @@ def _forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return least
 
 
-def _led(key: pa.ChunkedArray, least: np.ndarray) -> pa.Table:
+def _led(ids: pa.ChunkedArray, least: np.ndarray) -> pa.Table:
     """The links of a forest: one row at most for each member, however many pairs there are."""
     moved = np.flatnonzero(least != np.arange(len(least)))
-    return pa.table({"a": key.take(pa.array(moved)), "b": key.take(pa.array(least[moved]))})
+    return pa.table({"a": ids.take(pa.array(moved)), "b": ids.take(pa.array(least[moved]))})
 
 
 def _close(table: pa.Table) -> pa.Table:
@@ -122,7 +122,7 @@ def _close(table: pa.Table) -> pa.Table:
         others = np.flatnonzero((component != component[i]) & (100 * np.minimum(n, n[i]) >= PERCENT * np.maximum(n, n[i])))
         near = others[(sketches[others] == sketches[i]).sum(axis=1) >= LEAST_EQUAL]
         a.append(np.full(len(near), i)), b.append(near)
-    return _led(table.column("key"), _forest(len(n), np.concatenate(a), np.concatenate(b)))
+    return _led(table.column("id"), _forest(len(n), np.concatenate(a), np.concatenate(b)))
 
 
 def _linked(table: pa.Table) -> pa.Table:
@@ -146,14 +146,14 @@ def _linked(table: pa.Table) -> pa.Table:
         held[row[a:b], column[a:b] - start] = 1
         common += held @ held.T
     a, b = np.nonzero(np.triu((100 * common >= PERCENT * (sizes[:, None] + sizes - common)) & (common > 0), 1))
-    return _led(table.column("key"), _forest(n, a, b))
+    return _led(table.column("id"), _forest(n, a, b))
 
 
 def _in_blocks(members: DataFrame, group: str, n: str) -> DataFrame:
     """Copies of a group's members such that each two meet in one (group, i, j), none of which
     has more than about two blocks of rows."""
     n_blocks = F.ceil(F.col(n) / BLOCK_ROWS).cast("int")
-    block = F.pmod(F.xxhash64("key"), n_blocks).cast("int")
+    block = F.pmod(F.xxhash64("id"), n_blocks).cast("int")
     spread = members.withColumn("_own", block).withColumn("_other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     return spread.withColumn("i", F.least("_own", "_other")).withColumn("j", F.greatest("_own", "_other")).drop("_own", "_other", n).groupBy(group, "i", "j")
 
@@ -179,47 +179,55 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = rows.where("key IS NOT NULL").groupBy("key").agg(
         F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     )
-    texts = kept(texts, "distinct-texts")
-    members = texts.select("doc", "key", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min(F.struct("key", "doc")).alias("lead"), F.count("*").alias("n")).where("n > 1")
-    buckets = kept(buckets, "buckets")
-
-    pairs = members.join(buckets, "band").where("key <> lead.key").select(F.col("doc").alias("a"), F.col("lead.doc").alias("b"))
-    links = kept(_links(documents, pairs), "verified")
+    # A short number stands for each text from here on.
+    texts = kept(texts.withColumn("id", F.monotonically_increasing_id()), "distinct-texts")
+    members = texts.select("id", F.explode("bands").alias("band"))
+    buckets = members.groupBy("band").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1")
+    # Most texts are alone in their buckets; only the others are looked at again.
+    shared = kept(members.join(buckets, "band"), "shared-buckets")
+
+    numbers = texts.select("id", "doc")
+    pairs = shared.where("id <> lead").select("id", "lead").distinct().join(numbers.toDF("id", "a"), "id").join(numbers.toDF("lead", "b"), "lead")
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    candidates = kept(documents.join(wanted, "doc_id", "left_semi"), "candidate-texts")
+    links = _numbered(_links(candidates, pairs), texts)
     groups = connected(links)
 
-    own = F.coalesce("component", "key")
-    placed = members.join(buckets.select("band", "n"), "band").join(groups, F.col("key") == F.col("node"), "left").select(
-        "key", "band", "n", own.alias("component"))
+    own = F.coalesce("component", "id")
+    placed = shared.join(groups, F.col("id") == F.col("node"), "left").select("id", "band", "n", own.alias("component"))
     mixed_buckets = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
-    left_over = placed.join(mixed_buckets, "band").join(texts.select("key", "n_shingles", "sketch"), "key")
-    left_over = left_over.select("key", "component", "n_shingles", "sketch", "band", "n")
-    close = kept(_in_blocks(left_over, "band", "n").applyInArrow(_close, "a binary, b binary"), "close")
+    left_over = placed.join(mixed_buckets, "band").join(texts.select("id", "n_shingles", "sketch"), "id")
+    left_over = left_over.select("id", "component", "n_shingles", "sketch", "band", "n")
+    close = kept(_in_blocks(left_over, "band", "n").applyInArrow(_close, "a long, b long"), "close")
     if not close.isEmpty():
-        clusters = kept(connected(close).select(F.col("node").alias("key"), F.col("component").alias("cluster")), "clusters")
+        clusters = kept(connected(close).select(F.col("node").alias("id"), F.col("component").alias("cluster")), "clusters")
         sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
-        members = clusters.join(sizes, "cluster").join(texts.select("key", F.col("doc").alias("doc_id")), "key")
-        in_clusters = documents.join(members, "doc_id").select("key", "cluster", "n", "text")
-        more = _in_blocks(in_clusters, "cluster", "n").applyInArrow(_linked, "a binary, b binary")
+        members = clusters.join(sizes, "cluster").join(numbers.withColumnRenamed("doc", "doc_id"), "id")
+        in_clusters = candidates.join(members, "doc_id").select("id", "cluster", "n", "text")
+        more = _in_blocks(in_clusters, "cluster", "n").applyInArrow(_linked, "a long, b long")
         groups = connected(groups.toDF("a", "b").union(more))
 
-    named = rows.select("doc_id", "n_shingles", "key").join(groups, F.col("key") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "key").alias("component"))
-    smallest = named.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("least"))
-    result = named.join(smallest, "component", "left")
-    component_id = F.coalesce("least", "doc_id")
-    return result.select("doc_id", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept"))
+    placed = texts.select("key", "id", "doc").join(groups, F.col("id") == F.col("node"), "left")
+    placed = placed.select("key", "doc", F.coalesce("component", "id").alias("component"))
+    smallest = placed.groupBy("component").agg(F.min("doc").alias("component_id"))
+    named = placed.join(smallest, "component").select("key", "component_id")
+    columns = ["doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")]
+    alone = rows.where("key IS NULL").withColumn("component_id", F.col("doc_id"))
+    return rows.where("key IS NOT NULL").select("doc_id", "n_shingles", "key").join(named, "key").select(*columns).union(alone.select(*columns))
 
 
-def _links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+def _links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of doc_ids whose whole texts are linked, by name of their sets."""
-    pairs = kept(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = kept(documents.join(wanted, "doc_id", "left_semi"), "candidate-texts")
     a, b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
     return pairs.join(a, "a").join(b, "b").select("text_a", "text_b").mapInArrow(_verified, "a binary, b binary").distinct()
 
 
+def _numbered(links: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links by the numbers of the texts instead of the names of their sets."""
+    names = texts.select("key", "id")
+    return kept(links.join(names.toDF("a", "x"), "a").join(names.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b")), "verified")
+
+
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the smallest doc_id.
     Of rows that repeat this doc_id, one stays; texts without words all do."""

@@ -49,15 +49,15 @@ CANDIDATE = (
 
 # Candidates that are no secrets: documentation examples, digits with separators, counting
 # sequences, UUIDs, and paths or identifiers made of words, joined by separators or by capitals
-# (lastly with abbreviations among them).
+# (lastly with abbreviations among them).  Groups repeat possessively, which takes no stack.
 ALLOWED = (
     r"(?i)example|placeholder|changeme",
     r"^[0-9/_=+-]+$",
     r"(?i)0123456789|abcdefghij",
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
-    r"^[A-Za-z]+(?:[/_=-]+(?:[A-Za-z]+|[0-9]{1,4}))+$",
-    r"^[a-z]*(?:[A-Z][a-z]+)+=*$",
-    r"^[A-Z]?[a-z]*(?:[A-Z]+[a-z]{3,})*[A-Z]*=*$",
+    r"^[A-Za-z]++(?:[/_=-]++(?:[A-Za-z]++|[0-9]{1,4}+))++$",
+    r"^[a-z]*+(?:[A-Z][a-z]++)++=*$",
+    r"^[A-Z]?[a-z]*+(?:[A-Z]++[a-z]{3,}+)*+[A-Z]*=*$",
 )
 
 
@@ -94,7 +94,13 @@ def random_part(candidate: Column, alphabet: str, window: int, bits: float | Col
     ``log2(n) - sum(c * log2(c)) / n``; a step changes two of the summands.
     """
     table = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
-    place = lambda i: F.instr(F.lit(alphabet), F.substring(candidate, i, F.lit(1))) - 1
+    places = F.transform(F.split(candidate, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
+    return bind(places, lambda codes: _random_codes(codes, len(alphabet), table, window, bits))
+
+
+def _random_codes(codes: Column, n_codes: int, table: Column, window: int, bits: float | Column) -> Column:
+    """``random_part`` of a string given by the places of its characters in the alphabet."""
+    place = lambda i: F.get(codes, i - 1)
 
     def step(state: Column, i: Column) -> Column:
         def slide(ends: Column) -> Column:
@@ -119,11 +125,11 @@ def random_part(candidate: Column, alphabet: str, window: int, bits: float | Col
 
     none = F.lit(None).cast("int")
     start = F.struct(
-        F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("sum"),
+        F.array_repeat(F.lit(0), n_codes).alias("counts"), F.lit(0.0).alias("sum"),
         none.alias("first"), none.alias("last"),
     )
     ends = lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(candidate)), start, step, ends)
+    return F.aggregate(F.sequence(F.lit(1), F.size(codes)), start, step, ends)
 
 
 def random_strings(text: Column, window: int = 20, allowed: Sequence[str] = ALLOWED) -> Column:
@@ -152,29 +158,39 @@ def random_strings(text: Column, window: int = 20, allowed: Sequence[str] = ALLO
     return F.when(F.regexp_like(text, F.lit(pattern)), found.cast(SPAN)).otherwise(F.array().cast(SPAN))
 
 
+def secret_spans(text: Column, window: int = 20, allowed: Sequence[str] = ALLOWED) -> Column:
+    """The secrets of a text, as a struct of ``base``, the fixed forms, and ``all``, which adds
+    the random strings that touch none of these."""
+    base = F.array_sort(F.concat(
+        matches(text, ASSIGN, 0, 1, ASSIGN_LEAST), matches(text, ACCESS, 1), matches(text, HEX, 2)
+    ))
+
+    def both(found: Column) -> Column:
+        touches = lambda a: F.exists(found["base"], lambda b: (b["start"] < a["end"]) & (a["start"] < b["end"]))
+        added = F.filter(found["random"], lambda a: ~touches(a))
+        return F.struct(found["base"].alias("base"), F.array_sort(F.concat(found["base"], added)).alias("all"))
+
+    return bind(F.struct(base.alias("base"), random_strings(text, window, allowed).alias("random")), both)
+
+
 def find_secrets(docs: DataFrame, window: int = 20, allowed: Sequence[str] = ALLOWED) -> DataFrame:
     """``docs`` with ``secret_base`` and ``secret_spans`` added (replacing columns of these names).
 
     Both are arrays of (start, kind, end) in code points, end exclusive, ordered by start,
     then by ``KINDS``, which ``kind`` indexes.  The base has the fixed forms; all spans add
-    the random strings that touch none of these.  A null or empty text has none.  Rows are
-    independent, so repeated rows get the same spans.
+    the random strings.  A null or empty text has none.  Rows are independent, so repeated
+    rows get the same spans.  Time grows with the length of a text, also if it is one string.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    base = F.array_sort(F.concat(
-        matches(text, ASSIGN, 0, 1, ASSIGN_LEAST), matches(text, ACCESS, 1), matches(text, HEX, 2)
-    ))
-    touches = lambda a: F.exists("secret_base", lambda b: (b["start"] < a["end"]) & (a["start"] < b["end"]))
-    added = F.filter(random_strings(text, window, allowed), lambda a: ~touches(a))
-    return docs.withColumn("secret_base", base).withColumn(
-        "secret_spans", F.array_sort(F.concat("secret_base", added))
-    )
+    spans = secret_spans(F.coalesce(F.col("text"), F.lit("")), window, allowed)
+    found = docs.select(F.struct("*").alias("row"), spans.alias("spans"))
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("secret_base", "secret_spans")]
+    return found.select(*own, F.col("spans.base").alias("secret_base"), F.col("spans.all").alias("secret_spans"))
 
 
 def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mark``; overlapping ones by one.
-    Other columns and texts without secrets stay as they are."""
-    text = F.col("text")
+    Other columns, whatever their names, and texts without secrets stay as they are."""
+    text = F.col("row.text")
 
     def step(state: Column, span: Column) -> Column:
         between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
@@ -183,8 +199,10 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     rest = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
-    clean = F.when(F.size("secret_spans") > 0, F.aggregate("secret_spans", start, step, rest)).otherwise(text)
-    return find_secrets(docs).withColumn("text", clean).select(*docs.columns)
+    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, rest)).otherwise(text)
+    spans = secret_spans(F.coalesce(F.col("text"), F.lit("")))["all"]
+    found = docs.select(F.struct("*").alias("row"), spans.alias("spans"))
+    return found.select(*[clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def _listed(spans: str) -> Column:

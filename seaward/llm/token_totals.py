@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import base64
 import os
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # How the byte-level rank files split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,38 +30,42 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def signed_changes(changes: DataFrame, folder: str | None = None, version: str = VERSION) -> DataFrame:
-    """Signed numbers of documents and tokens, summed by source, lang and tokenizer.
+def count_tokens(docs: DataFrame, texts: Sequence[str], folder: str | None = None, version: str = VERSION) -> DataFrame:
+    """``docs`` with the string columns ``texts`` replaced by their numbers of tokens.
 
-    ``changes`` has source, lang, old_text and new_text, and booleans ``was`` and ``is_now`` that
-    tell whether the document existed before and does after.  A null text of an existing
-    document has no tokens.  Null sources and languages are groups of their own.  ``folder``
-    holds the tokenizer's file and is ``TOKENIZER_DIR`` by default; only the driver reads it.
+    A null or empty text has none; a long one takes time in proportion to its length.  Other
+    columns and repeated rows stay as they are.  ``folder`` holds the tokenizer's file and is
+    ``TOKENIZER_DIR`` by default; only the driver reads it.
     """
     ranks = read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{version}.tiktoken"))
-    shared = changes.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding(version, pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
         size = lambda text: len(encoding.encode_ordinary(text)) if text else 0
         for batch in batches:
-            documents, tokens = Counter(), Counter()
-            columns = [batch.column(c) for c in ("source", "lang", "was", "old_text", "is_now", "new_text")]
-            for row in zip(*columns):
-                source, lang, was, old, is_now, new = (x.as_py() for x in row)
-                documents[source, lang] += bool(is_now) - bool(was)
-                tokens[source, lang] += (size(new) if is_now else 0) - (size(old) if was else 0)
-            names = list(zip(*documents)) or [(), ()]
-            yield pa.record_batch(
-                [*[pa.array(n, pa.string()) for n in names], pa.array(documents.values(), pa.int64()), pa.array([tokens[k] for k in documents], pa.int64())],
-                names=["source", "lang", "documents", "tokens"],
-            )
-
-    parts = changes.select("source", "lang", "was", "old_text", "is_now", "new_text").mapInArrow(
-        counted, "source string, lang string, documents long, tokens long"
-    )
-    return parts.groupBy("source", "lang", F.lit(version).alias("tokenizer")).agg(
-        F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")
+            columns = [
+                pa.array([size(text.as_py()) for text in column], pa.int64()) if name in texts else column
+                for name, column in zip(batch.schema.names, batch.columns)
+            ]
+            yield pa.record_batch(columns, names=batch.schema.names)
+
+    fields = [T.StructField(f.name, T.LongType()) if f.name in texts else f for f in docs.schema.fields]
+    return docs.mapInArrow(counted, T.StructType(fields))
+
+
+def signed_changes(changes: DataFrame, version: str = VERSION) -> DataFrame:
+    """Signed numbers of documents and tokens, summed by source, lang and tokenizer.
+
+    ``changes`` has source, lang, ``old_tokens`` and ``new_tokens``.  A null number means that
+    there is no document: before an insert, or after a delete.  Null sources and languages are
+    groups of their own.  Repeated rows are changes of documents of their own; an empty table
+    changes nothing.  Each task sums its own rows first.
+    """
+    there = lambda tokens: F.col(tokens).isNotNull().cast("long")
+    size = lambda tokens: F.coalesce(F.col(tokens), F.lit(0))
+    return changes.groupBy("source", "lang", F.lit(version).alias("tokenizer")).agg(
+        F.sum(there("new_tokens") - there("old_tokens")).alias("documents"), F.sum(size("new_tokens") - size("old_tokens")).alias("tokens")
     )
 
 
