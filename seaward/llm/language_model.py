@@ -32,6 +32,7 @@ OTHER = VOCABULARY
 FREQUENT = 1 / 50_000
 ROUNDS = 2  # times that the recurrent model reads all training documents
 BUCKET_BYTES = 16 << 20  # text per bucket of word hashes
+STREAM_WORDS = 1_400_000  # words that the recurrent model reads at a time, side by side
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +109,30 @@ class Lexicon:
         return np.where(known, self.ranks[at], -1), np.where(known, self.counts[at], 0)
 
     def ids(self, ranks: np.ndarray) -> np.ndarray:
-        return np.where((ranks >= 0) & (ranks < VOCABULARY), ranks, OTHER)
+        return np.where((ranks >= 0) & (ranks < VOCABULARY), ranks, OTHER).astype(np.uint16)
+
+
+def _streams(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[np.ndarray]:
+    """Word ids of whole texts, many at a time.  Texts are hashed in small blocks, as their
+    hashes take far more memory than the ids."""
+    waiting, n = [], 0
+    for batch in batches:
+        for _, data, offsets in text_blocks(batch.column("text")):
+            waiting.append(lexicon.ids(lexicon.find(tokens(data, offsets)[0])[0]))
+            n += len(waiting[-1])
+            if n >= STREAM_WORDS:
+                yield np.concatenate(waiting)
+                waiting, n = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
+
+
+def _scores(model: Model, blocks: list[tuple[np.ndarray, np.ndarray]], start: int) -> np.ndarray:
+    """Log10 probabilities of the texts of several (ids, bounds), scored side by side."""
+    if not blocks:
+        return np.zeros(0)
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, b in blocks]))])
+    return score(model, np.concatenate([ids for ids, _ in blocks]), bounds, start) / np.log(10)
 
 
 def _trained(docs: DataFrame, lexicon: Lexicon, start: int, n_tasks: int) -> Model:
@@ -125,11 +149,7 @@ def _trained(docs: DataFrame, lexicon: Lexicon, start: int, n_tasks: int) -> Mod
         def improved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lexicon, common = shared.value
             own = Model(*[p.copy() for p in common.parameters()])
-            streams = (
-                lexicon.ids(lexicon.find(tokens(data, offsets)[0])[0])
-                for batch in batches for _, data, offsets in text_blocks(batch.column("text"), 8 << 20)
-            )
-            if n := train(own, streams, start):
+            if n := train(own, _streams(batches, lexicon), start):
                 total = np.concatenate([p.ravel() for p in own.parameters()]).astype(np.float64) * n
                 yield pa.record_batch([[n], [total.tobytes()]], names=["n", "total"])
 
@@ -153,7 +173,9 @@ def score_texts(docs: DataFrame, learns: str = "learns") -> DataFrame:
     Scores are log10 probabilities of the whole text.  ``base_score`` uses the add-one counts
     of words in the rows where the boolean column ``learns`` is true, ``score`` the language
     model.  Words are lower-cased (A-Z); each text ends with an end token, so a null or empty
-    text has one token.  Every row is scored by itself, repeated rows too.
+    text has one token.  Every row is scored by itself, repeated rows too; long texts are read
+    to their end.  The recurrent model tells the most frequent words apart; any other word has
+    the probability of such a word there, times its share among them by add-one counts.
     """
     spark = docs.sparkSession
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -174,8 +196,8 @@ def score_texts(docs: DataFrame, learns: str = "learns") -> DataFrame:
         following = TaskContext.get().partitionId() << 40
         for batch in batches:
             first, following = following, following + len(batch)
-            own, rare_words, rare_rows = [], [], []
-            for row, data, offsets in text_blocks(batch.column("text"), 8 << 20):
+            own, rare_words, rare_rows, chances, waiting = [], [], [], [], []
+            for row, data, offsets in text_blocks(batch.column("text")):
                 words, bounds = tokens(data, offsets)
                 ranks, count = lexicon.find(words)
                 ids = lexicon.ids(ranks)
@@ -184,13 +206,16 @@ def score_texts(docs: DataFrame, learns: str = "learns") -> DataFrame:
                 share = np.log10(count + 1.0)
                 own.append(np.column_stack([
                     np.diff(bounds), total(count > 0), total(share), total(share * (ids == OTHER)), total(ids == OTHER),
-                    score(model, ids, bounds, start) / np.log(10),
                 ]))
+                waiting.append((ids, bounds))
+                if sum(len(x) for x, _ in waiting) >= STREAM_WORDS:
+                    chances.append(_scores(model, waiting, start))
+                    waiting = []
                 rare = ranks < 0
                 rare_words.append(words[rare]), rare_rows.append(text[rare] + row)
             if not own:
                 continue
-            sums = np.vstack(own)
+            sums = np.column_stack([np.vstack(own), np.concatenate([*chances, _scores(model, waiting, start)])])
             names = ["row", "doc_id", "learns", "sums", "bucket", "hashes", "rows"]
             yield pa.record_batch([
                 pa.array(first + np.arange(len(batch)), pa.int64()), batch.column("doc_id"), batch.column(learns),
