@@ -52,6 +52,69 @@ def reroute_options(routes: DataFrame, hubs: DataFrame, ports: DataFrame) -> Dat
     )
 
 
+def reroute_allocation(options: DataFrame, spare_pct: int = 20) -> DataFrame:
+    """How many units of each blocked route every option takes, and how many must fly.
+
+    ``options`` is ``reroute_options`` output.  An option takes ``spare_pct`` percent of its own
+    units in all.  Routes to one destination with one vessel type from one region have the
+    same options in the same order, so serving one route after the other lays their cargo end
+    to end along the options' room: what a route and an option share is where the two overlap.
+    """
+    lane = ["destination_port", "vessel_type"]
+    routes = options.filter("option_rank = 1 AND blocked_units > 0")
+    # The best option tells apart the regions from which routes leave.
+    best = options.filter("option_rank = 1").select(*S.ROUTE_KEYS, F.col("option_port").alias("_best"))
+    served = Window.partitionBy(*lane, "_best").orderBy(F.col("blocked_units").desc(), "origin_port")
+    cargo = routes.join(best, S.ROUTE_KEYS).select(
+        *S.ROUTE_KEYS, "_best", "blocked_units", F.sum("blocked_units").over(served).alias("_cargo_end")
+    )
+    spare = F.greatest(F.coalesce(F.floor(F.col("option_units") * int(spare_pct) / 100), F.lit(0)), F.lit(0))
+    filled = Window.partitionBy(*lane, "_best").orderBy("option_rank")
+    room = (
+        options.join(best, S.ROUTE_KEYS)
+        .filter("option_port IS NOT NULL")
+        .select(*lane, "_best", "option_rank", "option_port", spare.alias("_spare"))
+        .distinct()
+        .withColumn("_room_end", F.sum("_spare").over(filled))
+    )
+    share = F.least("_cargo_end", "_room_end") - F.greatest(
+        F.col("_cargo_end") - F.col("blocked_units"), F.col("_room_end") - F.col("_spare")
+    )
+    by_sea = cargo.join(room, [*lane, "_best"]).withColumn("units", share).filter("units > 0")
+    all_room = room.groupBy(*lane, "_best").agg(F.max("_room_end").alias("_room"))
+    left = F.least(F.col("_cargo_end") - F.coalesce("_room", F.lit(0)), F.col("blocked_units"))
+    by_air = cargo.join(all_room, [*lane, "_best"], "left").withColumn("units", left).filter("units > 0")
+    return by_sea.select(*S.ROUTE_KEYS, F.lit(SEA).alias("transport"), "option_port", "units").unionByName(
+        by_air.select(*S.ROUTE_KEYS, F.lit(AIR).alias("transport"), F.lit(None).cast("string").alias("option_port"), "units")
+    )
+
+
+def shipments_bound_for_disruption(current: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Shipments under way to a port on a day on which an alert was raised there.
+
+    ``current`` has one row per shipment, ``alerts`` one per alert with affected_hub.  Alerts are
+    first reduced to a list of days per hub, so shipments meet one row each.
+    """
+    named = alerts.filter(F.col("affected_hub") != F.lit("Unknown"))
+    daily = named.groupBy("affected_hub", F.col("raised_at").cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("raised_at", "alert_id")).alias("first")
+    )
+    hubs = daily.groupBy(F.col("affected_hub").alias("destination_port")).agg(
+        F.array_sort(F.collect_list(F.struct("day", "n", "first"))).alias("_days")
+    )
+    during = F.filter("_days", lambda d: (d["day"] >= F.col("departure_date")) & (d["day"] <= F.col("eta_date")))
+    columns = ["shipment_id", "carrier_id", "origin_port", "destination_port", "units", "eta_date"]
+    hit = current.select(*columns, "departure_date").join(hubs, "destination_port").withColumn("_hits", during)
+    first = F.get("_hits", 0)["first"]
+    return hit.filter(F.size("_hits") > 0).select(
+        *columns,
+        F.aggregate("_hits", F.lit(0).cast("long"), lambda total, day: total + day["n"]).alias("alerts"),
+        first["alert_id"].alias("first_alert_id"),
+        first["raised_at"].alias("first_raised_at"),
+        F.datediff("eta_date", first["raised_at"].cast("date")).alias("days_left"),
+    )
+
+
 def plans_in_force(triaged: DataFrame) -> DataFrame:
     """Per hub, the latest plan that passed the guardrail: affected_hub, alert_id,
     routing_plan and the routes it covers.  Of alerts raised together, the larger id counts."""

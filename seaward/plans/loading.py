@@ -178,10 +178,21 @@ def risk_report_job(
     to the reported columns, is stored as a snapshot; the ranked route report, the
     top-risk listing, the port-status rollup and the AT_RISK counts per port are all
     computed from that snapshot and stored.  Returns the ranked route report."""
-    target = target_dir or run_dir(spark, "risk-report")
+    return store_risk_reports(read_shipments(spark, tables_dir), target_dir or run_dir(spark, "risk-report"), as_of, days, k)
+
+
+def store_risk_reports(
+    shipments: DataFrame,
+    target: str,
+    as_of: str = S.DEFAULT_AS_OF,
+    days: int = S.DEFAULT_DAYS,
+    k: int = S.DEFAULT_TOP_RISK,
+) -> DataFrame:
+    """The reports of ``risk_report_job`` over any shipments, stored under ``target``."""
+    spark = shipments.sparkSession
     snapshot_path = os.path.join(target, "snapshot")
     write_parquet(
-        distinct_shipments(read_shipments(spark, tables_dir).select(*SNAPSHOT_COLUMNS)),
+        distinct_shipments(shipments.select(*SNAPSHOT_COLUMNS)),
         snapshot_path,
     )
     snapshot = spark.read.parquet(snapshot_path)

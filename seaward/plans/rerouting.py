@@ -10,11 +10,14 @@ from seaward import schema as S
 from seaward.operators import rerouting as ops
 from seaward.operators.alerts import alerted_hubs
 from seaward.operators.rollups import route_rollup
-from seaward.plans.alerts import ALERTED_HUBS_SQL
+from seaward.operators.triage import classify_alerts
+from seaward.operators.updates import apply_shipment_updates
+from seaward.plans.alerts import ALERTED_HUBS_SQL, CLASSIFIED_ALERTS_SQL
 from seaward.plans.reports import RECENT_SQL, ROUTE_ROLLUP_SQL
 from seaward.plans.triage import DRAFTED_SQL, triaged
+from seaward.plans.updates import APPLY_SHIPMENT_UPDATES_SQL
 from seaward.sources.sinks import write_parquet
-from seaward.sources.tables import read_alerts, read_ports, read_shipments
+from seaward.sources.tables import read_alerts, read_ports, read_shipment_updates, read_shipments
 from seaward.sources.workspace import run_dir
 
 
@@ -25,6 +28,21 @@ def reroute_options(
     return ops.reroute_options(routes, alerted_hubs(read_alerts(spark, tables_dir)), read_ports(spark, tables_dir))
 
 
+def reroute_allocation(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: str = S.DEFAULT_AS_OF,
+    days: int = S.DEFAULT_DAYS,
+    spare_pct: int = 20,
+) -> DataFrame:
+    return ops.reroute_allocation(reroute_options(spark, tables_dir, as_of, days).checkpoint(), spare_pct)
+
+
+def shipments_bound_for_disruption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = apply_shipment_updates(read_shipments(spark, tables_dir), read_shipment_updates(spark, tables_dir))
+    return ops.shipments_bound_for_disruption(current, classify_alerts(read_alerts(spark, tables_dir)))
+
+
 def reroute_orders(
     spark: SparkSession,
     tables_dir: str,
@@ -71,3 +89,15 @@ SELECT s.shipment_id, r.alert_id, s.carrier_id, s.origin_port, s.destination_por
 FROM s JOIN r ON s.origin_port = r.route.origin_port
   AND s.destination_port IS NOT DISTINCT FROM r.route.destination_port
   AND s.vessel_type IS NOT DISTINCT FROM r.route.vessel_type"""
+
+SHIPMENTS_BOUND_FOR_DISRUPTION_SQL = f"""
+WITH s AS ({APPLY_SHIPMENT_UPDATES_SQL}), a AS (SELECT * FROM ({CLASSIFIED_ALERTS_SQL}) WHERE affected_hub <> 'Unknown'),
+j AS (SELECT s.*, a.alert_id, a.raised_at,
+             row_number() OVER (PARTITION BY s.shipment_id ORDER BY a.raised_at, a.alert_id) AS n,
+             count(*) OVER (PARTITION BY s.shipment_id) AS alerts
+      FROM s JOIN a ON s.destination_port = a.affected_hub
+        AND a.raised_at::DATE BETWEEN s.departure_date AND s.eta_date)
+SELECT shipment_id, carrier_id, origin_port, destination_port, units, eta_date, alerts,
+       alert_id AS first_alert_id, raised_at AS first_raised_at,
+       date_diff('day', raised_at::DATE, eta_date)::INTEGER AS days_left
+FROM j WHERE n = 1"""
