@@ -29,6 +29,7 @@ def latest_update_fields(updates: DataFrame) -> DataFrame:
             F.when(F.col(f).isNotNull(), F.struct("event_time", "update_id", F.col(f).alias("v")))
         ).alias(f"_set_{f}")
         for f in UPDATABLE
+        if f in updates.columns
     ]
     return updates.groupBy("shipment_id").agg(*aggs, F.max("event_time").alias("last_update_at"))
 
@@ -37,14 +38,14 @@ def merge_updates(shipments: DataFrame, latest: DataFrame) -> DataFrame:
     """Shipments (one row per id) with each updatable field replaced by its latest set
     value, plus last_update_at; ids in ``latest`` without a shipment are not added."""
     merged = shipments.join(latest, "shipment_id", "left")
-    values = {f: F.coalesce(F.col(f"_set_{f}.v"), F.col(f)) for f in UPDATABLE}
-    return merged.select(
-        *[values.get(c, F.col(c)).alias(c) for c in S.SHIPMENT_COLUMNS], "last_update_at"
-    )
+    values = {f: F.coalesce(F.col(f"_set_{f}.v"), F.col(f)) for f in UPDATABLE if f"_set_{f}" in latest.columns}
+    carried = [c for c in S.SHIPMENT_COLUMNS if c in shipments.columns]
+    return merged.select(*[values.get(c, F.col(c)).alias(c) for c in carried], "last_update_at")
 
 
 def apply_shipment_updates(shipments: DataFrame, updates: DataFrame) -> DataFrame:
-    """The current state of every distinct shipment after all its updates."""
+    """The current state of every distinct shipment after all its updates.  Both tables may
+    be cut down to the columns of interest (and their keys) first."""
     latest = latest_update_fields(distinct_updates(updates))
     return merge_updates(distinct_shipments(shipments), latest)
 

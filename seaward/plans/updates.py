@@ -11,7 +11,7 @@ from seaward.operators import history
 from seaward.operators import updates as ops
 from seaward.plans.reports import AVG_RISK_3_SQL, RECENT_SQL
 from seaward.operators.filters import recent_departures
-from seaward.operators.rollups import route_rollup
+from seaward.operators.rollups import ROUTE_MEASURE_INPUTS, route_rollup
 from seaward.sources.sinks import write_parquet
 from seaward.sources.tables import read_shipment_updates, read_shipments
 from seaward.sources.workspace import run_dir
@@ -53,8 +53,12 @@ def current_route_rollup(
 ) -> DataFrame:
     """Route rollup over the current state.  Departure dates are never updated, so the
     window filter is applied to the shipments before the updates are merged."""
-    shipments = recent_departures(read_shipments(spark, tables_dir), as_of, days)
-    current = ops.apply_shipment_updates(shipments, read_shipment_updates(spark, tables_dir))
+    columns = [*S.ROUTE_KEYS, *ROUTE_MEASURE_INPUTS, "departure_date"]
+    shipments = recent_departures(read_shipments(spark, tables_dir).select(*columns), as_of, days)
+    updates = read_shipment_updates(spark, tables_dir).select(
+        "update_id", "shipment_id", "event_time", "route_risk_score", "disruption_flag"
+    )
+    current = ops.apply_shipment_updates(shipments, updates)
     return route_rollup(current, as_of, days, dedupe=False)
 
 
