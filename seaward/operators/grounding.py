@@ -1,23 +1,38 @@
-"""Whether plans written by a model keep to the routes they were given."""
+"""Port names in text, and whether plans written by a model keep to the routes they were given."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import unicodedata
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seaward import schema as S
 
 
-def named_ports(text: Column, names: Sequence[str]) -> Column:
+def plain(text: str) -> str:
+    """``text`` without case and accents, and with single spaces for all white space."""
+    bare = "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.category(c).startswith("M"))
+    return re.sub(r"\s+", " ", bare.casefold())
+
+
+@F.pandas_udf(T.StringType())
+def plain_text(text: pd.Series) -> pd.Series:
+    """``plain`` of each text; Spark has no function that takes accents off."""
+    return text.map(plain, na_action="ignore")
+
+
+def named_ports(text: Column, names: Sequence[str], form: Callable[[str], str] = str) -> Column:
     """The distinct names that occur in ``text`` with no letter or digit next to them, in code
     point order.  Case doesn't matter, every other character does.  Each name is looked for
-    by itself, so one inside another is found too."""
+    by itself, so one inside another is found too.  ``form`` brings names into the text's form."""
     found = []
     for name in sorted(set(names)):
-        pattern = rf"(?iu)(?<![\p{{L}}\p{{N}}]){re.escape(name)}(?![\p{{L}}\p{{N}}])"
+        pattern = rf"(?iu)(?<![\p{{L}}\p{{N}}]){re.escape(form(name))}(?![\p{{L}}\p{{N}}])"
         found.append(F.when(F.regexp_like(text, F.lit(pattern)), F.lit(name)))
     return F.array_compact(F.array(*found)).cast("array<string>")
 

@@ -17,6 +17,7 @@ from seaward import schema as S
 from seaward.operators.alerts import with_alert_fields
 from seaward.operators.context import attach_routes, limit_context, route_context, routes_json
 from seaward.operators.dedup import distinct_alerts
+from seaward.operators.grounding import named_ports, plain, plain_text
 from seaward.operators.joins import keep_keys
 from seaward.operators.models import categorize_alerts, model_successes
 from seaward.operators.planning import (
@@ -55,6 +56,17 @@ DUAL_MODE_COLUMNS = [
     "guardrail_passed",
 ]
 
+RETRIAGE_COLUMNS = [
+    "alert_id",
+    "port",
+    "found_in",
+    "full_context",
+    "route_count",
+    "routing_plan",
+    "plan_source",
+    "guardrail_passed",
+]
+
 BASIC_COLUMNS = [
     "alert_id",
     "full_context",
@@ -128,6 +140,40 @@ def triage(
     return gated.withColumn("routes_json", routes_json(F.col("routes")))
 
 
+def retriage_unlocated_alerts(
+    alerts: DataFrame,
+    shipments: DataFrame,
+    replies: DataFrame,
+    names: Sequence[str],
+    as_of: str = S.DEFAULT_AS_OF,
+    days: int = S.DEFAULT_DAYS,
+    k: int = S.DEFAULT_TOP_ROUTES,
+    degraded_k: int = S.DEFAULT_DEGRADED_K,
+    min_routes: int = S.DEFAULT_MIN_ROUTES,
+    hubs: Sequence[str] = S.HUB_KEYWORDS,
+) -> DataFrame:
+    """Alerts that ``triage`` leaves without routes, triaged for every port that they name.
+
+    ``names`` is the port list, which is short reference data.  Ports are looked for in
+    affected_hub (found_in 'hub'), and in the alert's text if there are none ('text'),
+    whatever their case, accents and white space.  An alert that names no port keeps one row,
+    with port and found_in null.  The routes of all hubs, at most ``k`` each, are stored once
+    for both passes.
+    """
+    context = hub_route_context(shipments, as_of, days, k).checkpoint()
+    first = limit_context(attach_routes(classify_alerts(alerts, hubs), context), degraded_k)
+    missed = first.filter(F.col("route_count") == 0).drop("routes", "route_count")
+    named = lambda column: named_ports(plain_text(F.col(column)), names, plain)
+    searched = missed.withColumns({"_hub": named("affected_hub"), "_text": named("disruption_alert")})
+    in_hub = F.size("_hub") > 0
+    located = searched.withColumns({
+        "port": F.explode_outer(F.when(in_hub, F.col("_hub")).otherwise(F.col("_text"))),
+        "found_in": F.when(in_hub, F.lit("hub")).when(F.size("_text") > 0, F.lit("text")),
+    }).withColumn("affected_hub", F.coalesce("port", "affected_hub"))
+    limited = limit_context(attach_routes(located, context), degraded_k)
+    return apply_guardrail(draft_plans(limited, model_successes(replies, "plan")), min_routes).select(*RETRIAGE_COLUMNS)
+
+
 def dual_mode_triage(
     alerts: DataFrame,
     shipments: DataFrame,

@@ -124,10 +124,23 @@ def guardrail_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarize_guardrail(triaged(spark, tables_dir))
 
 
+def _port_names(spark: SparkSession, tables_dir: str) -> list[str]:
+    return [row.port_name for row in read_ports(spark, tables_dir).select("port_name").distinct().collect()]
+
+
 def plan_grounding_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which ports the models' plans name, and whether these were in their context."""
-    names = [row.port_name for row in read_ports(spark, tables_dir).select("port_name").distinct().collect()]
-    return grounding.plan_grounding_audit(triaged(spark, tables_dir), names)
+    return grounding.plan_grounding_audit(triaged(spark, tables_dir), _port_names(spark, tables_dir))
+
+
+def retriage_unlocated_alerts(spark: SparkSession, tables_dir: str, target_dir: str | None = None, **rules) -> DataFrame:
+    """Triage the alerts that got no routes again, for the ports that they name.  Stores the
+    result in ``retriaged`` inside ``target_dir`` (a fresh folder by default) and returns the
+    stored table.  ``rules`` are those of ``triage_alerts``."""
+    path = os.path.join(target_dir or run_dir(spark, "retriage"), "retriaged")
+    tables = read_alerts(spark, tables_dir), read_shipments(spark, tables_dir), read_model_replies(spark, tables_dir)
+    write_parquet(ops.retriage_unlocated_alerts(*tables, _port_names(spark, tables_dir), **rules), path)
+    return spark.read.parquet(path)
 
 
 def dual_mode_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,6 +276,30 @@ SELECT alert_id, raised_at, disruption_alert, full_context, disruption_type, aff
        plan_source, guardrail_passed
 FROM ({DRAFTED_SQL})"""
 
+def _names_port_sql(text: str) -> str:
+    """Whether ``text`` names the port ``p``, whatever the case, accents and white space."""
+    plain = lambda x: f"regexp_replace(lower(strip_accents({x})), '[\\s\\p{{Z}}]+', ' ', 'g')"
+    edge = "[^\\p{L}\\p{N}]"
+    return f"regexp_matches({plain(text)}, '(^|{edge})' || regexp_escape({plain('p.port_name')}) || '($|{edge})')"
+
+
+_RELOCATED_SQL = f"""
+WITH m AS (SELECT * EXCLUDE (routes, route_count) FROM ({_limited_sql()}) WHERE route_count = 0),
+n AS (SELECT m.alert_id, p.port_name AS port, {_names_port_sql('m.affected_hub')} AS in_hub,
+             {_names_port_sql('m.disruption_alert')} AS in_text FROM m, ports p),
+h AS (SELECT *, bool_or(in_hub) OVER (PARTITION BY alert_id) AS by_hub FROM n),
+f AS (SELECT alert_id, port, CASE WHEN by_hub THEN 'hub' ELSE 'text' END AS found_in
+      FROM h WHERE CASE WHEN by_hub THEN in_hub ELSE in_text END),
+r AS (SELECT m.* REPLACE (coalesce(f.port, m.affected_hub) AS affected_hub), f.port, f.found_in
+      FROM m LEFT JOIN f ON m.alert_id = f.alert_id)
+SELECT r.*, CASE WHEN full_context THEN coalesce(c.routes, []) ELSE coalesce(c.routes, [])[1:2] END AS routes,
+       len(CASE WHEN full_context THEN coalesce(c.routes, []) ELSE coalesce(c.routes, [])[1:2] END)::INTEGER AS route_count
+FROM r LEFT JOIN ({ROUTE_CONTEXT_SQL}) c ON r.affected_hub = c.origin_port"""
+
+RETRIAGE_UNLOCATED_ALERTS_SQL = f"""
+SELECT alert_id, port, found_in, full_context, route_count, routing_plan, plan_source, guardrail_passed
+FROM ({planned_sql(_RELOCATED_SQL)})"""
+
 GUARDRAIL_SUMMARY_SQL = f"""
 SELECT affected_hub, full_context, count(*) AS alerts,
        count(*) FILTER (WHERE guardrail_passed) AS passed,

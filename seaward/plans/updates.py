@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from seaward import schema as S
-from seaward.operators import history
+from seaward.operators import forecast, history
 from seaward.operators import updates as ops
 from seaward.plans.reports import AVG_RISK_3_SQL, RECENT_SQL
 from seaward.operators.filters import recent_departures
@@ -38,6 +38,11 @@ def shipment_history(spark: SparkSession, tables_dir: str, target_dir: str | Non
     return spark.read.parquet(target)
 
 
+def arrival_delay_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each shipment is to arrive later than planned, and whether it did."""
+    return forecast.arrival_delay_forecast(read_shipments(spark, tables_dir), read_shipment_updates(spark, tables_dir))
+
+
 def unmatched_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.unmatched_updates(
         read_shipments(spark, tables_dir), read_shipment_updates(spark, tables_dir)
