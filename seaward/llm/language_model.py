@@ -25,7 +25,7 @@ from seaward.llm.recurrent import Model, new_model, score, train
 from seaward.llm.tables import kept, read_text_table
 
 END = np.uint64(0x5EA7A2D0E4D0F7E1)  # the token after a text's last word
-VOCABULARY = 1023  # most frequent words that the recurrent model tells apart
+VOCABULARY = 1024  # most frequent words that the recurrent model tells apart; all others are one more
 OTHER = VOCABULARY
 # Words with at least this share of all training tokens are sent to every task; there can't
 # be more of them than its inverse.
@@ -237,20 +237,27 @@ def score_texts(docs: DataFrame, learns: str = "learns") -> DataFrame:
 
     def looked_up(rare: pa.Table, counts: pa.Table) -> pa.Table:
         lexicon = Lexicon(*(np.frombuffer(counts.column(c)[0].as_py(), t) for c, t in (("hashes", np.uint64), ("counts", np.int64)))) if len(counts) else Lexicon(np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        rows, known, share = [], [], []
-        for first, h, r in zip(*(rare.column(c).to_pylist() for c in ("row", "hashes", "rows"))):
+        parts = []
+        for h, r in zip(*(rare.column(c).to_pylist() for c in ("hashes", "rows"))):
             count = lexicon.find(np.frombuffer(h, np.uint64))[1]
             texts, at = np.unique(np.frombuffer(r, np.uint32), return_inverse=True)
-            rows.append(first + texts.astype(np.int64))
-            known.append(np.bincount(at, count > 0, len(texts))), share.append(np.bincount(at, np.log10(count + 1.0), len(texts)))
-        join = lambda x, t: np.concatenate([*x, np.zeros(0, t)])
-        return pa.table({"row": join(rows, np.int64), "known": join(known, np.float64), "share": join(share, np.float64)})
+            parts.append([texts.tobytes(), np.bincount(at, count > 0).tobytes(), np.bincount(at, np.log10(count + 1.0)).tobytes()])
+        packed = [pa.array(c, pa.binary()) for c in (zip(*parts) if parts else [[]] * 3)]
+        return pa.table([rare.column("row").cast(pa.int64()), *packed], names=["first", "rows", "known", "share"])
 
+    def added(key: tuple, table: pa.Table) -> pa.Table:
+        """Sums over the buckets for each text of one batch."""
+        read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        texts, at = np.unique(read("rows", np.uint32), return_inverse=True)
+        total = lambda name: np.bincount(at, read(name, np.float64), len(texts))
+        return pa.table({"row": key[0].as_py() + texts.astype(np.int64), "known": total("known"), "share": total("share")})
+
+    # Results stay packed until they are summed: each text has rare words in nearly every bucket.
     rare = both.where("bucket IS NOT NULL").select("bucket", "row", "hashes", "rows")
     found = rare.groupBy("bucket").cogroup(counts.select("bucket", "hashes", "counts").groupBy("bucket")).applyInArrow(
-        looked_up, "row long, known double, share double"
+        looked_up, "first long, rows binary, known binary, share binary"
     )
-    found = found.groupBy("row").agg(F.sum("known").alias("known"), F.sum("share").alias("share"))
+    found = found.groupBy("first").applyInArrow(added, "row long, known double, share double")
     in_vocabulary = int(often[:VOCABULARY].sum())
     # Words outside the vocabulary share what is left by their add-one counts.
     n_other, v_other = n - in_vocabulary, v - min(len(often), VOCABULARY)

@@ -52,3 +52,43 @@ def test_training_reads_every_word_once():
             assert recurrent.train(recurrent.new_model(50, np.random.default_rng(1)), [stream], 7) == n
         pairs = np.concatenate(seen)
         assert sorted(map(tuple, pairs)) == sorted(zip([7, *stream[:-1]], stream))
+
+
+def plain_loss(parameters, first, state, texts, start):
+    """Mean negative log probability of equally long texts side by side, word by word; also each text's sum."""
+    inputs, hidden, classes, class_bias, words, word_bias = parameters
+    size, h, sums = words.shape[1], recurrent.HIDDEN, np.zeros(len(texts))
+    softmax = lambda x: np.exp(x - x.max()) / np.exp(x - x.max()).sum()
+    for i, text in enumerate(texts):
+        s, last = state[i], first[i] if first is not None else start
+        for word in text:
+            given, own = inputs[last], s @ hidden
+            update, reset = (1 / (1 + np.exp(-(given[a : a + h] + own[a : a + h]))) for a in (0, h))
+            s = update * s + (1 - update) * np.tanh(given[2 * h :] + reset * own[2 * h :])
+            c, last = word // size, word
+            sums[i] -= np.log(softmax(s @ classes + class_bias)[c]) + np.log(softmax(words[c] @ s + word_bias[c])[word % size])
+    return sums.sum() / sum(map(len, texts)), sums
+
+
+def test_gradients_and_probabilities_match_plain_steps():
+    rng = np.random.default_rng(5)
+    for vocabulary in (12, 17):  # the last class of 17 words has only one
+        model = recurrent.new_model(vocabulary, rng)
+        for p in model.parameters():
+            p += rng.normal(0, 0.3, p.shape).astype(np.float32)
+        words = rng.integers(0, vocabulary, (6, 5))
+        words[2] = vocabulary - 1
+        state = rng.normal(0, 0.5, (5, recurrent.HIDDEN))
+        exact = [p.astype(np.float64) for p in model.parameters()]
+        _, gradients = recurrent._window(model, state.T.astype(np.float32), words[:-1], words[1:])
+        for p, g in zip(exact, gradients):
+            for at in rng.choice(p.size, min(p.size, 25), replace=False):
+                place, found = np.unravel_index(at, p.shape), []
+                for change in (1e-5, -2e-5):
+                    p[place] += change
+                    found.append(plain_loss(exact, words[0], state, words[1:].T, None)[0])
+                p[place] += 1e-5
+                assert isclose((found[0] - found[1]) / 2e-5, g[place], rel_tol=1e-3, abs_tol=1e-5)
+        texts = [words[:n, i] for i, n in enumerate((6, 0, 3, 1, 6))]
+        scores = recurrent.score(model, np.concatenate(texts), np.cumsum([0, *map(len, texts)]), 3)
+        assert np.allclose(-scores, plain_loss(exact, None, np.zeros_like(state), texts, 3)[1], rtol=1e-4)
