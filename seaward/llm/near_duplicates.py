@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaward.llm.components import connected
+from seaward.llm.components import connected, forest
 from seaward.llm.hashing import STEP, mixed, shingle_sets, text_blocks
 from seaward.llm.tables import kept, read_text_table
 
@@ -94,18 +94,6 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([f[i] for f in found], pa.binary()) for i in (0, 1)], names=["a", "b"])
 
 
-def _forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``n`` members the smallest one that the pairs (a, b) lead to."""
-    least = np.arange(n)
-    while True:
-        before = least.copy()
-        np.minimum.at(least, a, before[b])
-        np.minimum.at(least, b, before[a])
-        least = least[least]
-        if (least == before).all():
-            return least
-
-
 def _led(ids: pa.ChunkedArray, least: np.ndarray) -> pa.Table:
     """The links of a forest: one row at most for each member, however many pairs there are."""
     moved = np.flatnonzero(least != np.arange(len(least)))
@@ -122,7 +110,7 @@ def _close(table: pa.Table) -> pa.Table:
         others = np.flatnonzero((component != component[i]) & (100 * np.minimum(n, n[i]) >= PERCENT * np.maximum(n, n[i])))
         near = others[(sketches[others] == sketches[i]).sum(axis=1) >= LEAST_EQUAL]
         a.append(np.full(len(near), i)), b.append(near)
-    return _led(table.column("id"), _forest(len(n), np.concatenate(a), np.concatenate(b)))
+    return _led(table.column("id"), forest(len(n), np.concatenate(a), np.concatenate(b)))
 
 
 def _linked(table: pa.Table) -> pa.Table:
@@ -146,7 +134,7 @@ def _linked(table: pa.Table) -> pa.Table:
         held[row[a:b], column[a:b] - start] = 1
         common += held @ held.T
     a, b = np.nonzero(np.triu((100 * common >= PERCENT * (sizes[:, None] + sizes - common)) & (common > 0), 1))
-    return _led(table.column("id"), _forest(n, a, b))
+    return _led(table.column("id"), forest(n, a, b))
 
 
 def _in_blocks(members: DataFrame, group: str, n: str) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import defaultdict
 
+from seaward.llm import components
 from seaward.llm.components import connected
 from seaward.llm.contamination import Pattern, find_items
 from seaward.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
@@ -81,6 +82,19 @@ def test_components_of_chains_and_stars(spark):
     assert {r.node: r.component for r in connected(spark.createDataFrame(links, "a long, b long")).collect()} == wanted
 
 
+def test_a_long_chain_takes_few_steps_and_blocks_join_up(spark, monkeypatch):
+    steps, kept = [], components.kept
+    monkeypatch.setattr(components, "kept", lambda df, step: steps.append(step) or kept(df, step))
+    nodes = list(range(300))
+    random.Random(5).shuffle(nodes)
+    links = spark.createDataFrame(list(zip(nodes, nodes[1:])) + [(400, 401), (401, 400)], "a long, b long").repartition(8)
+    wanted = sorted([(n, 0) for n in range(300)] + [(400, 400), (401, 400)])
+    assert sorted(map(tuple, connected(links).collect())) == wanted
+    assert len(steps) <= 2
+    monkeypatch.setattr(components, "BLOCK_LINKS", 60)
+    assert sorted(map(tuple, connected(links).collect())) == wanted
+
+
 def test_bit_parallel_distance_matches_the_table():
     draw = random.Random(4)
     for _ in range(150):
