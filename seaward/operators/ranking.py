@@ -57,13 +57,14 @@ def route_order(include_origin: bool) -> list[Column]:
     return [F.col("total_units").desc_nulls_last()] + [F.col(k).asc_nulls_last() for k in keys]
 
 
-def top_risk_shipments(shipments: DataFrame, k: int = S.DEFAULT_TOP_RISK) -> DataFrame:
+def top_risk_shipments(shipments: DataFrame, k: int = S.DEFAULT_TOP_RISK, dedupe: bool = True) -> DataFrame:
     """The k riskiest distinct shipments by unrounded score, then shipment_id.
 
     Only (shipment_id, score) pairs are de-duplicated across the cluster; the k winning
     pairs (a table of at most k rows, so safe to broadcast) then pick their listing
     rows out of the input, and the copies among those collapse before their own small
-    shuffle.  The wide listing columns are never shuffled in full."""
+    shuffle.  The wide listing columns are never shuffled in full.  ``dedupe=False`` is for
+    shipments that are already one row each: nothing but each task's k best is shuffled."""
     listing = shipments.select(
         "shipment_id",
         "origin_port",
@@ -76,8 +77,8 @@ def top_risk_shipments(shipments: DataFrame, k: int = S.DEFAULT_TOP_RISK) -> Dat
         "eta_date",
     ).filter(F.col("route_risk_score").isNotNull())
     order = [F.col("route_risk_score").desc(), F.col("shipment_id").asc()]
-    pairs = listing.select("shipment_id", "route_risk_score").distinct()
-    winners = pairs.orderBy(*order).limit(int(k))
+    pairs = listing.select("shipment_id", "route_risk_score")
+    winners = (pairs.distinct() if dedupe else pairs).orderBy(*order).limit(int(k))
     chosen = distinct_shipments(
         listing.join(F.broadcast(winners), ["shipment_id", "route_risk_score"], "left_semi")
     )

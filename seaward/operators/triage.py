@@ -88,9 +88,11 @@ def hub_route_context(
     as_of: str = S.DEFAULT_AS_OF,
     days: int = S.DEFAULT_DAYS,
     k: int = S.DEFAULT_TOP_ROUTES,
+    dedupe: bool = True,
 ) -> DataFrame:
-    """Per origin hub, its k largest recent routes packed as a list (see route_context)."""
-    return route_context(top_routes_per_hub(route_rollup(shipments, as_of, days), k))
+    """Per origin hub, its k largest recent routes packed as a list (see route_context).
+    ``dedupe=False`` is for shipments that are already one row each."""
+    return route_context(top_routes_per_hub(route_rollup(shipments, as_of, days, dedupe), k))
 
 
 def attach_hub_routes(
@@ -99,13 +101,15 @@ def attach_hub_routes(
     as_of: str = S.DEFAULT_AS_OF,
     days: int = S.DEFAULT_DAYS,
     k: int = S.DEFAULT_TOP_ROUTES,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Classified alerts (one row each, with affected_hub) with their hub's full route
     list and route_count.
 
-    Only the hubs the alerts name need routes, so shipments are filtered to those first."""
+    Only the hubs the alerts name need routes, so shipments are filtered to those first.
+    ``dedupe=False`` is for shipments that are already one row each."""
     relevant = keep_keys(shipments, classified.select("affected_hub"), "origin_port")
-    context = hub_route_context(relevant, as_of, days, k)
+    context = hub_route_context(relevant, as_of, days, k, dedupe)
     return attach_routes(classified, context)
 
 
@@ -116,9 +120,10 @@ def attached_alerts(
     days: int = S.DEFAULT_DAYS,
     k: int = S.DEFAULT_TOP_ROUTES,
     hubs: Sequence[str] = S.HUB_KEYWORDS,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Distinct alerts, classified from their stored replies, with their hub's routes."""
-    return attach_hub_routes(classify_alerts(alerts, hubs), shipments, as_of, days, k)
+    return attach_hub_routes(classify_alerts(alerts, hubs), shipments, as_of, days, k, dedupe)
 
 
 def triage(
@@ -131,9 +136,10 @@ def triage(
     degraded_k: int = S.DEFAULT_DEGRADED_K,
     min_routes: int = S.DEFAULT_MIN_ROUTES,
     hubs: Sequence[str] = S.HUB_KEYWORDS,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Grounded triage of every distinct alert (all intermediate columns kept)."""
-    attached = attached_alerts(alerts, shipments, as_of, days, k, hubs)
+    attached = attached_alerts(alerts, shipments, as_of, days, k, hubs, dedupe)
     limited = limit_context(attached, degraded_k)
     drafted = draft_plans(limited, model_successes(replies, "plan"))
     gated = apply_guardrail(drafted, min_routes)

@@ -43,11 +43,12 @@ def merge_updates(shipments: DataFrame, latest: DataFrame) -> DataFrame:
     return merged.select(*[values.get(c, F.col(c)).alias(c) for c in carried], "last_update_at")
 
 
-def apply_shipment_updates(shipments: DataFrame, updates: DataFrame) -> DataFrame:
+def apply_shipment_updates(shipments: DataFrame, updates: DataFrame, dedupe: bool = True) -> DataFrame:
     """The current state of every distinct shipment after all its updates.  Both tables may
-    be cut down to the columns of interest (and their keys) first."""
+    be cut down to the columns of interest (and their keys) first.  ``dedupe=False`` is for
+    shipments that are already one row each."""
     latest = latest_update_fields(distinct_updates(updates))
-    return merge_updates(distinct_shipments(shipments), latest)
+    return merge_updates(distinct_shipments(shipments) if dedupe else shipments, latest)
 
 
 def unmatched_updates(shipments: DataFrame, updates: DataFrame) -> DataFrame:

@@ -187,18 +187,18 @@ def store_risk_reports(
     as_of: str = S.DEFAULT_AS_OF,
     days: int = S.DEFAULT_DAYS,
     k: int = S.DEFAULT_TOP_RISK,
+    dedupe: bool = True,
 ) -> DataFrame:
-    """The reports of ``risk_report_job`` over any shipments, stored under ``target``."""
+    """The reports of ``risk_report_job`` over any shipments, stored under ``target``.
+    ``dedupe=False`` is for shipments that are already one row each."""
     spark = shipments.sparkSession
     snapshot_path = os.path.join(target, "snapshot")
-    write_parquet(
-        distinct_shipments(shipments.select(*SNAPSHOT_COLUMNS)),
-        snapshot_path,
-    )
+    reported = shipments.select(*SNAPSHOT_COLUMNS)
+    write_parquet(distinct_shipments(reported) if dedupe else reported, snapshot_path)
     snapshot = spark.read.parquet(snapshot_path)
     routes = ranking.ranked_route_report(rollups.route_rollup(snapshot, as_of, days, dedupe=False))
     write_parquet(routes, os.path.join(target, "route_report"))
-    write_parquet(ranking.top_risk_shipments(snapshot, k), os.path.join(target, "top_risk"))
+    write_parquet(ranking.top_risk_shipments(snapshot, k, dedupe=False), os.path.join(target, "top_risk"))
     port_status_path = os.path.join(target, "port_status")
     write_parquet(rollups.port_status_rollup(snapshot, dedupe=False), port_status_path)
     write_parquet(

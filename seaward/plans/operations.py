@@ -29,17 +29,18 @@ def daily_operations_run(
     Only shipments that pass validation count in any report or plan.  Everything is stored
     inside ``work_dir`` (a fresh folder by default): ``load`` with the quarantine, ``current``,
     ``unmatched`` updates, ``reports``, ``triaged`` and ``audit_log``.  Each step replaces what
-    it wrote before, so a run after a stop leaves the same tables.  Returns the triaged table.
+    it wrote before, so a run after a stop leaves the same tables.  Copies of a shipment are
+    dropped while loading; no later step looks for them again.  Returns the triaged table.
     """
     work = work_dir or run_dir(spark, "daily")
     path = lambda name: os.path.join(work, name)
     loaded = load_shipments(spark, tables_dir, table, path("load"))
     updates = read_shipment_updates(spark, tables_dir)
-    write_parquet(apply_shipment_updates(loaded, updates), path("current"))
+    write_parquet(apply_shipment_updates(loaded, updates, dedupe=False), path("current"))
     write_parquet(unmatched_updates(loaded, updates), path("unmatched"))
     current = spark.read.parquet(path("current")).drop("last_update_at")
-    store_risk_reports(current, path("reports"), as_of)
-    triaged = ops.triage(read_alerts(spark, tables_dir), current, read_model_replies(spark, tables_dir), as_of)
+    store_risk_reports(current, path("reports"), as_of, dedupe=False)
+    triaged = ops.triage(read_alerts(spark, tables_dir), current, read_model_replies(spark, tables_dir), as_of, dedupe=False)
     write_parquet(triaged.select(*ops.TRIAGE_COLUMNS), path("triaged"))
     stored = spark.read.parquet(path("triaged"))
     write_parquet(planning.audit_log(stored), path("audit_log"))

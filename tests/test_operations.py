@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seaward import schema as S
+from seaward.operators import dedup
 from seaward.operators.detection import trouble_by_day
 from seaward.operators.rerouting import reroute_allocation
 from seaward.plans import operations, rerouting, triage
@@ -74,9 +75,13 @@ def test_allocation_adds_up(spark):
     assert taken and all(r.u <= room[tuple(r)[:3]] * 20 // 100 for r in taken)
 
 
-def test_daily_run_uses_only_valid_current_shipments(spark, scratch_dir):
+def test_daily_run_uses_only_valid_current_shipments(spark, scratch_dir, monkeypatch):
     folder = tables_dir("sf0.01")
+    searched, drop_copies = [], dedup.drop_copies
+    monkeypatch.setattr(dedup, "drop_copies", lambda df: searched.append(df.columns) or drop_copies(df))
     rows = operations.daily_operations_run(spark, folder, "daily_test.shipments", scratch_dir)
+    # All shipments are searched for copies while loading only, then the few riskiest.
+    assert len([columns for columns in searched if {"shipment_id", "units"} <= set(columns)]) == 2
     before = sorted(spark_rows(rows), key=str)
     current = spark.read.parquet(os.path.join(scratch_dir, "current"))
     con = duck(folder)
